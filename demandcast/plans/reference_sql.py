@@ -1,0 +1,209 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state exactly.
+
+Each constant computes one job's result over the data folder's tables registered as views under
+their own names. The test suite runs them with DuckDB and compares with the Spark jobs. Shared steps
+are written once as common table expressions and composed into the queries.
+"""
+
+from __future__ import annotations
+
+# Raw text with surrounding spaces and tabs removed.
+_TRIMMED = "trim({col}, ' ' || chr(9))"
+
+# Valid wall-clock start time, or NULL (strict layout, real date, hour 00-23, minute/second 00-59).
+PARSED_TIME = """CASE WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?')
+          AND substr(t, 12, 2) <= '23' AND substr(t, 15, 2) <= '59' AND substr(t, 18, 2) <= '59'
+     THEN try_cast(substr(t, 1, 10) || ' ' || substr(t, 12, 8)
+                   || coalesce('.' || nullif(substr(regexp_extract(t, '\\.([0-9]{{1,9}})$', 1), 1, 6), ''), '')
+                   AS TIMESTAMP) END"""
+
+MISSING_TOKENS_SQL = (
+    "'#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
+    "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
+)
+
+CLEAN_STATION = f"CASE WHEN s <> '' AND s NOT IN ({MISSING_TOKENS_SQL}) THEN s END"
+
+
+LINES_CTE = """lines AS (
+  SELECT DISTINCT source_file, file_row, ride_id, started_at, start_station_id
+  FROM trips
+  WHERE suffix(regexp_extract(source_file, '[^/]*$'), '_processed.csv')
+)"""
+
+PARSED_CTE = """parsed AS (
+  SELECT *, ({time}) AS parsed_time, ({station}) AS parsed_station
+  FROM (SELECT *, trim(started_at, ' ' || chr(9)) AS t, trim(start_station_id, ' ' || chr(9)) AS s FROM {source})
+)"""
+
+CLEAN_CTE = """clean AS (
+  SELECT source_file, file_row, ride_id, parsed_time AS started_at, parsed_station AS start_station_id,
+         strftime(parsed_time, '%Y-%m') AS year_month
+  FROM parsed WHERE parsed_time IS NOT NULL AND parsed_station IS NOT NULL
+)"""
+
+HOURLY_CTE = """hourly AS (
+  SELECT start_station_id, date_trunc('hour', started_at) AS datetime, count(*) AS ride_count
+  FROM clean GROUP BY 1, 2
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+def _parsed(source: str) -> str:
+    return PARSED_CTE.format(time=PARSED_TIME.format(), station=CLEAN_STATION, source=source)
+
+
+CLEAN_TRIPS_PREFIX = _with(LINES_CTE, _parsed("lines"), CLEAN_CTE)
+HOURLY_PREFIX = _with(LINES_CTE, _parsed("lines"), CLEAN_CTE, HOURLY_CTE)
+
+PARSE_TRIP_TIMES_SQL = (
+    "SELECT started_at_raw, (" + PARSED_TIME.format() + ") AS started_at FROM ("
+    "SELECT started_at_raw, trim(started_at_raw, ' ' || chr(9)) AS t "
+    "FROM (SELECT DISTINCT started_at AS started_at_raw FROM trips))"
+)
+
+PARSE_STATION_IDS_SQL = (
+    "SELECT station_raw, (" + CLEAN_STATION + ") AS start_station_id FROM ("
+    "SELECT station_raw, trim(station_raw, ' ' || chr(9)) AS s "
+    "FROM (SELECT DISTINCT start_station_id AS station_raw FROM trips))"
+)
+
+TRIP_CLEANING_SQL = CLEAN_TRIPS_PREFIX + "SELECT * FROM clean"
+
+TRIP_QUARANTINE_SQL = _with(LINES_CTE, _parsed("lines")) + """
+SELECT source_file, file_row, ride_id, started_at, start_station_id,
+       CASE WHEN parsed_time IS NULL THEN 'bad_time' ELSE 'no_station' END AS reason
+FROM parsed WHERE parsed_time IS NULL OR parsed_station IS NULL"""
+
+CAPPED_LINES_CTE = """capped AS (
+  SELECT source_file, file_row, ride_id, started_at, start_station_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY file_row) AS r FROM lines)
+  WHERE r <= 10000
+)"""
+
+CAPPED_TRIP_LINES_SQL = _with(LINES_CTE, CAPPED_LINES_CTE) + "SELECT * FROM capped"
+
+TRIP_FILE_DISCOVERY_SQL = """
+SELECT path, CAST(row_number() OVER (ORDER BY path) AS INTEGER) AS position
+FROM landing_files
+WHERE starts_with(path, 'landing/') AND suffix(regexp_extract(path, '[^/]*$'), '_processed.csv')"""
+
+INGEST_VALID_ROW_REPORT_SQL = _with(LINES_CTE, CAPPED_LINES_CTE) + """
+SELECT f.path AS source_file, CAST(coalesce(c.lines_read, 0) AS BIGINT) AS lines_read,
+       CAST(coalesce(c.valid_time_lines, 0) AS BIGINT) AS valid_time_lines
+FROM (SELECT path FROM landing_files
+      WHERE starts_with(path, 'landing/') AND suffix(regexp_extract(path, '[^/]*$'), '_processed.csv')) f
+LEFT JOIN (
+  SELECT source_file, count(*) AS lines_read, count(parsed_time) AS valid_time_lines
+  FROM (SELECT source_file, (""" + PARSED_TIME.format() + """) AS parsed_time
+        FROM (SELECT source_file, trim(started_at, ' ' || chr(9)) AS t FROM capped))
+  GROUP BY 1) c ON c.source_file = f.path"""
+
+DUPLICATE_TRIP_REPORT_SQL = _with(LINES_CTE) + """
+SELECT ride_id, count(*) AS lines, count(DISTINCT source_file) AS files
+FROM lines GROUP BY ride_id HAVING count(*) >= 2"""
+
+LATE_TRIP_REPORT_SQL = CLEAN_TRIPS_PREFIX + """
+SELECT source_file, year_month AS trip_month,
+       substr(m, 1, 4) || '-' || substr(m, 5, 2) AS file_month, count(*) AS lines,
+       year_month < substr(m, 1, 4) || '-' || substr(m, 5, 2) AS late
+FROM (SELECT *, regexp_extract(regexp_extract(source_file, '[^/]*$'), '[0-9]{6}') AS m FROM clean)
+GROUP BY source_file, year_month, m"""
+
+HOURLY_COUNTS_SQL = HOURLY_PREFIX + "SELECT * FROM hourly"
+
+FILLED_CTE = """filled AS (
+  SELECT g.start_station_id, g.datetime, coalesce(h.ride_count, 0) AS ride_count
+  FROM (SELECT start_station_id, unnest(generate_series(min(datetime), max(datetime), INTERVAL 1 HOUR)) AS datetime
+        FROM hourly GROUP BY 1) g
+  LEFT JOIN hourly h USING (start_station_id, datetime)
+)"""
+
+FILLED_HOURLY_COUNTS_SQL = _with(LINES_CTE, _parsed("lines"), CLEAN_CTE, HOURLY_CTE, FILLED_CTE) + "SELECT * FROM filled"
+
+_LAGS = ", ".join(f"lag(ride_count, {k}) OVER w AS lag_{k}" for k in range(1, 29))
+
+
+def _mean(n: int) -> str:
+    frame = f"(w ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+    return f"CASE WHEN count(ride_count) OVER {frame} = {n} THEN sum(ride_count) OVER {frame} / {float(n)} END AS rolling_mean_{n}"
+
+
+def _std(n: int) -> str:
+    frame = f"(w ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+    return (
+        f"CASE WHEN count(ride_count) OVER {frame} = {n} THEN sqrt(CAST({n} * sum(ride_count * ride_count) OVER {frame}"
+        f" - sum(ride_count) OVER {frame} * sum(ride_count) OVER {frame} AS DOUBLE) / {float(n * (n - 1))}) END AS rolling_std_{n}"
+    )
+
+
+_CALENDAR = (
+    "CAST(hour(datetime) AS INTEGER) AS hour, CAST(isodow(datetime) - 1 AS INTEGER) AS weekday, "
+    "CAST(CASE WHEN isodow(datetime) IN (6, 7) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend, "
+    "CAST(month(datetime) AS INTEGER) AS month"
+)
+_WINDOW = "WINDOW w AS (PARTITION BY start_station_id ORDER BY datetime)"
+
+LAG_FEATURES_SQL = HOURLY_PREFIX + f"SELECT start_station_id, datetime, ride_count, {_LAGS} FROM hourly {_WINDOW}"
+
+ROLLING_FEATURES_SQL = HOURLY_PREFIX + (
+    f"SELECT start_station_id, datetime, ride_count, {_mean(6)}, {_std(6)}, {_mean(12)}, {_mean(24)} FROM hourly {_WINDOW}"
+)
+
+ROLLING_STD_ALL_WINDOWS_SQL = HOURLY_PREFIX + (
+    f"SELECT start_station_id, datetime, ride_count, {_std(6)}, {_std(12)}, {_std(24)} FROM hourly {_WINDOW}"
+)
+
+CALENDAR_FEATURES_SQL = HOURLY_PREFIX + f"SELECT start_station_id, datetime, ride_count, {_CALENDAR} FROM hourly"
+
+_ALL_FEATURES = f"{_LAGS}, {_mean(6)}, {_std(6)}, {_mean(12)}, {_mean(24)}, {_CALENDAR}"
+_LAG_NAMES = ", ".join(f"lag_{k}" for k in range(1, 29))
+FEATURE_COLUMNS_SQL = (
+    f"start_station_id, datetime, ride_count, {_LAG_NAMES}, rolling_mean_6, rolling_std_6, rolling_mean_12, "
+    "rolling_mean_24, hour, weekday, is_weekend, month"
+)
+
+CAPPED_HOURLY_PREFIX = _with(LINES_CTE, CAPPED_LINES_CTE, _parsed("capped"), CLEAN_CTE, HOURLY_CTE)
+
+FEATURES_CTE = f"""features AS (
+  SELECT {FEATURE_COLUMNS_SQL} FROM (SELECT start_station_id, datetime, ride_count, {_ALL_FEATURES} FROM hourly {_WINDOW})
+  WHERE lag_28 IS NOT NULL AND rolling_mean_24 IS NOT NULL
+)"""
+
+TRIP_FEATURE_BUILD_SQL = _with(LINES_CTE, CAPPED_LINES_CTE, _parsed("capped"), CLEAN_CTE, HOURLY_CTE, FEATURES_CTE) + (
+    "SELECT * FROM features"
+)
+FEATURES_PREFIX = _with(LINES_CTE, CAPPED_LINES_CTE, _parsed("capped"), CLEAN_CTE, HOURLY_CTE, FEATURES_CTE)
+
+CAPPED_HOURLY_COUNTS_SQL = CAPPED_HOURLY_PREFIX + "SELECT * FROM hourly"
+
+CLOCK_HOUR_FEATURE_TABLE_SQL = _with(LINES_CTE, _parsed("lines"), CLEAN_CTE, HOURLY_CTE, FILLED_CTE) + f"""
+SELECT {FEATURE_COLUMNS_SQL}, rolling_std_12, rolling_std_24 FROM (
+  SELECT start_station_id, datetime, ride_count, {_ALL_FEATURES}, {_std(12)}, {_std(24)} FROM filled {_WINDOW})
+WHERE lag_28 IS NOT NULL"""
+
+STATION_HISTORY_SUMMARY_SQL = HOURLY_PREFIX + """
+SELECT start_station_id, min(datetime) AS first_hour, max(datetime) AS last_hour, count(*) AS active_hours,
+       CAST(date_diff('hour', min(datetime), max(datetime)) + 1 AS BIGINT) AS span_hours,
+       CAST(sum(ride_count) AS BIGINT) AS trips, CAST(greatest(count(*) - 28, 0) AS BIGINT) AS feature_rows
+FROM hourly GROUP BY 1"""
+
+TOP_STATIONS_SQL = CLEAN_TRIPS_PREFIX + """
+SELECT start_station_id, trips, CAST(row_number() OVER (ORDER BY trips DESC, start_station_id) AS INTEGER) AS station_rank
+FROM (SELECT start_station_id, count(*) AS trips FROM clean GROUP BY 1)
+QUALIFY station_rank <= 3"""
+
+MONTHLY_TRIP_CAP_SQL = CLEAN_TRIPS_PREFIX + """
+SELECT source_file, file_row, ride_id, started_at, start_station_id, year_month, CAST(month_rank AS INTEGER) AS month_rank
+FROM (SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY started_at, ride_id, source_file, file_row) AS month_rank
+      FROM clean)
+WHERE month_rank <= 10000"""
+
+MODEL_INPUT_COLUMNS_SQL = (
+    "SELECT 'lag_' || i AS feature, CAST(i - 1 AS INTEGER) AS feature_index FROM range(1, 29) t(i) "
+    "UNION ALL SELECT * FROM (VALUES ('rolling_mean_6', 28), ('rolling_std_6', 29), ('rolling_mean_12', 30), "
+    "('rolling_mean_24', 31), ('hour', 32), ('weekday', 33), ('is_weekend', 34)) v(feature, feature_index)"
+)
