@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from demandcast.columns import PROCESSED_PATTERN
 from demandcast.functions.paths import name_matches
 
-LINE_KEY = ["source_file", "file_row"]
-
-
 def matching_lines(raw: DataFrame, pattern: str = PROCESSED_PATTERN) -> DataFrame:
     """Lines of files whose last path segment fits the export pattern (exact case)."""
     return raw.where(name_matches(F.col("source_file"), pattern))
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per line. Hash-partitions on the line key, which is nearly unique, so it never skews."""
-    return df.dropDuplicates(LINE_KEY)
+    """One row per line.
+
+    Rows equal in the line key are exact copies, and every derived column is a function of the row,
+    so a plain ``distinct`` keeps exactly one row per line. It plans as a hash aggregate on the row's
+    values (``dropDuplicates`` on the key would keep ``first`` of each text column and fall back to a
+    sort-based aggregate). The line key is nearly unique, so the shuffle never skews.
+    """
+    return df.distinct()
 
 
 def cap_per_file(lines: DataFrame, n: int | None) -> DataFrame:
@@ -31,28 +34,32 @@ def cap_per_file(lines: DataFrame, n: int | None) -> DataFrame:
     ``n=None`` keeps every line. Returns distinct lines.
 
     A single export file may hold a large share of all lines, so the cap never ranks a whole file in
-    one task. Line numbers are cut into buckets of width ``n``: a bucket holds at most ``n`` distinct
-    lines. Counting distinct lines per (file, bucket) is a partial aggregate; a running sum over the
-    small bucket table tells which buckets lie wholly inside the cap and which one crosses it. Only
-    lines of those buckets are kept (a join that adaptive execution broadcasts when the bucket table
-    is small), and only they are ranked, so a ranking task holds at most about ``2n`` lines of a file.
+    one task. Line numbers are cut into buckets of width ``n``, so a bucket holds at most ``n``
+    distinct lines. Counting lines per (file, bucket) is a partial aggregate; a running sum over that
+    small bucket table tells which buckets lie wholly inside the cap (kept as they are, no ranking)
+    and which single bucket per file crosses it. Only the crossing bucket's lines are ranked, so a
+    ranking task holds at most ``n`` lines of a file, and with gap-free line numbers nothing is
+    ranked at all. The bucket table joins back by broadcast when adaptive execution finds it small.
     """
     if n is None:
         return distinct_lines(lines)
     if n < 1:
         raise ValueError("the per-file cap must be at least 1")
-    bucketed = lines.withColumn("_bucket", F.floor((F.col("file_row") - 1) / F.lit(n)))
-    per_bucket = bucketed.groupBy("source_file", "_bucket").agg(F.count_distinct("file_row").alias("_lines"))
+    distinct = distinct_lines(lines).withColumn("_bucket", F.floor((F.col("file_row") - 1) / F.lit(n)))
+    per_bucket = distinct.groupBy("source_file", "_bucket").agg(F.count("*").alias("_lines"))
     earlier = Window.partitionBy("source_file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     needed = (
         per_bucket.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
         .where(F.col("_before") < n)
-        .select("source_file", "_bucket", "_before")
+        .select("source_file", "_bucket", "_before", (F.col("_before") + F.col("_lines") <= n).alias("_whole"))
     )
+    kept = distinct.join(needed, ["source_file", "_bucket"])
+    whole = kept.where(F.col("_whole"))
     in_bucket = Window.partitionBy("source_file", "_bucket").orderBy("file_row")
-    ranked = (
-        distinct_lines(bucketed.join(needed, ["source_file", "_bucket"]))
+    crossing = (
+        kept.where(~F.col("_whole"))
         .withColumn("_rank", F.col("_before") + F.row_number().over(in_bucket))
         .where(F.col("_rank") <= n)
+        .drop("_rank")
     )
-    return ranked.drop("_bucket", "_before", "_rank")
+    return whole.unionByName(crossing).drop("_bucket", "_before", "_whole")

@@ -4,6 +4,9 @@ Rows are ordered by hour, then station id. The position of a row is the number o
 hours (a running sum over the per-hour count table, which has one row per hour and so grows with
 the time span, not with the data) plus its rank among the stations of its own hour. Only that small
 hour table is ordered as a whole; the rank inside an hour is bounded by the number of stations.
+
+The whole split is one lazy plan: the row total and the cut are computed on the hour table, and a
+split that would leave a side empty fails inside the plan with ``raise_error``.
 """
 
 from __future__ import annotations
@@ -26,25 +29,46 @@ def train_size(total: int, fraction: float) -> int:
     return math.floor(Decimal(repr(fraction)) * total)
 
 
-def hour_offsets(features: DataFrame) -> DataFrame:
+def hour_offsets(features: DataFrame, fraction: float = DEFAULT_SPLIT_FRACTION) -> DataFrame:
+    """Per hour: rows in earlier hours and the training cut, with the empty-side check built in."""
     per_hour = features.groupBy(TIME).agg(F.count("*").alias("_n"))
     earlier = Window.orderBy(TIME).rowsBetween(Window.unboundedPreceding, -1)
-    return per_hour.select(TIME, "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    everything = Window.partitionBy()
+    total = F.sum("_n").over(everything)
+    cut = F.floor(F.lit(Decimal(repr(fraction))) * total).cast("long")
+    checked = F.when(
+        (F.col("_cut") < 1) | (F.col("_total") - F.col("_cut") < 1),
+        F.raise_error(F.concat(F.lit(f"EmptySplitSide: a {fraction} split of "), F.col("_total").cast("string"),
+                               F.lit(" rows leaves a side empty"))),
+    ).otherwise(F.col("_cut"))
+    return (
+        per_hour.select(TIME, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                        total.alias("_total"), cut.alias("_cut"))
+        .select(TIME, "_before", checked.cast("long").alias("_cut"))
+    )
 
 
 def time_split(features: DataFrame, fraction: float = DEFAULT_SPLIT_FRACTION) -> DataFrame:
     """Adds ``position`` (from 1, by hour then station) and ``split`` (``train`` or ``test``).
 
-    Rows with position up to floor(fraction × N) train. Raises ``EmptySplitSide`` when either side
-    would be empty. The cut may fall inside an hour.
+    Rows with position up to floor(fraction × N) train; the cut may fall inside an hour. Evaluating
+    the result fails when either side would be empty.
     """
-    offsets = hour_offsets(features)
-    total = offsets.agg(F.sum("_n")).first()[0] or 0
-    cut = train_size(total, fraction)
-    if cut < 1 or total - cut < 1:
-        raise EmptySplitSide(f"a {fraction} split of {total} rows leaves a side empty")
     in_hour = Window.partitionBy(TIME).orderBy(KEY)
-    ranked = features.join(offsets.select(TIME, "_before"), TIME).withColumn(
+    ranked = features.join(hour_offsets(features, fraction), TIME).withColumn(
         "position", (F.col("_before") + F.row_number().over(in_hour)).cast("long")
     )
-    return ranked.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test")).drop("_before")
+    split = F.when(F.col("position") <= F.col("_cut"), "train").otherwise("test")
+    return ranked.withColumn("split", split).drop("_before", "_cut")
+
+
+def side_counts(split: DataFrame) -> tuple[int, int]:
+    """(train rows, test rows); raises ``EmptySplitSide`` when either is zero."""
+    row = split.agg(
+        F.count(F.when(F.col("split") == "train", 1)).alias("train"),
+        F.count(F.when(F.col("split") == "test", 1)).alias("test"),
+    ).first()
+    train, test = int(row["train"]), int(row["test"])
+    if train < 1 or test < 1:
+        raise EmptySplitSide(f"split leaves {train} training and {test} test rows")
+    return train, test

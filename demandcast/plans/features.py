@@ -19,7 +19,7 @@ from demandcast.columns import (
 )
 from demandcast.operators import counting, features
 from demandcast.operators.cleaning import clean_lines
-from demandcast.operators.lines import cap_per_file, matching_lines
+from demandcast.operators.lines import cap_per_file, distinct_lines, matching_lines
 from demandcast.plans.ingest import clean_trip_rows, ingest_valid_row_report
 from demandcast.session import fresh_folder
 from demandcast.sources.csv_files import read_csv_folder, write_csv_folder
@@ -31,7 +31,7 @@ def hourly_from_raw(raw: DataFrame, n: int | None = DEFAULT_FILE_CAP) -> DataFra
     """Station-hour counts of matching files, each file capped to its first n lines before cleaning."""
     lines = matching_lines(raw)
     if n is None:
-        return counting.hourly_counts(clean_lines(lines).dropDuplicates(["source_file", "file_row"]))
+        return counting.hourly_counts(distinct_lines(clean_lines(lines)))
     return counting.hourly_counts(clean_lines(cap_per_file(lines, n)))
 
 
