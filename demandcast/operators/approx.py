@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from demandcast.columns import KEY, LABEL, TIME
 from demandcast.functions.times import add_hours, hours_between
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def frequent_items_capacity(error: float) -> int:
@@ -46,11 +49,11 @@ def approx_split_cutoff(features: DataFrame, fraction: float = 0.8, error: float
     zone is involved. The exact count of earlier rows is then one more aggregate.
     """
     accuracy = int(math.ceil(1.0 / error))
-    hour_no = hours_between(EPOCH, F.col(TIME))
+    hour_no = hours_between(_epoch(), F.col(TIME))
     chosen = features.agg(F.percentile_approx(hour_no, F.lit(fraction), F.lit(accuracy)).alias("_c")).first()[0]
     if chosen is None:
         raise ValueError("no feature rows to split")
-    cutoff = add_hours(EPOCH, F.lit(int(chosen)))
+    cutoff = add_hours(_epoch(), F.lit(int(chosen)))
     return features.agg(F.count(F.when(F.col(TIME) < cutoff, 1)).alias("rows_before")).select(
         cutoff.alias("cutoff"), "rows_before"
     )
