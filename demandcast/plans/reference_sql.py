@@ -17,12 +17,12 @@ PARSED_TIME = """CASE WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}
                    || coalesce('.' || nullif(substr(regexp_extract(t, '\\.([0-9]{{1,9}})$', 1), 1, 6), ''), '')
                    AS TIMESTAMP) END"""
 
-MISSING_TOKENS_SQL = (
+MISSING_TOKEN_LIST = (
     "'#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
     "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
 )
 
-CLEAN_STATION = f"CASE WHEN s <> '' AND s NOT IN ({MISSING_TOKENS_SQL}) THEN s END"
+CLEAN_STATION = f"CASE WHEN s <> '' AND s NOT IN ({MISSING_TOKEN_LIST}) THEN s END"
 
 
 LINES_CTE = """lines AS (
@@ -161,7 +161,7 @@ CALENDAR_FEATURES_SQL = HOURLY_PREFIX + f"SELECT start_station_id, datetime, rid
 
 _ALL_FEATURES = f"{_LAGS}, {_mean(6)}, {_std(6)}, {_mean(12)}, {_mean(24)}, {_CALENDAR}"
 _LAG_NAMES = ", ".join(f"lag_{k}" for k in range(1, 29))
-FEATURE_COLUMNS_SQL = (
+FEATURE_COLUMN_LIST = (
     f"start_station_id, datetime, ride_count, {_LAG_NAMES}, rolling_mean_6, rolling_std_6, rolling_mean_12, "
     "rolling_mean_24, hour, weekday, is_weekend, month"
 )
@@ -169,7 +169,7 @@ FEATURE_COLUMNS_SQL = (
 CAPPED_HOURLY_PREFIX = _with(LINES_CTE, CAPPED_LINES_CTE, _parsed("capped"), CLEAN_CTE, HOURLY_CTE)
 
 FEATURES_CTE = f"""features AS (
-  SELECT {FEATURE_COLUMNS_SQL} FROM (SELECT start_station_id, datetime, ride_count, {_ALL_FEATURES} FROM hourly {_WINDOW})
+  SELECT {FEATURE_COLUMN_LIST} FROM (SELECT start_station_id, datetime, ride_count, {_ALL_FEATURES} FROM hourly {_WINDOW})
   WHERE lag_28 IS NOT NULL AND rolling_mean_24 IS NOT NULL
 )"""
 
@@ -181,7 +181,7 @@ FEATURES_PREFIX = _with(LINES_CTE, CAPPED_LINES_CTE, _parsed("capped"), CLEAN_CT
 CAPPED_HOURLY_COUNTS_SQL = CAPPED_HOURLY_PREFIX + "SELECT * FROM hourly"
 
 CLOCK_HOUR_FEATURE_TABLE_SQL = _with(LINES_CTE, _parsed("lines"), CLEAN_CTE, HOURLY_CTE, FILLED_CTE) + f"""
-SELECT {FEATURE_COLUMNS_SQL}, rolling_std_12, rolling_std_24 FROM (
+SELECT {FEATURE_COLUMN_LIST}, rolling_std_12, rolling_std_24 FROM (
   SELECT start_station_id, datetime, ride_count, {_ALL_FEATURES}, {_std(12)}, {_std(24)} FROM filled {_WINDOW})
 WHERE lag_28 IS NOT NULL"""
 
@@ -207,3 +207,163 @@ MODEL_INPUT_COLUMNS_SQL = (
     "UNION ALL SELECT * FROM (VALUES ('rolling_mean_6', 28), ('rolling_std_6', 29), ('rolling_mean_12', 30), "
     "('rolling_mean_24', 31), ('hour', 32), ('weekday', 33), ('is_weekend', 34)) v(feature, feature_index)"
 )
+
+# Uncapped feature table (all lines of matching files), as the streaming jobs keep it.
+UNCAPPED_FEATURES_PREFIX = _with(LINES_CTE, _parsed("lines"), CLEAN_CTE, HOURLY_CTE, FEATURES_CTE)
+UNCAPPED_FEATURE_TABLE_SQL = UNCAPPED_FEATURES_PREFIX + "SELECT * FROM features"
+
+LATEST_STATION_FEATURES_SQL = UNCAPPED_FEATURES_PREFIX + """
+SELECT * EXCLUDE (r) FROM (
+  SELECT *, row_number() OVER (PARTITION BY start_station_id ORDER BY datetime DESC) AS r FROM features)
+WHERE r = 1"""
+
+SPLIT_CTE = """split AS (
+  SELECT *, CASE WHEN position <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM (
+    SELECT *, row_number() OVER (ORDER BY datetime, start_station_id) AS position, count(*) OVER () AS n
+    FROM features)
+),
+train_mean AS (SELECT avg(ride_count) AS m FROM split WHERE split = 'train'),
+hour_means AS (
+  SELECT CAST(hour(datetime) AS INTEGER) AS hour, count(*) AS train_rows, avg(ride_count) AS mean_ride_count
+  FROM split WHERE split = 'train' GROUP BY 1
+)"""
+
+SPLIT_PREFIX = FEATURES_PREFIX.rstrip("\n") + ",\n" + SPLIT_CTE + "\n"
+
+TIME_SPLIT_SQL = SPLIT_PREFIX + "SELECT start_station_id, datetime, ride_count, position, split FROM split"
+
+MEAN_BASELINE_MAE_SQL = SPLIT_PREFIX + """
+SELECT (SELECT count(*) FROM split WHERE split = 'train') AS train_rows, count(*) AS test_rows,
+       any_value(m) AS train_mean, avg(abs(ride_count - m)) AS mae
+FROM split, train_mean WHERE split = 'test'"""
+
+HOUR_OF_DAY_MEANS_SQL = SPLIT_PREFIX + "SELECT * FROM hour_means"
+
+_HOUR_SCORED = """(SELECT s.*, h.mean_ride_count IS NULL AS fallback, coalesce(h.mean_ride_count, t.m) AS prediction, t.m AS m
+  FROM split s CROSS JOIN train_mean t LEFT JOIN hour_means h ON h.hour = hour(s.datetime)
+  WHERE s.split = 'test')"""
+
+HOUR_MEAN_BASELINE_MAE_SQL = SPLIT_PREFIX + f"""
+SELECT count(*) AS test_rows, count(*) FILTER (WHERE fallback) AS fallback_rows,
+       avg(abs(ride_count - prediction)) AS mae
+FROM {_HOUR_SCORED}"""
+
+BASELINE_ERROR_BY_STATION_SQL = SPLIT_PREFIX + f"""
+SELECT start_station_id, count(*) AS test_rows, avg(abs(ride_count - m)) AS mean_mae,
+       avg(abs(ride_count - prediction)) AS hour_mean_mae
+FROM {_HOUR_SCORED} GROUP BY 1"""
+
+_LATEST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY start_station_id ORDER BY datetime DESC) AS recency
+  FROM features) WHERE recency <= 48)"""
+
+LATEST_FEATURE_ROWS_SQL = FEATURES_PREFIX + f"""
+SELECT start_station_id, datetime, ride_count, CAST(recency AS INTEGER) AS recency FROM {_LATEST}"""
+
+PREDICT_LATEST_MEAN_BASELINE_SQL = SPLIT_PREFIX + f"""
+SELECT l.start_station_id, l.datetime, t.m AS predicted_ride_count FROM {_LATEST} l CROSS JOIN train_mean t"""
+
+LATEST_ROWS_BACKTEST_SQL = SPLIT_PREFIX + f"""
+SELECT l.start_station_id, count(*) AS scored_rows, avg(abs(l.ride_count - t.m)) AS mae, avg(t.m - l.ride_count) AS bias
+FROM {_LATEST} l CROSS JOIN train_mean t GROUP BY 1"""
+
+PREDICTION_STATION_LIST_SQL = FEATURES_PREFIX + """
+SELECT start_station_id,
+       CAST(row_number() OVER (ORDER BY start_station_id) AS INTEGER) AS text_position,
+       CAST(row_number() OVER (ORDER BY is_num DESC,
+            CASE WHEN is_num THEN TRY_CAST(start_station_id AS DECIMAL(38, 10)) END ASC NULLS LAST,
+            start_station_id) AS INTEGER) AS numeric_position
+FROM (SELECT DISTINCT start_station_id,
+             regexp_full_match(start_station_id, '([0-9]+\\.?[0-9]*|\\.[0-9]+)') AS is_num FROM features)"""
+
+STATION_PREDICTION_SERIES_SQL = SPLIT_PREFIX + f"""
+SELECT l.datetime, t.m AS predicted_ride_count, CAST(row_number() OVER (ORDER BY l.datetime) AS INTEGER) AS position
+FROM {_LATEST} l CROSS JOIN train_mean t WHERE l.start_station_id = '5871.10'"""
+
+FORECAST_48H_HOUR_MEAN_SQL = SPLIT_PREFIX.rstrip("\n") + """,
+all_hourly AS (
+  SELECT start_station_id, date_trunc('hour', started_at) AS datetime FROM (
+    SELECT DISTINCT source_file, file_row, parsed_time AS started_at, parsed_station AS start_station_id FROM (
+      SELECT *, (""" + PARSED_TIME.format() + """) AS parsed_time, (""" + CLEAN_STATION + """) AS parsed_station
+      FROM (SELECT *, trim(started_at, ' ' || chr(9)) AS t, trim(start_station_id, ' ' || chr(9)) AS s FROM lines))
+    WHERE parsed_time IS NOT NULL AND parsed_station IS NOT NULL)
+),
+eligible AS (
+  SELECT start_station_id, max(datetime) AS last_hour FROM all_hourly GROUP BY 1
+  HAVING date_diff('hour', min(datetime), max(datetime)) + 1 >= 28
+)
+SELECT e.start_station_id, e.last_hour + to_hours(CAST(s.step AS BIGINT)) AS datetime, CAST(s.step AS INTEGER) AS step,
+       coalesce(h.mean_ride_count, t.m) AS predicted_ride_count
+FROM eligible e CROSS JOIN range(1, 49) s(step) CROSS JOIN train_mean t
+LEFT JOIN hour_means h ON h.hour = hour(e.last_hour + to_hours(CAST(s.step AS BIGINT)))"""
+
+_FINAL_METRICS = """(SELECT run_uuid, key, value, step, timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_uuid, key ORDER BY step DESC, timestamp DESC, value DESC) AS r
+  FROM run_metrics) WHERE r = 1)"""
+
+RUN_FINAL_METRICS_SQL = "SELECT * FROM " + _FINAL_METRICS
+
+_TAGS = """(SELECT run_uuid, max(value) FILTER (WHERE key = 'run_name') AS tag_run_name,
+       max(value) FILTER (WHERE key = 'batch_id') AS tag_batch_id,
+       max(value) FILTER (WHERE key = 'model_path') AS tag_model_path
+  FROM run_tags GROUP BY run_uuid)"""
+
+_MAE = f"(SELECT run_uuid, value AS mae FROM {_FINAL_METRICS} WHERE key = 'mae')"
+
+RUN_TABLE_FLATTEN_SQL = f"""
+SELECT r.run_uuid AS run_id, e.name AS experiment, t.tag_batch_id AS batch_id,
+       coalesce(r.name, t.tag_run_name) AS run_name, r.status, r.start_time, m.mae, p.params,
+       CASE WHEN p.params['feature_cols'] IS NOT NULL THEN string_split(p.params['feature_cols'], ',') END AS feature_cols,
+       t.tag_model_path AS model_path, r.lifecycle_stage = 'deleted' AS deleted
+FROM runs r
+LEFT JOIN experiments e USING (experiment_id)
+LEFT JOIN {_TAGS} t USING (run_uuid)
+LEFT JOIN {_MAE} m USING (run_uuid)
+LEFT JOIN (SELECT run_uuid, map_from_entries(list(struct_pack(key := key, value := value) ORDER BY key)) AS params
+           FROM (SELECT DISTINCT run_uuid, key, value FROM run_params) GROUP BY run_uuid) p USING (run_uuid)"""
+
+_CANDIDATES = f"""(SELECT r.run_uuid, coalesce(r.name, t.tag_run_name) AS run_name, m.mae, r.start_time,
+       t.tag_model_path AS model_path, t.tag_batch_id AS batch_id
+  FROM runs r JOIN experiments e USING (experiment_id)
+  JOIN {_MAE} m USING (run_uuid)
+  LEFT JOIN {_TAGS} t USING (run_uuid)
+  WHERE e.name = 'station_demand_hourly' AND r.lifecycle_stage = 'active' AND m.mae IS NOT NULL AND NOT isnan(m.mae))"""
+
+BEST_RUN_SQL = f"""
+SELECT run_uuid, run_name, mae, start_time, model_path FROM {_CANDIDATES}
+ORDER BY mae, start_time DESC, run_uuid LIMIT 1"""
+
+BEST_RUN_PER_BATCH_SQL = f"""
+SELECT batch_id, run_uuid, run_name, mae, start_time, model_path FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY mae, start_time DESC, run_uuid) AS r
+  FROM {_CANDIDATES} WHERE batch_id IS NOT NULL) WHERE r = 1"""
+
+EXPERIMENT_RUN_SUMMARY_SQL = f"""
+SELECT e.experiment_id, e.name, count(r.run_uuid) AS runs,
+       count(*) FILTER (WHERE r.lifecycle_stage = 'active') AS active_runs,
+       count(*) FILTER (WHERE r.lifecycle_stage = 'active' AND r.status = 'FINISHED') AS finished_runs,
+       count(*) FILTER (WHERE r.lifecycle_stage = 'active' AND m.mae IS NOT NULL AND NOT isnan(m.mae)) AS with_mae,
+       min(m.mae) FILTER (WHERE r.lifecycle_stage = 'active' AND m.mae IS NOT NULL AND NOT isnan(m.mae)) AS best_mae,
+       max(r.start_time) AS last_start
+FROM experiments e LEFT JOIN runs r USING (experiment_id) LEFT JOIN {_MAE} m USING (run_uuid)
+GROUP BY e.experiment_id, e.name"""
+
+MODEL_LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY "MAE" ASC NULLS LAST, "Model", run_uuid) AS INTEGER) AS position,
+       "Model", "MAE", run_uuid
+FROM (
+  SELECT r.run_uuid,
+         coalesce(r.name, t.tag_run_name,
+                  'Run ' || CAST(row_number() OVER (ORDER BY r.start_time DESC, r.run_uuid) - 1 AS VARCHAR)) AS "Model",
+         CASE WHEN m.mae IS NOT NULL AND NOT isnan(m.mae) THEN m.mae END AS "MAE"
+  FROM runs r JOIN experiments e USING (experiment_id)
+  LEFT JOIN {_MAE} m USING (run_uuid) LEFT JOIN {_TAGS} t USING (run_uuid)
+  WHERE e.name = 'station_demand_hourly' AND r.lifecycle_stage = 'active')"""
+
+MONTHLY_TRIP_PREPARATION_SQL = CLEAN_TRIPS_PREFIX + """,
+capped AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY started_at, ride_id, source_file, file_row) AS r
+                 FROM clean) WHERE r <= 10000
+),
+top AS (SELECT start_station_id FROM capped GROUP BY 1 ORDER BY count(*) DESC, start_station_id LIMIT 3)
+SELECT source_file, file_row, ride_id, started_at, start_station_id, year_month
+FROM capped WHERE start_station_id IN (SELECT start_station_id FROM top)"""

@@ -28,6 +28,8 @@ def _norm(value):
             return "NaN"
         return round(value, 9) if abs(value) < 1e6 else float(f"{value:.12g}")
     if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc)
         return value.replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
