@@ -39,7 +39,16 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Lines with a valid start time and a station, as clean trip rows (not yet de-duplicated)."""
-    parsed = with_parsed_fields(lines)
+    return clean_columns(with_parsed_fields(lines))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Lines cleaning drops, raw values kept, with ``bad_time`` checked before ``no_station``."""
+    return quarantine_columns(with_parsed_fields(lines))
+
+
+def clean_columns(parsed: DataFrame) -> DataFrame:
+    """Clean trip rows from lines carrying ``_time`` and ``_station``."""
     return parsed.where(F.col("_time").isNotNull() & F.col("_station").isNotNull()).select(
         "source_file",
         "file_row",
@@ -50,9 +59,8 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Lines cleaning drops, raw values kept, with ``bad_time`` checked before ``no_station``."""
-    parsed = with_parsed_fields(lines)
+def quarantine_columns(parsed: DataFrame) -> DataFrame:
+    """Rejected lines, raw values kept, from lines carrying ``_time`` and ``_station``."""
     reason = F.when(F.col("_time").isNull(), F.lit("bad_time")).when(F.col("_station").isNull(), F.lit("no_station"))
     return parsed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
@@ -67,14 +75,15 @@ def quarantined_trips(raw: DataFrame) -> DataFrame:
     return distinct_lines(rejected_lines(matching_lines(raw)))
 
 
-def valid_time_report(capped: DataFrame, files: DataFrame) -> DataFrame:
+def valid_time_report(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """Per listed file: lines read under the cap and how many had a valid start time.
 
+    ``parsed`` holds the capped lines with their parsed start time ``_time`` (``with_parsed_fields``);
     ``files`` holds one ``path`` per file the job reads; a file without lines reports 0 and 0.
     """
-    per_file = capped.groupBy("source_file").agg(
+    per_file = parsed.groupBy("source_file").agg(
         F.count("*").alias("lines_read"),
-        F.count(parse_wall_clock(F.col("started_at"))).alias("valid_time_lines"),
+        F.count(F.col("_time")).alias("valid_time_lines"),
     )
     return (
         files.select(F.col("path").alias("source_file"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.columns import KEY, LABEL, TIME
-from demandcast.functions.times import floor_hour, hours_between
+from demandcast.functions.times import add_hours, floor_hour, hours_between
 
 
 def hourly_counts(clean: DataFrame) -> DataFrame:
@@ -24,15 +24,18 @@ def hourly_counts(clean: DataFrame) -> DataFrame:
 def filled_hourly_counts(hourly: DataFrame) -> DataFrame:
     """Every clock hour from each station's first to last active hour, empty hours counted 0.
 
-    The hour grid is generated per station from its first and last hour (one row per station in, one
-    row per hour out), then joined with the counts on (station, hour).
+    Each active hour expands into itself plus the empty hours up to the station's next active hour
+    (``lead`` over the station's series), so the fill is one window and a generator: no hour grid
+    is joined back, and the output stays clustered by station for the feature window that follows.
     """
-    spans = hourly.groupBy(KEY).agg(F.min(TIME).alias("_first"), F.max(TIME).alias("_last"))
-    grid = spans.select(
-        KEY, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias(TIME)
+    w = Window.partitionBy(KEY).orderBy(TIME)
+    with_next = hourly.select(KEY, TIME, LABEL, F.lead(TIME).over(w).alias("_next"))
+    upto = F.coalesce(add_hours(F.col("_next"), F.lit(-1)), F.col(TIME))
+    expanded = with_next.select(
+        KEY, LABEL, F.posexplode(F.sequence(F.col(TIME), upto, F.expr("INTERVAL 1 HOUR"))).alias("_i", TIME)
     )
-    return grid.join(hourly, [KEY, TIME], "left").select(
-        KEY, TIME, F.coalesce(F.col(LABEL), F.lit(0)).cast("long").alias(LABEL)
+    return expanded.select(
+        KEY, TIME, F.when(F.col("_i") == 0, F.col(LABEL)).otherwise(F.lit(0)).cast("long").alias(LABEL)
     )
 
 

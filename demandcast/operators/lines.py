@@ -36,10 +36,10 @@ def cap_per_file(lines: DataFrame, n: int | None) -> DataFrame:
     A single export file may hold a large share of all lines, so the cap never ranks a whole file in
     one task. Line numbers are cut into buckets of width ``n``, so a bucket holds at most ``n``
     distinct lines. Counting lines per (file, bucket) is a partial aggregate; a running sum over that
-    small bucket table tells which buckets lie wholly inside the cap (kept as they are, no ranking)
-    and which single bucket per file crosses it. Only the crossing bucket's lines are ranked, so a
-    ranking task holds at most ``n`` lines of a file, and with gap-free line numbers nothing is
-    ranked at all. The bucket table joins back by broadcast when adaptive execution finds it small.
+    small bucket table gives each bucket the number of lines before it, and only buckets that start
+    inside the cap are kept (a join that adaptive execution broadcasts while the bucket table is
+    small). Ranking then runs per (file, bucket) over those kept lines only: at most about ``2n``
+    lines of a file, whatever the file's size.
     """
     if n is None:
         return distinct_lines(lines)
@@ -51,15 +51,12 @@ def cap_per_file(lines: DataFrame, n: int | None) -> DataFrame:
     needed = (
         per_bucket.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
         .where(F.col("_before") < n)
-        .select("source_file", "_bucket", "_before", (F.col("_before") + F.col("_lines") <= n).alias("_whole"))
+        .select("source_file", "_bucket", "_before")
     )
-    kept = distinct.join(needed, ["source_file", "_bucket"])
-    whole = kept.where(F.col("_whole"))
     in_bucket = Window.partitionBy("source_file", "_bucket").orderBy("file_row")
-    crossing = (
-        kept.where(~F.col("_whole"))
+    return (
+        distinct.join(needed, ["source_file", "_bucket"])
         .withColumn("_rank", F.col("_before") + F.row_number().over(in_bucket))
         .where(F.col("_rank") <= n)
-        .drop("_rank")
+        .drop("_bucket", "_before", "_rank")
     )
-    return whole.unionByName(crossing).drop("_bucket", "_before", "_whole")

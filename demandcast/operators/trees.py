@@ -62,7 +62,7 @@ def fit_trees(train: DataFrame, inputs: list[str], mean: float, settings: TreeSe
                 subsamplingRate=1.0,
                 featureSubsetStrategy="all",
                 seed=settings.seed,
-                checkpointInterval=10,
+                checkpointInterval=25,
             ),
             SQLTransformer(statement=f"SELECT *, _tree_sum + {double_literal(mean)} AS prediction FROM __THIS__"),
         ]

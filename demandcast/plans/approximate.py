@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.operators import approx
-from demandcast.plans.features import feature_table, hourly_counts
+from demandcast.plans.features import hourly_counts, written_feature_table
 from demandcast.plans.ingest import clean_trip_rows
+from demandcast.session import fresh_folder
 
 
 def approx_top_stations(spark: SparkSession, tables_dir: str, k: int = 3, error: float = 0.001) -> DataFrame:
@@ -15,7 +16,8 @@ def approx_top_stations(spark: SparkSession, tables_dir: str, k: int = 3, error:
 
 def approx_time_split_cutoff(spark: SparkSession, tables_dir: str, fraction: float = 0.8,
                              error: float = 0.001) -> DataFrame:
-    return approx.approx_split_cutoff(feature_table(spark, tables_dir), fraction, error)
+    features = written_feature_table(spark, tables_dir, fresh_folder(spark, "split_cutoff"))
+    return approx.approx_split_cutoff(features, fraction, error)
 
 
 def approx_station_demand_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

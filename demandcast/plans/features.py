@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.columns import (
     CLOCK_HOUR_FEATURE_SCHEMA,
@@ -18,13 +19,13 @@ from demandcast.columns import (
     HOURLY_SCHEMA,
 )
 from demandcast.operators import counting, features
-from demandcast.operators.cleaning import clean_lines
+from demandcast.operators.cleaning import clean_lines, valid_time_report, with_parsed_fields
 from demandcast.operators.lines import cap_per_file, distinct_lines, matching_lines
-from demandcast.plans.ingest import clean_trip_rows, ingest_valid_row_report
+from demandcast.plans.ingest import clean_trip_rows, trip_file_discovery
 from demandcast.session import fresh_folder
 from demandcast.sources.csv_files import read_csv_folder, write_csv_folder
 from demandcast.sources.landing import NoInputFiles
-from demandcast.sources.tables import read_trip_lines
+from demandcast.sources.tables import materialise, read_trip_lines
 
 
 def hourly_from_raw(raw: DataFrame, n: int | None = DEFAULT_FILE_CAP) -> DataFrame:
@@ -82,6 +83,12 @@ def feature_table(spark: SparkSession, tables_dir: str, n: int | None = DEFAULT_
     return features.feature_table(hourly_from_raw(read_trip_lines(spark, tables_dir), n))
 
 
+def written_feature_table(spark: SparkSession, tables_dir: str, folder: str,
+                          n: int | None = DEFAULT_FILE_CAP) -> DataFrame:
+    """The feature table computed once and written to ``folder``, for jobs that read it repeatedly."""
+    return materialise(feature_table(spark, tables_dir, n), os.path.join(folder, "feature_table"))
+
+
 def capped_hourly_counts(spark: SparkSession, tables_dir: str, n: int | None = DEFAULT_FILE_CAP,
                          out_dir: str | None = None) -> DataFrame:
     """The capped hourly table the feature job counts, written (overwriting) and read back."""
@@ -98,12 +105,19 @@ def build_feature_file(spark: SparkSession, tables_dir: str, out_dir: str, n: in
     Returns the folder of the feature CSV. The per-file report is written beside it.
     """
     raw = read_trip_lines(spark, tables_dir)
-    if matching_lines(raw).isEmpty():
+    capped = materialise(
+        with_parsed_fields(cap_per_file(matching_lines(raw), n)).select("source_file", "file_row", "_time", "_station"),
+        os.path.join(fresh_folder(spark, "capped_lines"), "lines"),
+    )
+    if capped.isEmpty():
         raise NoInputFiles(f"no trip lines of files matching the export pattern in {tables_dir!r}")
-    report_path = os.path.join(out_dir, "ingest_report")
-    ingest_valid_row_report(spark, tables_dir, n).write.mode(mode).parquet(report_path)
+    files = trip_file_discovery(spark, tables_dir)
+    report = valid_time_report(capped, files)
+    report.write.mode(mode).parquet(os.path.join(out_dir, "ingest_report"))
+    clean = capped.where(F.col("_time").isNotNull() & F.col("_station").isNotNull()).select(
+        F.col("_time").alias("started_at"), F.col("_station").alias("start_station_id"))
     features_path = os.path.join(out_dir, "features")
-    write_csv_folder(features.feature_table(hourly_from_raw(raw, n)), features_path, mode=mode)
+    write_csv_folder(features.feature_table(counting.hourly_counts(clean)), features_path, mode=mode)
     return features_path
 
 
@@ -123,7 +137,7 @@ def feature_file_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
     """Write the feature table twice to one CSV folder, then read it back under the declared schema."""
     out_dir = out_dir or fresh_folder(spark, "feature_file_roundtrip")
     path = os.path.join(out_dir, "features")
-    table = feature_table(spark, tables_dir)
+    table = written_feature_table(spark, tables_dir, out_dir)
     write_csv_folder(table, path, mode="overwrite")
     write_csv_folder(table, path, mode="overwrite")
     return read_feature_file(spark, path)

@@ -26,7 +26,8 @@ from demandcast.columns import (
     model_input_names,
 )
 from demandcast.operators import baselines, runs as run_ops, split as split_ops, trees
-from demandcast.plans.features import clock_hour_feature_table, feature_table
+from demandcast.plans.features import clock_hour_feature_table, written_feature_table
+from demandcast.sources.tables import materialise
 from demandcast.session import fresh_folder
 from demandcast.sources import run_store
 
@@ -192,17 +193,20 @@ def time_split(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_S
                out_dir: str | None = None) -> DataFrame:
     """Feature rows ordered by hour then station, the first floor(fraction × N) marked ``train``."""
     out_dir = out_dir or fresh_folder(spark, "time_split")
-    split, _, _ = materialised_split(spark, feature_table(spark, tables_dir), out_dir, fraction)
+    split, _, _ = materialised_split(spark, written_feature_table(spark, tables_dir, out_dir), out_dir, fraction)
     return split.select(KEY, TIME, LABEL, "position", "split")
 
 
-def _split_rows(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION) -> DataFrame:
-    return split_ops.time_split(feature_table(spark, tables_dir), fraction)
+def split_rows(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION,
+               label: str = "split") -> DataFrame:
+    """Feature rows with their split, computed once and written to a fresh folder."""
+    folder = fresh_folder(spark, label)
+    return materialised_split(spark, written_feature_table(spark, tables_dir, folder), folder, fraction)[0]
 
 
 def mean_baseline_mae(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION) -> DataFrame:
     """Training mean and its MAE over the test rows, stations pooled."""
-    split = _split_rows(spark, tables_dir, fraction)
+    split = split_rows(spark, tables_dir, fraction)
     is_train = F.col("split") == "train"
     stats = split.agg(
         F.count(F.when(is_train, 1)).alias("train_rows"),
@@ -221,7 +225,7 @@ def hour_of_day_means(spark: SparkSession, tables_dir: str, fraction: float = DE
                       out_dir: str | None = None) -> DataFrame:
     """Mean training count per hour of day; the lookup is saved as a model that loads like the others."""
     out_dir = out_dir or fresh_folder(spark, "hour_of_day_means")
-    split = _split_rows(spark, tables_dir, fraction)
+    split = split_rows(spark, tables_dir, fraction)
     train = split.where(F.col("split") == "train")
     model, table = baselines.fit_hour_mean_model(train, baselines.train_mean(train))
     model.write().save(os.path.join(out_dir, "hour_mean_baseline"))
@@ -245,7 +249,7 @@ def _hour_mean_scores(split: DataFrame) -> tuple[DataFrame, float]:
 
 def hour_mean_baseline_mae(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION) -> DataFrame:
     """The hour-of-day baseline's MAE on the test rows, and how many fell back to the training mean."""
-    scored, _ = _hour_mean_scores(_split_rows(spark, tables_dir, fraction))
+    scored, _ = _hour_mean_scores(split_rows(spark, tables_dir, fraction))
     return scored.agg(
         F.count("*").alias("test_rows"),
         F.count(F.when(F.col("_fallback"), 1)).alias("fallback_rows"),
@@ -255,7 +259,7 @@ def hour_mean_baseline_mae(spark: SparkSession, tables_dir: str, fraction: float
 
 def baseline_error_by_station(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION) -> DataFrame:
     """Per station: test rows and both baselines' MAE over them."""
-    scored, mean = _hour_mean_scores(_split_rows(spark, tables_dir, fraction))
+    scored, mean = _hour_mean_scores(split_rows(spark, tables_dir, fraction))
     return scored.groupBy(KEY).agg(
         F.count("*").alias("test_rows"),
         F.avg(F.abs(F.col(LABEL) - F.lit(mean))).alias("mean_mae"),
@@ -265,7 +269,8 @@ def baseline_error_by_station(spark: SparkSession, tables_dir: str, fraction: fl
 
 def _tree_batch(spark: SparkSession, tables_dir: str, which, out_dir: str | None, label: str) -> TrainingBatch:
     out_dir = out_dir or fresh_folder(spark, label)
-    return train_batch(spark, feature_table(spark, tables_dir), out_dir, which, location=folder_location(out_dir))
+    features = written_feature_table(spark, tables_dir, out_dir)
+    return train_batch(spark, features, out_dir, which, location=folder_location(out_dir))
 
 
 def gbt_all_features_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -313,7 +318,8 @@ def model_training_run(spark: SparkSession, tables_dir: str, store: str | None =
                        experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Train the mean baseline and both tree models on one split and log one run each."""
     store = store or fresh_folder(spark, "run_store")
-    batch_id = run_training(spark, feature_table(spark, tables_dir), store, batch_id, experiment)
+    features = written_feature_table(spark, tables_dir, fresh_folder(spark, "training_features"))
+    batch_id = run_training(spark, features, store, batch_id, experiment)
     return batch_summary(spark, store, batch_id)
 
 
@@ -322,8 +328,9 @@ def hour_mean_baseline_run(spark: SparkSession, tables_dir: str, store: str | No
     """Fit the hour-of-day baseline, score it on the holdout and log it with the batch's other runs."""
     store = store or fresh_folder(spark, "run_store")
     batch_id = batch_id or newest_batch(spark, store) or uuid.uuid4().hex[:16]
+    work = os.path.join(store, "batches", batch_id, "hour_mean")
     split, train_rows, test_rows = materialised_split(
-        spark, feature_table(spark, tables_dir), os.path.join(store, "batches", batch_id, "hour_mean"))
+        spark, written_feature_table(spark, tables_dir, work), work)
     train = split.where(F.col("split") == "train")
     model, _ = baselines.fit_hour_mean_model(train, baselines.train_mean(train))
     mae = baselines.mae(model.transform(split.where(F.col("split") == "test").withColumn("hour", F.hour(TIME))))
@@ -349,5 +356,7 @@ def clock_hour_model_training(spark: SparkSession, tables_dir: str, store: str |
                               batch_id: str | None = None) -> DataFrame:
     """The three models trained and logged on the clock-hour feature table."""
     store = store or fresh_folder(spark, "run_store")
-    batch_id = run_training(spark, clock_hour_feature_table(spark, tables_dir), store, batch_id, CLOCK_HOUR_EXPERIMENT)
+    rows = materialise(clock_hour_feature_table(spark, tables_dir),
+                       os.path.join(fresh_folder(spark, "clock_hour_features"), "feature_table"))
+    batch_id = run_training(spark, rows, store, batch_id, CLOCK_HOUR_EXPERIMENT)
     return batch_summary(spark, store, batch_id)

@@ -12,7 +12,8 @@ from demandcast.columns import DEFAULT_LATEST_ROWS, KEY, LABEL, PREDICTION_SCHEM
 from demandcast.operators import baselines, forecast, runs as run_ops, scoring, trees
 from demandcast.operators.counting import filled_hourly_counts as fill_hours
 from demandcast.plans import modeling
-from demandcast.plans.features import clock_hour_feature_table, feature_table, hourly_counts
+from demandcast.plans.features import clock_hour_feature_table, feature_table, hourly_counts, written_feature_table
+from demandcast.sources.tables import materialise
 from demandcast.session import fresh_folder
 from demandcast.sources import run_store
 from demandcast.sources.csv_files import read_csv_folder, write_csv_folder
@@ -66,25 +67,24 @@ def predict_from_store(spark: SparkSession, features: DataFrame, store: str, out
     return read_predictions(spark, out_path)
 
 
-def _trained_store(spark: SparkSession, features: DataFrame, label: str, which) -> tuple[str, str]:
+def _trained_store(spark: SparkSession, tables_dir: str, label: str, which) -> tuple[DataFrame, str, str]:
+    """Write the feature table, train and log one batch; (features, work folder, batch id)."""
     folder = fresh_folder(spark, label)
-    store = os.path.join(folder, "run_store")
-    batch_id = modeling.run_training(spark, features, store, which=which)
-    return folder, batch_id
+    features = written_feature_table(spark, tables_dir, folder)
+    batch_id = modeling.run_training(spark, features, os.path.join(folder, "run_store"), which=which)
+    return features, folder, batch_id
 
 
 def predict_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a batch of the three models, then score each station's latest 48 rows with its winner."""
-    features = feature_table(spark, tables_dir)
-    folder, batch_id = _trained_store(spark, features, "predict_latest", modeling.ALL_MODELS)
+    features, folder, batch_id = _trained_store(spark, tables_dir, "predict_latest", modeling.ALL_MODELS)
     return predict_from_store(spark, features, os.path.join(folder, "run_store"),
                               os.path.join(folder, "predictions"), batch_id)
 
 
 def mean_baseline_predictions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(features, predictions) of the prediction job when the batch's only candidate is the mean baseline."""
-    features = feature_table(spark, tables_dir)
-    folder, batch_id = _trained_store(spark, features, "predict_mean_baseline", ("baseline_model",))
+    features, folder, batch_id = _trained_store(spark, tables_dir, "predict_mean_baseline", ("baseline_model",))
     predictions = predict_from_store(spark, features, os.path.join(folder, "run_store"),
                                      os.path.join(folder, "predictions"), batch_id, ("baseline_model",))
     return features, predictions
@@ -124,7 +124,7 @@ def station_prediction_series(spark: SparkSession, tables_dir: str, station: str
 
 def forecast_48h_hour_mean(spark: SparkSession, tables_dir: str, horizon: int = 48) -> DataFrame:
     """Next 48 hours of every station with 28 filled hours, from the hour-of-day baseline."""
-    split = modeling._split_rows(spark, tables_dir)
+    split = modeling.split_rows(spark, tables_dir)
     train = split.where(F.col("split") == "train")
     model, _ = baselines.fit_hour_mean_model(train, baselines.train_mean(train))
     histories = forecast.eligible_histories(fill_hours(hourly_counts(spark, tables_dir)))
@@ -135,9 +135,7 @@ def forecast_48h(spark: SparkSession, tables_dir: str, horizon: int = 48,
                  settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
     """Next 48 clock hours per station from trees fitted on all clock-hour rows, fed back recursively."""
     folder = fresh_folder(spark, "forecast_48h")
-    rows = clock_hour_feature_table(spark, tables_dir)
-    rows.write.parquet(os.path.join(folder, "training_rows"))
-    rows = spark.read.parquet(os.path.join(folder, "training_rows"))
+    rows = materialise(clock_hour_feature_table(spark, tables_dir), os.path.join(folder, "training_rows"))
     model = trees.fit_trees(rows, modeling.MODEL_INPUTS, baselines.train_mean(rows), settings)
     model.write().save(os.path.join(folder, "model"))
     histories = forecast.eligible_histories(fill_hours(hourly_counts(spark, tables_dir)))

@@ -23,3 +23,13 @@ def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> Data
 def read_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw trip lines under a declared schema: columns bound by name, times and ids kept as text."""
     return read_table(spark, folder, "trips", TRIP_LINE_SCHEMA)
+
+
+def materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write a DataFrame as Parquet at ``path`` and read it back.
+
+    Later stages then start from the written table: its lineage is cut, so a lost executor costs a
+    re-read rather than a recomputation, and a table used by several actions is computed once.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
