@@ -13,7 +13,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,30 +45,38 @@ class TreeSettings:
 
 
 def fit_trees(train: DataFrame, inputs: list[str], mean: float, settings: TreeSettings = TreeSettings()) -> PipelineModel:
-    """Fit boosted trees with squared loss on the given inputs, starting from ``mean``."""
-    residual = train.withColumn("_residual", F.col(LABEL).cast("double") - F.lit(mean))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(inputs), outputCol="_inputs", handleInvalid="error"),
-            GBTRegressor(
-                featuresCol="_inputs",
-                labelCol="_residual",
-                predictionCol="_tree_sum",
-                lossType="squared",
-                maxIter=settings.trees,
-                stepSize=settings.learning_rate,
-                maxDepth=settings.max_depth,
-                minInstancesPerNode=settings.min_rows_per_leaf,
-                maxBins=settings.max_bins,
-                subsamplingRate=1.0,
-                featureSubsetStrategy="all",
-                seed=settings.seed,
-                checkpointInterval=25,
-            ),
-            SQLTransformer(statement=f"SELECT *, _tree_sum + {double_literal(mean)} AS prediction FROM __THIS__"),
-        ]
+    """Fit boosted trees with squared loss on the given inputs, starting from ``mean``.
+
+    The assembled input vectors are persisted for the boosting loop, which passes over them once per
+    tree level; the loop checkpoints its state every 25 trees.
+    """
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="_inputs", handleInvalid="error")
+    assembled = (
+        assembler.transform(train.withColumn("_residual", F.col(LABEL).cast("double") - F.lit(mean)))
+        .select("_inputs", "_residual")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    boosting = GBTRegressor(
+        featuresCol="_inputs",
+        labelCol="_residual",
+        predictionCol="_tree_sum",
+        lossType="squared",
+        maxIter=settings.trees,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_rows_per_leaf,
+        maxBins=settings.max_bins,
+        subsamplingRate=1.0,
+        featureSubsetStrategy="all",
+        seed=settings.seed,
+        checkpointInterval=25,
     )
-    return pipeline.fit(residual)
+    try:
+        fitted = boosting.fit(assembled)
+    finally:
+        assembled.unpersist()
+    offset = SQLTransformer(statement=f"SELECT *, _tree_sum + {double_literal(mean)} AS prediction FROM __THIS__")
+    return PipelineModel(stages=[assembler, fitted, offset])
 
 
 def model_inputs_of(model: PipelineModel) -> list[str]:
