@@ -57,7 +57,7 @@ def test_stream_with_restart_equals_batch_results(spark, tmp_path):
     for chunk in (items[:2], items[2:]):
         stage(spark, landing, chunk)
         lines = stream.trip_line_stream(spark, landing, files_per_batch=1)
-        stream.start_count_stream(lines, logs, str(tmp_path / "ck_counts")).awaitTermination()
+        stream.start_count_stream(lines, logs, str(tmp_path / "ck_counts"), compact_every=2).awaitTermination()
         stream.start_quarantine_stream(lines, logs, str(tmp_path / "ck_quarantine")).awaitTermination()
     raw = all_lines(spark)
     batch_hourly = counting.hourly_counts(cleaning.clean_trips(raw))
@@ -68,6 +68,7 @@ def test_stream_with_restart_equals_batch_results(spark, tmp_path):
     latest = {r["start_station_id"]: r["datetime"] for r in stream.latest_table(spark, logs).collect()}
     assert latest == {r[0]: r[1] for r in batch_features.groupBy("start_station_id").agg({"datetime": "max"}).collect()}
     assert as_multiset(stream.quarantine_table(spark, logs).collect()) == as_multiset(cleaning.quarantined_trips(raw).collect())
+    assert logs.counts.epoch(spark) >= 1  # at least one compaction happened
 
 
 def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tmp_path):
