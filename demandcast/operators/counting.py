@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import KEY, LABEL, TIME
 from demandcast.functions.times import add_hours, floor_hour, hours_between
+from demandcast.operators.cleaning import with_parsed_fields
 
 
 def hourly_counts(clean: DataFrame) -> DataFrame:
@@ -21,6 +22,20 @@ def hourly_counts(clean: DataFrame) -> DataFrame:
     )
 
 
+def hourly_counts_from_lines(lines: DataFrame) -> DataFrame:
+    """Distinct valid lines per station and wall-clock hour, from raw lines that may repeat.
+
+    Only (station, hour, file, line) is kept per line, and those rows are shuffled once on
+    (station, hour): that one exchange serves both the de-duplication of repeated lines and the
+    count. A station-hour is a bounded group, so even a very busy station spreads over many tasks.
+    """
+    parsed = with_parsed_fields(lines).where(F.col("_time").isNotNull() & F.col("_station").isNotNull())
+    keyed = parsed.select(
+        F.col("_station").alias(KEY), floor_hour(F.col("_time")).alias(TIME), "source_file", "file_row"
+    )
+    return keyed.repartition(KEY, TIME).distinct().groupBy(KEY, TIME).agg(F.count("*").alias(LABEL))
+
+
 def filled_hourly_counts(hourly: DataFrame) -> DataFrame:
     """Every clock hour from each station's first to last active hour, empty hours counted 0.
 

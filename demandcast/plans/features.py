@@ -20,7 +20,7 @@ from demandcast.columns import (
 )
 from demandcast.operators import counting, features
 from demandcast.operators.cleaning import clean_lines, valid_time_report, with_parsed_fields
-from demandcast.operators.lines import cap_per_file, distinct_lines, matching_lines
+from demandcast.operators.lines import cap_per_file, matching_lines
 from demandcast.plans.ingest import clean_trip_rows, trip_file_discovery
 from demandcast.session import fresh_folder
 from demandcast.sources.csv_files import read_csv_folder, write_csv_folder
@@ -32,13 +32,13 @@ def hourly_from_raw(raw: DataFrame, n: int | None = DEFAULT_FILE_CAP) -> DataFra
     """Station-hour counts of matching files, each file capped to its first n lines before cleaning."""
     lines = matching_lines(raw)
     if n is None:
-        return counting.hourly_counts(distinct_lines(clean_lines(lines)))
+        return counting.hourly_counts_from_lines(lines)
     return counting.hourly_counts(clean_lines(cap_per_file(lines, n)))
 
 
 def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean trips per station and clock hour over all matching files, no cap."""
-    return counting.hourly_counts(clean_trip_rows(spark, tables_dir))
+    return hourly_from_raw(read_trip_lines(spark, tables_dir), None)
 
 
 def filled_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import HOURLY_SCHEMA, KEY, LABEL, PROCESSED_PATTERN, TIME
 from demandcast.functions.paths import name_matches
-from demandcast.operators.cleaning import clean_lines
-from demandcast.operators.counting import hourly_counts
-from demandcast.operators.lines import distinct_lines
+from demandcast.operators.counting import hourly_counts_from_lines
 from demandcast.session import fresh_folder
 from demandcast.sources import files
 from demandcast.sources.tables import read_table, read_trip_lines
@@ -77,8 +75,7 @@ def merge_counts(current: DataFrame, delta: DataFrame) -> DataFrame:
 
 def file_counts(raw: DataFrame, path: str) -> DataFrame:
     """Station-hour counts of one export file's valid, distinct lines."""
-    lines = raw.where(F.col("source_file") == path)
-    return hourly_counts(distinct_lines(clean_lines(lines)))
+    return hourly_counts_from_lines(raw.where(F.col("source_file") == path))
 
 
 def upsert_files(spark: SparkSession, raw: DataFrame, listing: DataFrame, state_dir: str,

@@ -33,7 +33,8 @@ def test_feature_window_needs_one_shuffle_after_counting(spark, sf001):
     hourly = features.hourly_counts(spark, sf001)
     plan = re.sub(r"#\d+L?", "", _plan(features.features.feature_table(hourly)))
     assert plan.count("Exchange hashpartitioning(start_station_id, 8)") == 1
-    assert plan.count("Exchange ") == 3  # line de-duplication, station-hour count, station series
+    assert plan.count("Exchange hashpartitioning(start_station_id, datetime, 8)") == 1
+    assert plan.count("Exchange ") == 2  # lines on (station, hour) for de-duplication and count; station series
     assert plan.count("Sort [start_station_id ASC NULLS FIRST, datetime ASC NULLS FIRST]") == 1
 
 
