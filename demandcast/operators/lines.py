@@ -40,12 +40,16 @@ def cap_per_file(lines: DataFrame, n: int | None) -> DataFrame:
     inside the cap are kept (a join that adaptive execution broadcasts while the bucket table is
     small). Ranking then runs per (file, bucket) over those kept lines only: at most about ``2n``
     lines of a file, whatever the file's size.
+
+    Lines are shuffled once, on (file, bucket): that exchange serves the de-duplication, the
+    per-bucket count and the ranking, and no (file, bucket) group exceeds ``n`` distinct lines.
     """
     if n is None:
         return distinct_lines(lines)
     if n < 1:
         raise ValueError("the per-file cap must be at least 1")
-    distinct = distinct_lines(lines).withColumn("_bucket", F.floor((F.col("file_row") - 1) / F.lit(n)))
+    bucketed = lines.withColumn("_bucket", F.floor((F.col("file_row") - 1) / F.lit(n)))
+    distinct = distinct_lines(bucketed.repartition("source_file", "_bucket"))
     per_bucket = distinct.groupBy("source_file", "_bucket").agg(F.count("*").alias("_lines"))
     earlier = Window.partitionBy("source_file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     needed = (
