@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state exactly.
+"""Expected results as SQL (DuckDB dialect) for the jobs whose results SQL can state exactly.
 
 Each constant computes one job's result over the data folder's tables registered as views under
 their own names. The test suite runs them with DuckDB and compares with the Spark jobs. Shared steps

@@ -26,6 +26,7 @@ from demandcast.session import fresh_folder
 from demandcast.sources.csv_files import read_csv_folder, write_csv_folder
 from demandcast.sources.landing import NoInputFiles
 from demandcast.sources.tables import materialise, read_trip_lines
+from demandcast.sources.versions import current, new_version, newest_version
 
 
 def hourly_from_raw(raw: DataFrame, n: int | None = DEFAULT_FILE_CAP) -> DataFrame:
@@ -93,16 +94,17 @@ def capped_hourly_counts(spark: SparkSession, tables_dir: str, n: int | None = D
                          out_dir: str | None = None) -> DataFrame:
     """The capped hourly table the feature job counts, written (overwriting) and read back."""
     out_dir = out_dir or fresh_folder(spark, "capped_hourly_counts")
-    path = os.path.join(out_dir, "hourly")
-    hourly_from_raw(read_trip_lines(spark, tables_dir), n).write.mode("overwrite").parquet(path)
-    return spark.read.schema(HOURLY_SCHEMA).parquet(path)
+    folder = os.path.join(out_dir, "hourly")
+    hourly_from_raw(read_trip_lines(spark, tables_dir), n).write.parquet(new_version(folder))
+    return spark.read.schema(HOURLY_SCHEMA).parquet(newest_version(spark, folder))
 
 
-def build_feature_file(spark: SparkSession, tables_dir: str, out_dir: str, n: int | None = DEFAULT_FILE_CAP,
-                       mode: str = "overwrite") -> str:
+def build_feature_file(spark: SparkSession, tables_dir: str, out_dir: str, n: int | None = DEFAULT_FILE_CAP) -> str:
     """The feature job: fail without input, report valid lines per file, write the feature CSV folder.
 
-    Returns the folder of the feature CSV. The per-file report is written beside it.
+    The feature CSV becomes the newest version of ``out_dir/features`` (earlier versions stay, readers
+    take the newest); the per-file report becomes the newest version of ``out_dir/ingest_report``.
+    Returns the path of the new feature version.
     """
     raw = read_trip_lines(spark, tables_dir)
     capped = materialise(
@@ -113,17 +115,17 @@ def build_feature_file(spark: SparkSession, tables_dir: str, out_dir: str, n: in
         raise NoInputFiles(f"no trip lines of files matching the export pattern in {tables_dir!r}")
     files = trip_file_discovery(spark, tables_dir)
     report = valid_time_report(capped, files)
-    report.write.mode(mode).parquet(os.path.join(out_dir, "ingest_report"))
+    report.write.parquet(new_version(os.path.join(out_dir, "ingest_report")))
     clean = capped.where(F.col("_time").isNotNull() & F.col("_station").isNotNull()).select(
         F.col("_time").alias("started_at"), F.col("_station").alias("start_station_id"))
-    features_path = os.path.join(out_dir, "features")
-    write_csv_folder(features.feature_table(counting.hourly_counts(clean)), features_path, mode=mode)
+    features_path = new_version(os.path.join(out_dir, "features"))
+    write_csv_folder(features.feature_table(counting.hourly_counts(clean)), features_path)
     return features_path
 
 
 def read_feature_file(spark: SparkSession, path: str, clock_hours: bool = False) -> DataFrame:
-    """A feature CSV folder under its declared schema."""
-    return read_csv_folder(spark, path, CLOCK_HOUR_FEATURE_SCHEMA if clock_hours else FEATURE_SCHEMA)
+    """A feature CSV folder (or the newest version inside it) under its declared schema."""
+    return read_csv_folder(spark, current(spark, path), CLOCK_HOUR_FEATURE_SCHEMA if clock_hours else FEATURE_SCHEMA)
 
 
 def trip_feature_build(spark: SparkSession, tables_dir: str, n: int | None = DEFAULT_FILE_CAP,
@@ -136,11 +138,11 @@ def trip_feature_build(spark: SparkSession, tables_dir: str, n: int | None = DEF
 def feature_file_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature table twice to one CSV folder, then read it back under the declared schema."""
     out_dir = out_dir or fresh_folder(spark, "feature_file_roundtrip")
-    path = os.path.join(out_dir, "features")
+    folder = os.path.join(out_dir, "features")
     table = written_feature_table(spark, tables_dir, out_dir)
-    write_csv_folder(table, path, mode="overwrite")
-    write_csv_folder(table, path, mode="overwrite")
-    return read_feature_file(spark, path)
+    write_csv_folder(table, new_version(folder))
+    write_csv_folder(table, new_version(folder))
+    return read_feature_file(spark, folder)
 
 
 def model_input_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

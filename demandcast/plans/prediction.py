@@ -15,8 +15,9 @@ from demandcast.plans import modeling
 from demandcast.plans.features import clock_hour_feature_table, feature_table, hourly_counts, written_feature_table
 from demandcast.sources.tables import materialise
 from demandcast.session import fresh_folder
-from demandcast.sources import run_store
+from demandcast.sources import files
 from demandcast.sources.csv_files import read_csv_folder, write_csv_folder
+from demandcast.sources.versions import current, new_version, newest_version
 
 DEFAULT_STATION = "5871.10"
 
@@ -48,12 +49,18 @@ def score_latest(spark: SparkSession, features: DataFrame, store: str, batch_id:
     return scoring.score(model, rows)
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
-    write_csv_folder(predictions, path, mode="overwrite")
+def write_predictions(predictions: DataFrame, folder: str) -> str:
+    """Write predictions as the newest version of a prediction folder; returns the version path."""
+    path = new_version(folder)
+    write_csv_folder(predictions, path)
+    return path
 
 
-def read_predictions(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
-    return read_csv_folder(spark, path, PREDICTION_SCHEMA, missing_ok=missing_ok)
+def read_predictions(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
+    """The newest predictions in a folder; a missing folder gives an empty result when allowed."""
+    if missing_ok and not files.exists(spark, folder):
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
+    return read_csv_folder(spark, current(spark, folder), PREDICTION_SCHEMA, missing_ok=missing_ok)
 
 
 def predict_from_store(spark: SparkSession, features: DataFrame, store: str, out_path: str,
@@ -140,5 +147,5 @@ def forecast_48h(spark: SparkSession, tables_dir: str, horizon: int = 48,
     model.write().save(os.path.join(folder, "model"))
     histories = forecast.eligible_histories(fill_hours(hourly_counts(spark, tables_dir)))
     out = os.path.join(folder, "forecasts")
-    forecast.recursive_forecast(model, histories, horizon).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    forecast.recursive_forecast(model, histories, horizon).write.parquet(new_version(out))
+    return spark.read.parquet(newest_version(spark, out))

@@ -18,6 +18,7 @@ from demandcast.operators.cleaning import CLEAN_COLUMNS
 from demandcast.plans.ingest import clean_trip_rows
 from demandcast.session import fresh_folder
 from demandcast.sources.csv_files import write_csv_folder
+from demandcast.sources.versions import new_version
 
 
 def prepare_months(clean: DataFrame, per_month: int = 10_000, stations: int = 3) -> DataFrame:
@@ -32,19 +33,22 @@ def monthly_file_name(year_month: str) -> str:
 
 
 def write_monthly_files(prepared: DataFrame, out_dir: str) -> list[str]:
-    """Write one processed CSV folder per month present, overwriting that month only.
+    """Write one processed CSV folder per month present, replacing that month only.
 
-    Times are written as ``yyyy-MM-dd HH:mm:ss``. A month holds at most the capped number of lines,
-    so one task writes each month's file; the loop runs once per month present.
+    Each month's folder holds versions; a rewrite adds a newer version and readers (the feature job's
+    CSV scan included) take the newest. Times are written as ``yyyy-MM-dd HH:mm:ss``. A month holds
+    at most the capped number of lines, so one task writes each month's file; the loop runs once per
+    month present.
     """
     months = [r[0] for r in prepared.select("year_month").distinct().orderBy("year_month").collect()]
     staged = os.path.join(out_dir, "_by_month")
-    prepared.write.mode("errorifexists").partitionBy("year_month").parquet(staged)
+    staged = new_version(staged)
+    prepared.write.partitionBy("year_month").parquet(staged)
     written = []
     for month in months:
         rows = prepared.sparkSession.read.parquet(os.path.join(staged, f"year_month={month}"))
         path = os.path.join(out_dir, monthly_file_name(month))
-        write_csv_folder(rows.select("ride_id", "started_at", "start_station_id").coalesce(1), path, mode="overwrite")
+        write_csv_folder(rows.select("ride_id", "started_at", "start_station_id").coalesce(1), new_version(path))
         written.append(path)
     return written
 

@@ -20,8 +20,8 @@ from demandcast.session import fresh_folder
 
 
 def feature_stage(spark: SparkSession, tables_dir: str, work_dir: str, n: int | None = DEFAULT_FILE_CAP) -> str:
-    """Build the feature table from raw trip lines and write it (overwriting) as ``features``."""
-    return build_feature_file(spark, tables_dir, work_dir, n, mode="overwrite")
+    """Build the feature table from raw trip lines and write it as the newest version of ``features``."""
+    return build_feature_file(spark, tables_dir, work_dir, n)
 
 
 def training_stage(spark: SparkSession, work_dir: str, batch_id: str | None = None,

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.columns import PREDICTION_SCHEMA
+from demandcast.operators import counting
+from demandcast.operators.lines import matching_lines
 from demandcast.plans import features as feature_jobs
 from demandcast.plans.prediction import read_predictions, write_predictions
 from demandcast.sources.csv_files import read_trip_csv_files
@@ -57,14 +59,14 @@ def test_feature_file_roundtrip_is_lossless(spark, sf0001, tmp_path):
 
 def test_prediction_files_and_missing_folder(spark, tmp_path):
     rows = spark.createDataFrame([("5871.10", dt.datetime(2024, 1, 1, 8), 1.0 / 3.0)], PREDICTION_SCHEMA)
-    path = str(tmp_path / "predictions")
-    write_predictions(rows, path)
-    write_predictions(rows, path)
-    back = read_predictions(spark, path)
+    folder = str(tmp_path / "predictions")
+    write_predictions(rows, folder)
+    newest = write_predictions(rows, folder)
+    back = read_predictions(spark, folder)
     assert back.collect() == rows.collect()
     lines = []
-    for name in sorted(f for f in os.listdir(path) if f.endswith(".csv")):
-        with open(os.path.join(path, name)) as handle:
+    for name in sorted(f for f in os.listdir(newest) if f.endswith(".csv")):
+        with open(os.path.join(newest, name)) as handle:
             lines += handle.read().splitlines()[1:]
     assert lines == ["5871.10,2024-01-01 08:00:00,0.3333333333333333"]
     empty = read_predictions(spark, str(tmp_path / "absent"), missing_ok=True)
@@ -82,3 +84,10 @@ def test_prepared_months_feed_the_feature_job(spark, sf0001, tmp_path):
     assert len(paths) == prepared.select("year_month").distinct().count()
     reread = read_trip_csv_files(spark, paths)
     assert reread.count() == prepared.count()
+    names = {r[0].rsplit("/", 1)[-1] for r in reread.select("source_file").distinct().collect()}
+    assert names == {p.rsplit("/", 1)[-1] for p in paths}
+    per_file = reread.groupBy("source_file").agg(F.count("*").alias("n"), F.max("file_row").alias("top")).collect()
+    assert all(r["n"] == r["top"] for r in per_file)
+    hourly = counting.hourly_counts_from_lines(matching_lines(reread))
+    expected = counting.hourly_counts(prepared)
+    assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, expected.collect()))
