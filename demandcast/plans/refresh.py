@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.columns import DEFAULT_EXPERIMENT, DEFAULT_FILE_CAP
+from demandcast.operators.trees import TreeSettings
 from demandcast.plans import modeling
 from demandcast.plans.features import build_feature_file, read_feature_file
 from demandcast.plans.prediction import predict_from_store, read_predictions
@@ -25,10 +26,11 @@ def feature_stage(spark: SparkSession, tables_dir: str, work_dir: str, n: int |
 
 
 def training_stage(spark: SparkSession, work_dir: str, batch_id: str | None = None,
-                   experiment: str = DEFAULT_EXPERIMENT) -> str:
+                   experiment: str = DEFAULT_EXPERIMENT, settings: TreeSettings = TreeSettings()) -> str:
     """Train and log the three models on the written feature table; returns the batch id."""
     features = read_feature_file(spark, os.path.join(work_dir, "features"))
-    return modeling.run_training(spark, features, os.path.join(work_dir, "run_store"), batch_id, experiment)
+    return modeling.run_training(spark, features, os.path.join(work_dir, "run_store"), batch_id, experiment,
+                                 settings=settings)
 
 
 def prediction_stage(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -37,9 +39,10 @@ def prediction_stage(spark: SparkSession, work_dir: str) -> DataFrame:
     return predict_from_store(spark, features, os.path.join(work_dir, "run_store"), os.path.join(work_dir, "predictions"))
 
 
-def run_refresh(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+def run_refresh(spark: SparkSession, tables_dir: str, work_dir: str,
+                settings: TreeSettings = TreeSettings()) -> DataFrame:
     feature_stage(spark, tables_dir, work_dir)
-    training_stage(spark, work_dir)
+    training_stage(spark, work_dir, settings=settings)
     prediction_stage(spark, work_dir)
     return read_predictions(spark, os.path.join(work_dir, "predictions"))
 
