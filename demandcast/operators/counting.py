@@ -111,3 +111,30 @@ def monthly_cap(clean: DataFrame, n: int = 10_000) -> DataFrame:
         .where(F.col("month_rank") <= n)
     )
     return ranked.select(*clean.columns, "month_rank")
+
+
+def station_hour_profile(filled: DataFrame) -> DataFrame:
+    """Per station and hour of day over its filled clock hours: hours seen, active hours, trips and means.
+
+    ``mean_per_clock_hour`` counts empty hours as 0; ``mean_per_active_hour`` only hours with trips.
+    The table has at most 24 rows per station.
+    """
+    return (
+        filled.groupBy(KEY, F.hour(TIME).alias("hour"))
+        .agg(
+            F.count("*").alias("clock_hours"),
+            F.count(F.when(F.col(LABEL) > 0, 1)).alias("active_hours"),
+            F.sum(LABEL).cast("long").alias("trips"),
+        )
+        .withColumn("mean_per_clock_hour", F.col("trips") / F.col("clock_hours"))
+        .withColumn("mean_per_active_hour", F.when(F.col("active_hours") > 0, F.col("trips") / F.col("active_hours")))
+    )
+
+
+def weekday_hour_demand(filled: DataFrame) -> DataFrame:
+    """Pooled over stations: filled station-hours, trips and mean trips per station-hour, by weekday and hour."""
+    return (
+        filled.groupBy(F.weekday(TIME).alias("weekday"), F.hour(TIME).alias("hour"))
+        .agg(F.count("*").alias("station_hours"), F.sum(LABEL).cast("long").alias("trips"))
+        .withColumn("mean_trips", F.col("trips") / F.col("station_hours"))
+    )

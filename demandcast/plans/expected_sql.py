@@ -367,3 +367,16 @@ capped AS (
 top AS (SELECT start_station_id FROM capped GROUP BY 1 ORDER BY count(*) DESC, start_station_id LIMIT 3)
 SELECT source_file, file_row, ride_id, started_at, start_station_id, year_month
 FROM capped WHERE start_station_id IN (SELECT start_station_id FROM top)"""
+
+STATION_HOURLY_PROFILE_SQL = _with(LINES_CTE, _parsed("lines"), CLEAN_CTE, HOURLY_CTE, FILLED_CTE) + """
+SELECT start_station_id, CAST(hour(datetime) AS INTEGER) AS hour, count(*) AS clock_hours,
+       count(*) FILTER (WHERE ride_count > 0) AS active_hours, CAST(sum(ride_count) AS BIGINT) AS trips,
+       sum(ride_count) / count(*) AS mean_per_clock_hour,
+       CASE WHEN count(*) FILTER (WHERE ride_count > 0) > 0
+            THEN sum(ride_count) / count(*) FILTER (WHERE ride_count > 0) END AS mean_per_active_hour
+FROM filled GROUP BY 1, 2"""
+
+WEEKDAY_HOUR_DEMAND_SQL = _with(LINES_CTE, _parsed("lines"), CLEAN_CTE, HOURLY_CTE, FILLED_CTE) + """
+SELECT CAST(isodow(datetime) - 1 AS INTEGER) AS weekday, CAST(hour(datetime) AS INTEGER) AS hour,
+       count(*) AS station_hours, CAST(sum(ride_count) AS BIGINT) AS trips, sum(ride_count) / count(*) AS mean_trips
+FROM filled GROUP BY 1, 2"""

@@ -66,6 +66,16 @@ def station_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counting.station_history(hourly_counts(spark, tables_dir))
 
 
+def station_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's demand by hour of day over its filled clock hours (empty hours count 0)."""
+    return counting.station_hour_profile(filled_hourly_counts(spark, tables_dir))
+
+
+def weekday_hour_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean trips per station-hour by weekday and hour of day, stations pooled, empty hours included."""
+    return counting.weekday_hour_demand(filled_hourly_counts(spark, tables_dir))
+
+
 def top_stations(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     return counting.top_stations(clean_trip_rows(spark, tables_dir), k)
 
