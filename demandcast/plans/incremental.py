@@ -73,22 +73,27 @@ def merge_counts(current: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def file_counts(raw: DataFrame, path: str) -> DataFrame:
-    """Station-hour counts of one export file's valid, distinct lines."""
-    return hourly_counts_from_lines(raw.where(F.col("source_file") == path))
+def file_counts(raw: DataFrame, paths: list[str]) -> DataFrame:
+    """Station-hour counts of the valid, distinct lines of some export files."""
+    return hourly_counts_from_lines(raw.where(F.col("source_file").isin(*paths)))
 
 
 def upsert_files(spark: SparkSession, raw: DataFrame, listing: DataFrame, state_dir: str,
-                 max_files: int | None = None) -> int:
-    """Merge pending files one by one into new versions; returns how many were merged."""
+                 max_files: int | None = None, files_per_version: int = 1) -> int:
+    """Merge pending files in landing order into new versions; returns how many were merged.
+
+    Each version merges up to ``files_per_version`` files, so a backlog can be absorbed with one
+    rewrite of the table; every file is still merged exactly once.
+    """
     counts, merged = read_state(spark, state_dir)
     todo = pending_files(listing, merged)
     if max_files is not None:
         todo = todo[:max_files]
-    for path, modified_at in todo:
+    for start in range(0, len(todo), files_per_version):
+        chunk = todo[start:start + files_per_version]
         folder = os.path.join(state_dir, _version_name(_next_version(spark, state_dir)))
-        merge_counts(counts, file_counts(raw, path)).write.parquet(os.path.join(folder, "counts"))
-        done = merged.unionByName(spark.createDataFrame([(path, modified_at)], FILES_SCHEMA))
+        merge_counts(counts, file_counts(raw, [p for p, _ in chunk])).write.parquet(os.path.join(folder, "counts"))
+        done = merged.unionByName(spark.createDataFrame(chunk, FILES_SCHEMA))
         done.coalesce(1).write.parquet(os.path.join(folder, "files"))
         counts = spark.read.schema(HOURLY_SCHEMA).parquet(os.path.join(folder, "counts"))
         merged = spark.read.schema(FILES_SCHEMA).parquet(os.path.join(folder, "files"))

@@ -79,7 +79,8 @@ def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tm
     raw = all_lines(spark)
     state = str(tmp_path / "state")
     assert incremental.upsert_files(spark, raw, listing, state, max_files=1) == 1
-    assert incremental.upsert_files(spark, raw, listing, state) == 2
+    assert incremental.upsert_files(spark, raw, listing, state, files_per_version=2) == 2
+    assert incremental.committed_version(spark, state) == 2
     assert incremental.upsert_files(spark, raw, listing, state) == 0
     table, merged = incremental.read_state(spark, state)
     assert merged.count() == 3
