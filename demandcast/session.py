@@ -33,16 +33,12 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running demandcast jobs")
     root = tempfile.mkdtemp(prefix="demandcast-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the shared root, unique to one job run."""
-    path = os.path.join(shared_root(spark), "demandcast", f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
-    return path
+    """A new folder name under the shared root, unique to one job run; writers create it on first use."""
+    return os.path.join(shared_root(spark), "demandcast", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def cut_lineage(df):
