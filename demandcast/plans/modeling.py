@@ -173,17 +173,25 @@ def batch_summary(spark: SparkSession, store: str, batch_id: str) -> DataFrame:
     )
 
 
+def train_and_log(spark: SparkSession, features: DataFrame, store: str, batch_id: str,
+                  experiment: str = DEFAULT_EXPERIMENT, which=ALL_MODELS,
+                  settings: trees.TreeSettings = trees.TreeSettings(),
+                  fraction: float = DEFAULT_SPLIT_FRACTION) -> TrainingBatch:
+    """Train one batch, save each model under its run in the store and log the runs."""
+    work = os.path.join(store, "batches", batch_id)
+    batch = train_batch(spark, features, work, which, settings, fraction, location=store_location(store))
+    log_batch(spark, store, experiment, batch_id, [batch.models[name] for name in which if name in batch.models])
+    return batch
+
+
 def run_training(spark: SparkSession, features: DataFrame, store: str, batch_id: str | None = None,
                  experiment: str = DEFAULT_EXPERIMENT, which=ALL_MODELS,
                  settings: trees.TreeSettings = trees.TreeSettings(),
                  fraction: float = DEFAULT_SPLIT_FRACTION) -> str:
     """Train and log one batch into a store; a batch id that is already logged adds nothing."""
     batch_id = batch_id or uuid.uuid4().hex[:16]
-    if batch_logged(spark, store, batch_id):
-        return batch_id
-    work = os.path.join(store, "batches", batch_id)
-    batch = train_batch(spark, features, work, which, settings, fraction, location=store_location(store))
-    log_batch(spark, store, experiment, batch_id, [batch.models[name] for name in which if name in batch.models])
+    if not batch_logged(spark, store, batch_id):
+        train_and_log(spark, features, store, batch_id, experiment, which, settings, fraction)
     return batch_id
 
 
@@ -294,12 +302,20 @@ def ten_feature_refit(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each trained model scored in memory and after loading from storage; the largest difference."""
-    batch = _tree_batch(spark, tables_dir, ALL_MODELS, out_dir, "model_save_load_roundtrip")
+    """Each trained model scored in memory and after loading from storage; the largest difference.
+
+    The batch is logged to a fresh experiment store, and each model is loaded back through its run's
+    ``model_path`` tag alone.
+    """
+    out_dir = out_dir or fresh_folder(spark, "model_save_load_roundtrip")
+    store = os.path.join(out_dir, "run_store")
+    batch_id = uuid.uuid4().hex[:16]
+    batch = train_and_log(spark, written_feature_table(spark, tables_dir, out_dir), store, batch_id)
+    stored = {r["run_name"]: r["model_path"] for r in flat_store(spark, store).where(F.col("batch_id") == batch_id).collect()}
     results = None
     for name in ALL_MODELS:
         fitted = batch.models[name]
-        loaded = PipelineModel.load(fitted.path)
+        loaded = PipelineModel.load(os.path.join(store, stored[name]))
         rows = batch.test.select(KEY, TIME, LABEL, *fitted.inputs)
         before = fitted.model.transform(rows).select(KEY, TIME, F.col("prediction").alias("_a"))
         after = loaded.transform(batch.test.select(KEY, TIME, LABEL, *trees.model_inputs_of(loaded))).select(
