@@ -135,7 +135,7 @@ def forecast_48h_hour_mean(spark: SparkSession, tables_dir: str, horizon: int =
     train = split.where(F.col("split") == "train")
     model, _ = baselines.fit_hour_mean_model(train, baselines.train_mean(train))
     histories = forecast.eligible_histories(fill_hours(hourly_counts(spark, tables_dir)))
-    return forecast.recursive_forecast(model, histories, horizon)
+    return forecast.direct_forecast(model, histories, horizon)
 
 
 def forecast_48h(spark: SparkSession, tables_dir: str, horizon: int = 48,

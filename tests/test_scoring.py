@@ -46,3 +46,13 @@ def test_forecast_skips_short_histories(spark):
     got = forecast.recursive_forecast(model, forecast.eligible_histories(filled), 3)
     assert {r[0] for r in got.select("start_station_id").distinct().collect()} == {"B"}
     assert got.where(F.col("predicted_ride_count") != 1.0).count() == 0
+
+
+def test_direct_forecast_equals_recursion_for_models_without_history(spark):
+    from demandcast.operators.baselines import hour_mean_model
+    model = hour_mean_model({h: h / 7.0 for h in range(0, 24, 2)}, 0.25)
+    rows = series("A", START, range(1, 31)) + series("B", START, [3] * 40)
+    histories = forecast.eligible_histories(counting.filled_hourly_counts(hourly(spark, rows)))
+    direct = forecast.direct_forecast(model, histories, 48).collect()
+    recursive = forecast.recursive_forecast(model, histories, 48).collect()
+    assert sorted(map(tuple, direct)) == sorted(map(tuple, recursive)) and len(direct) == 96
