@@ -52,7 +52,7 @@ def clean_columns(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("_time").isNotNull() & F.col("_station").isNotNull()).select(
         "source_file",
         "file_row",
-        "ride_id",
+        F.col("ride_id") if "ride_id" in parsed.columns else F.lit(None).cast("string").alias("ride_id"),
         F.col("_time").alias("started_at"),
         F.col("_station").alias("start_station_id"),
         year_month(F.col("_time")).alias("year_month"),

@@ -29,9 +29,13 @@ from demandcast.sources.tables import materialise, read_trip_lines
 from demandcast.sources.versions import current, new_version, newest_version
 
 
+# Raw line columns that counting needs; the ride id is not among them.
+COUNTED_COLUMNS = ["source_file", "file_row", "started_at", "start_station_id"]
+
+
 def hourly_from_raw(raw: DataFrame, n: int | None = DEFAULT_FILE_CAP) -> DataFrame:
     """Station-hour counts of matching files, each file capped to its first n lines before cleaning."""
-    lines = matching_lines(raw)
+    lines = matching_lines(raw).select(*COUNTED_COLUMNS)
     if n is None:
         return counting.hourly_counts_from_lines(lines)
     return counting.hourly_counts(clean_lines(cap_per_file(lines, n)))
@@ -118,7 +122,8 @@ def build_feature_file(spark: SparkSession, tables_dir: str, out_dir: str, n: in
     """
     raw = read_trip_lines(spark, tables_dir)
     capped = materialise(
-        with_parsed_fields(cap_per_file(matching_lines(raw), n)).select("source_file", "file_row", "_time", "_station"),
+        with_parsed_fields(cap_per_file(matching_lines(raw).select(*COUNTED_COLUMNS), n))
+        .select("source_file", "file_row", "_time", "_station"),
         os.path.join(fresh_folder(spark, "capped_lines"), "lines"),
     )
     if capped.isEmpty():
