@@ -3,6 +3,8 @@ import glob
 import os
 import time
 
+import pytest
+
 from demandcast.columns import TRIP_LINE_SCHEMA
 from demandcast.operators import cleaning, counting, features
 from demandcast.plans import incremental
@@ -51,12 +53,13 @@ def stage(spark, folder, items):
         time.sleep(0.05)
 
 
-def test_stream_with_restart_equals_batch_results(spark, tmp_path):
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_stream_with_restart_equals_batch_results(spark, tmp_path, files_per_batch):
     landing, logs = str(tmp_path / "landing"), stream.TableLogs(str(tmp_path / "tables"))
     items = list(enumerate(landing_files()))
     for chunk in (items[:2], items[2:]):
         stage(spark, landing, chunk)
-        lines = stream.trip_line_stream(spark, landing, files_per_batch=1)
+        lines = stream.trip_line_stream(spark, landing, files_per_batch=files_per_batch)
         stream.start_count_stream(lines, logs, str(tmp_path / "ck_counts"), compact_every=2).awaitTermination()
         stream.start_quarantine_stream(lines, logs, str(tmp_path / "ck_quarantine")).awaitTermination()
     raw = all_lines(spark)
@@ -68,7 +71,8 @@ def test_stream_with_restart_equals_batch_results(spark, tmp_path):
     latest = {r["start_station_id"]: r["datetime"] for r in stream.latest_table(spark, logs).collect()}
     assert latest == {r[0]: r[1] for r in batch_features.groupBy("start_station_id").agg({"datetime": "max"}).collect()}
     assert as_multiset(stream.quarantine_table(spark, logs).collect()) == as_multiset(cleaning.quarantined_trips(raw).collect())
-    assert logs.counts.epoch(spark) >= 1  # at least one compaction happened
+    if files_per_batch == 1:
+        assert logs.counts.epoch(spark) >= 1  # at least one compaction happened
 
 
 def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tmp_path):
