@@ -30,11 +30,13 @@ def landing_files():
     feb += [(FEB, 51, "FL2", _stamp(4), "S1")]
     repeat = [jan[2], jan[0]]  # part of the January file, loaded again later
     raw_only = [(RAW, 1, "W1", _stamp(1), "S1")]
+    deep_late = [(FEB, 60, "FL3", _stamp(36, minute=40), "S1")]  # late, with more than 28 earlier hours
     return [
         (JAN, dt.datetime(2024, 2, 3), jan),
         (RAW, dt.datetime(2024, 2, 4), raw_only),
         (FEB, dt.datetime(2024, 3, 2), feb),
         (JAN, dt.datetime(2024, 3, 5), repeat),
+        (FEB, dt.datetime(2024, 3, 6), deep_late),
     ]
 
 
