@@ -99,3 +99,27 @@ def test_prediction_without_scored_runs_fails_and_writes_nothing(spark, small_fe
     with pytest.raises(NoScoredRun):
         prediction.predict_from_store(spark, small_features, store, str(tmp_path / "never"))
     assert not os.path.exists(tmp_path / "never")
+
+
+def test_trees_beat_the_mean_on_held_out_squared_error(spark, sf001, tmp_path):
+    features = materialise(feature_table(spark, sf001), str(tmp_path / "features"))
+    batch = modeling.train_batch(spark, features, str(tmp_path / "batch"), ("baseline_model", "gbt_all_features"),
+                                 trees.TreeSettings(trees=10))
+
+    def held_out_mse(name):
+        scored = batch.models[name].model.transform(batch.test)
+        return scored.agg(F.avg((F.col("ride_count") - F.col("prediction")) ** 2)).first()[0]
+
+    assert held_out_mse("gbt_all_features") < held_out_mse("baseline_model")
+
+
+def test_tree_forecast_laws(spark, sf0001):
+    from demandcast.operators.counting import filled_hourly_counts
+    from demandcast.plans.features import hourly_counts
+    out = prediction.forecast_48h(spark, sf0001, settings=FEW_TREES)
+    filled = filled_hourly_counts(hourly_counts(spark, sf0001))
+    eligible = filled.groupBy("start_station_id").count().where("count >= 28").count()
+    per_station = out.groupBy("start_station_id").agg(F.count("*").alias("n"), F.min("step").alias("lo"), F.max("step").alias("hi"))
+    assert per_station.count() == eligible
+    assert per_station.where("n != 48 OR lo != 1 OR hi != 48").count() == 0
+    assert out.where(F.isnan("predicted_ride_count") | F.col("predicted_ride_count").isNull()).count() == 0
