@@ -21,7 +21,14 @@ def glob_to_regex(pattern: str) -> str:
 
 
 def name_matches(path: Column, pattern: str = PROCESSED_PATTERN) -> Column:
-    """True when the path's last segment fits the pattern; case matters."""
+    """True when the path's last segment fits the pattern; case matters.
+
+    A pattern that is ``*`` followed by text without ``*`` or ``/`` is a plain suffix test on the
+    whole path, which needs no regex and can be evaluated inside the Parquet reader.
+    """
+    suffix = pattern[1:]
+    if pattern.startswith("*") and "*" not in suffix and "/" not in suffix:
+        return path.endswith(suffix)
     return last_segment(path).rlike(glob_to_regex(pattern))
 
 
