@@ -12,7 +12,6 @@ split that would leave a side empty fails inside the plan with ``raise_error``.
 from __future__ import annotations
 
 from decimal import Decimal
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +23,6 @@ class EmptySplitSide(ValueError):
     """Raised when a split would leave the training or the test side empty."""
 
 
-def train_size(total: int, fraction: float) -> int:
-    """floor(fraction × total), with the fraction taken exactly as written."""
-    return math.floor(Decimal(repr(fraction)) * total)
-
-
 def hour_offsets(features: DataFrame, fraction: float = DEFAULT_SPLIT_FRACTION) -> DataFrame:
     """Per hour: rows in earlier hours and the training cut, with the empty-side check built in."""
     per_hour = features.groupBy(TIME).agg(F.count("*").alias("_n"))
