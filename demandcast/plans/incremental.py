@@ -1,19 +1,26 @@
 """Incremental upkeep of the hourly station count table, one newly landed export file at a time.
 
-State lives in a folder of numbered versions. Version ``vN`` holds the whole count table
-(``counts``) and the list of files merged into it (``files``); it counts as committed once its file
-list has been written completely, and the file list is always written after the table. A run resumes
-from the newest committed version, merges each pending file in landing order (modification time,
-then path) into a new version, and never rewrites an existing one, so a stop at any point leaves the
-last committed version intact, and a rerun after completion finds nothing pending.
+State is a folder of numbered parts: ``delta/d=<n>-<id>/`` holds one merge's station-hour counts
+together with a record naming each merged file, written by a single Spark write;
+``snapshot/s=<n>-<id>/`` holds the summed table and the records of every file merged up to part
+``n``. A part counts once its ``_SUCCESS`` marker exists. The table is the newest complete snapshot
+plus the complete deltas after it, summed per station-hour; the merged files are the records among
+them.
+
+Merging a file therefore costs a pass over that file, not a rewrite of the table; every
+``compact_every`` deltas a new snapshot folds them in. A stop at any point leaves either a complete
+part or an ignored incomplete one, so a rerun merges each file exactly once, and a rerun after
+completion finds nothing pending. Nothing is ever rewritten or removed.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandcast.columns import HOURLY_SCHEMA, KEY, LABEL, PROCESSED_PATTERN, TIME
 from demandcast.functions.paths import name_matches
@@ -22,35 +29,63 @@ from demandcast.session import fresh_folder
 from demandcast.sources import files
 from demandcast.sources.tables import read_table, read_trip_lines
 
-FILES_SCHEMA = "path string, modified_at timestamp_ntz"
+PART_SCHEMA = T.StructType(HOURLY_SCHEMA.fields + [
+    T.StructField("_file", T.StringType()),
+    T.StructField("_modified_at", T.TimestampNTZType()),
+])
 
 
-def _version_name(number: int) -> str:
-    return f"v{number:06d}"
+def _number(name: str) -> int:
+    return int(name.split("=", 1)[1].split("-")[0])
 
 
-def committed_version(spark: SparkSession, state_dir: str) -> int | None:
-    """Newest version whose file list was written completely."""
-    numbers = [int(n[1:]) for n in files.child_names(spark, state_dir) if n.startswith("v") and n[1:].isdigit()]
-    done = [n for n in numbers if files.exists(spark, os.path.join(state_dir, _version_name(n), "files", "_SUCCESS"))]
-    return max(done) if done else None
+def _parts(spark: SparkSession, state_dir: str, kind: str) -> list[tuple[int, str]]:
+    """(number, path) of the complete parts of one kind, in number order."""
+    folder = os.path.join(state_dir, kind)
+    found = []
+    for name in files.child_names(spark, folder):
+        if "=" in name and files.exists(spark, os.path.join(folder, name, "_SUCCESS")):
+            found.append((_number(name), os.path.join(folder, name)))
+    return sorted(found)
 
 
-def _next_version(spark: SparkSession, state_dir: str) -> int:
-    numbers = [int(n[1:]) for n in files.child_names(spark, state_dir) if n.startswith("v") and n[1:].isdigit()]
-    return max(numbers, default=0) + 1
+def _next_number(spark: SparkSession, state_dir: str) -> int:
+    names = files.child_names(spark, os.path.join(state_dir, "delta")) + \
+        files.child_names(spark, os.path.join(state_dir, "snapshot"))
+    return max((_number(n) for n in names if "=" in n), default=0) + 1
+
+
+def _state_rows(spark: SparkSession, state_dir: str) -> tuple[DataFrame, int]:
+    """Rows of the newest complete snapshot and of the complete deltas after it; how many deltas."""
+    snapshots = _parts(spark, state_dir, "snapshot")
+    base = snapshots[-1][0] if snapshots else 0
+    deltas = [p for n, p in _parts(spark, state_dir, "delta") if n > base]
+    paths = ([snapshots[-1][1]] if snapshots else []) + deltas
+    if not paths:
+        return spark.createDataFrame([], PART_SCHEMA), 0
+    return spark.read.schema(PART_SCHEMA).parquet(*paths), len(deltas)
+
+
+def _counts_part(counts: DataFrame) -> DataFrame:
+    return counts.select(KEY, TIME, LABEL, F.lit(None).cast("string").alias("_file"),
+                         F.lit(None).cast("timestamp_ntz").alias("_modified_at"))
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    """Counts summed per station-hour, plus one record row per merged file."""
+    counts = rows.where(F.col("_file").isNull()).groupBy(KEY, TIME).agg(F.sum(LABEL).cast("long").alias(LABEL))
+    records = rows.where(F.col("_file").isNotNull()).dropDuplicates(["_file"])
+    return _counts_part(counts).unionByName(records)
 
 
 def read_state(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(count table, merged files) of the newest committed version; empty tables before the first."""
-    version = committed_version(spark, state_dir)
-    if version is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA), spark.createDataFrame([], FILES_SCHEMA)
-    folder = os.path.join(state_dir, _version_name(version))
-    return (
-        spark.read.schema(HOURLY_SCHEMA).parquet(os.path.join(folder, "counts")),
-        spark.read.schema(FILES_SCHEMA).parquet(os.path.join(folder, "files")),
-    )
+    """(count table, merged files) as of the newest complete parts."""
+    rows, _ = _state_rows(spark, state_dir)
+    folded = _fold(rows)
+    table = folded.where(F.col("_file").isNull()).select(KEY, TIME, LABEL)
+    merged = folded.where(F.col("_file").isNotNull()).select(
+        F.col("_file").alias("path"), F.col("_modified_at").alias("modified_at"))
+    return table, merged
 
 
 def pending_files(listing: DataFrame, merged: DataFrame, pattern: str = PROCESSED_PATTERN) -> list[tuple[str, object]]:
@@ -64,39 +99,35 @@ def pending_files(listing: DataFrame, merged: DataFrame, pattern: str = PROCESSE
     return [(r["path"], r["modified_at"]) for r in todo.collect()]
 
 
-def merge_counts(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Counts of a new file added to existing station-hours; new station-hours inserted."""
-    return (
-        current.unionByName(delta)
-        .groupBy(KEY, TIME)
-        .agg(F.sum(LABEL).cast("long").alias(LABEL))
-    )
+def file_delta(spark: SparkSession, raw: DataFrame, chunk: list[tuple[str, object]]) -> DataFrame:
+    """Counts of some files' valid, distinct lines, with one record row per file."""
+    counts = hourly_counts_from_lines(raw.where(F.col("source_file").isin(*[p for p, _ in chunk])))
+    records = spark.createDataFrame([(None, None, 0, p, m) for p, m in chunk], PART_SCHEMA)
+    return _counts_part(counts).unionByName(records)
 
 
-def file_counts(raw: DataFrame, paths: list[str]) -> DataFrame:
-    """Station-hour counts of the valid, distinct lines of some export files."""
-    return hourly_counts_from_lines(raw.where(F.col("source_file").isin(*paths)))
+def compact(spark: SparkSession, state_dir: str) -> None:
+    """Fold the newest snapshot and the deltas after it into a new snapshot."""
+    rows, deltas = _state_rows(spark, state_dir)
+    if deltas == 0:
+        return
+    newest = _parts(spark, state_dir, "delta")[-1][0]
+    _fold(rows).write.parquet(os.path.join(state_dir, "snapshot", f"s={newest:06d}-{uuid.uuid4().hex[:8]}"))
 
 
 def upsert_files(spark: SparkSession, raw: DataFrame, listing: DataFrame, state_dir: str,
-                 max_files: int | None = None, files_per_version: int = 1) -> int:
-    """Merge pending files in landing order into new versions; returns how many were merged.
-
-    Each version merges up to ``files_per_version`` files, so a backlog can be absorbed with one
-    rewrite of the table; every file is still merged exactly once.
-    """
-    counts, merged = read_state(spark, state_dir)
+                 max_files: int | None = None, files_per_part: int = 1, compact_every: int = 16) -> int:
+    """Merge pending files in landing order, ``files_per_part`` per delta; returns how many were merged."""
+    _, merged = read_state(spark, state_dir)
     todo = pending_files(listing, merged)
     if max_files is not None:
         todo = todo[:max_files]
-    for start in range(0, len(todo), files_per_version):
-        chunk = todo[start:start + files_per_version]
-        folder = os.path.join(state_dir, _version_name(_next_version(spark, state_dir)))
-        merge_counts(counts, file_counts(raw, [p for p, _ in chunk])).write.parquet(os.path.join(folder, "counts"))
-        done = merged.unionByName(spark.createDataFrame(chunk, FILES_SCHEMA))
-        done.coalesce(1).write.parquet(os.path.join(folder, "files"))
-        counts = spark.read.schema(HOURLY_SCHEMA).parquet(os.path.join(folder, "counts"))
-        merged = spark.read.schema(FILES_SCHEMA).parquet(os.path.join(folder, "files"))
+    for start in range(0, len(todo), files_per_part):
+        chunk = todo[start:start + files_per_part]
+        name = f"d={_next_number(spark, state_dir):06d}-{uuid.uuid4().hex[:8]}"
+        file_delta(spark, raw, chunk).write.parquet(os.path.join(state_dir, "delta", name))
+    if _state_rows(spark, state_dir)[1] >= compact_every:
+        compact(spark, state_dir)
     return len(todo)
 
 

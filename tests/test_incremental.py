@@ -84,11 +84,26 @@ def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tm
         "path string, feed string, size_bytes long, modified_at timestamp_ntz")
     raw = all_lines(spark)
     state = str(tmp_path / "state")
+    expected = counting.hourly_counts(cleaning.clean_trips(raw))
     assert incremental.upsert_files(spark, raw, listing, state, max_files=1) == 1
-    assert incremental.upsert_files(spark, raw, listing, state, files_per_version=2) == 2
-    assert incremental.committed_version(spark, state) == 2
+    assert incremental.upsert_files(spark, raw, listing, state, files_per_part=2, compact_every=2) == 2
     assert incremental.upsert_files(spark, raw, listing, state) == 0
     table, merged = incremental.read_state(spark, state)
     assert merged.count() == 3
-    expected = counting.hourly_counts(cleaning.clean_trips(raw))
+    assert len(incremental._parts(spark, state, "snapshot")) == 1
     assert as_multiset(table.collect()) == as_multiset(expected.collect())
+
+
+def test_incomplete_parts_are_ignored(spark, tmp_path):
+    listing = spark.createDataFrame([(p, "f", 1, m) for p, m, _ in landing_files()[:3]],
+                                    "path string, feed string, size_bytes long, modified_at timestamp_ntz")
+    raw = all_lines(spark)
+    state = str(tmp_path / "state")
+    # A part whose write never completed: data without its _SUCCESS marker.
+    spark.createDataFrame([("S1", dt.datetime(2024, 1, 30), 99, None, None)], incremental.PART_SCHEMA) \
+        .write.parquet(str(tmp_path / "state" / "delta" / "d=000001-broken"))
+    os.remove(str(tmp_path / "state" / "delta" / "d=000001-broken" / "_SUCCESS"))
+    incremental.upsert_files(spark, raw, listing, state)
+    table, merged = incremental.read_state(spark, state)
+    assert merged.count() == 2
+    assert as_multiset(table.collect()) == as_multiset(counting.hourly_counts(cleaning.clean_trips(raw)).collect())
