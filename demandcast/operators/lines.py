@@ -48,7 +48,10 @@ def cap_per_file(lines: DataFrame, n: int | None) -> DataFrame:
         return distinct_lines(lines)
     if n < 1:
         raise ValueError("the per-file cap must be at least 1")
-    bucketed = lines.withColumn("_bucket", F.floor((F.col("file_row") - 1) / F.lit(n)))
+    # A non-null bucket keeps the join from adding a not-null filter below one branch's shuffle,
+    # so both uses of the shuffled lines are the same exchange and it runs once.
+    bucket = F.coalesce(F.floor((F.col("file_row") - 1) / F.lit(n)), F.lit(-1).cast("long"))
+    bucketed = lines.withColumn("_bucket", bucket)
     distinct = distinct_lines(bucketed.repartition("source_file", "_bucket"))
     per_bucket = distinct.groupBy("source_file", "_bucket").agg(F.count("*").alias("_lines"))
     earlier = Window.partitionBy("source_file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
