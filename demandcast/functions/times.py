@@ -39,8 +39,16 @@ def parse_wall_clock(raw: Column) -> Column:
 
 
 def floor_hour(ts: Column) -> Column:
-    """Start of the clock hour holding a wall-clock time; fractions and minutes are dropped."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    """Start of the clock hour holding a wall-clock time; fractions and minutes are dropped.
+
+    A one-hour tumbling window's start; on zone-less times it is computed on the wall clock.
+    """
+    return F.window(ts, "1 hour").start
+
+
+def floor_minute(ts: Column) -> Column:
+    """Start of the clock minute holding a wall-clock time."""
+    return F.window(ts, "1 minute").start
 
 
 def year_month(ts: Column) -> Column:

@@ -66,8 +66,12 @@ def quarantine_columns(parsed: DataFrame) -> DataFrame:
 
 
 def clean_trips(raw: DataFrame) -> DataFrame:
-    """Clean trips of all matching export files, one row per distinct line, no cap."""
-    return distinct_lines(clean_lines(matching_lines(raw)))
+    """Clean trips of all matching export files, one row per distinct line, no cap.
+
+    The month is derived after de-duplication, so it is not part of the shuffled key.
+    """
+    unique = distinct_lines(clean_lines(matching_lines(raw)).drop("year_month"))
+    return unique.withColumn("year_month", year_month(F.col("started_at"))).select(*CLEAN_COLUMNS)
 
 
 def quarantined_trips(raw: DataFrame) -> DataFrame:

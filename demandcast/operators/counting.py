@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.columns import KEY, LABEL, TIME
-from demandcast.functions.times import add_hours, floor_hour, hours_between
+from demandcast.functions.times import add_hours, floor_hour, floor_minute, hours_between
 from demandcast.operators.cleaning import with_parsed_fields
 
 
@@ -95,8 +95,10 @@ def monthly_cap(clean: DataFrame, n: int = 10_000) -> DataFrame:
     """
     order_cols = ["started_at", "ride_id", "source_file", "file_row"]
     ts = F.col("started_at")
-    slot = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0))
-    slotted = clean.withColumn("_slot", slot)
+    # The slot and month are made visibly non-null on both branches, so the join adds no filter below
+    # one of them and the counted rows and the joined rows share one computation.
+    slot = F.coalesce(floor_minute(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    slotted = clean.where(F.col("year_month").isNotNull()).withColumn("_slot", slot)
     slots = slotted.groupBy("year_month", "_slot").agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy("year_month").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     needed = (
@@ -105,8 +107,10 @@ def monthly_cap(clean: DataFrame, n: int = 10_000) -> DataFrame:
         .select("year_month", "_slot", "_before")
     )
     in_slot = Window.partitionBy("year_month", "_slot").orderBy(*order_cols)
+    # Every kept slot holds at least one trip and starts inside the cap, so a month keeps at most n
+    # slots: the broadcast side is bounded by n rows per month, whatever the number of trips.
     ranked = (
-        slotted.join(needed, ["year_month", "_slot"])
+        slotted.join(F.broadcast(needed), ["year_month", "_slot"])
         .withColumn("month_rank", (F.col("_before") + F.row_number().over(in_slot)).cast("int"))
         .where(F.col("month_rank") <= n)
     )

@@ -21,11 +21,12 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per line.
 
     Rows equal in the line key are exact copies, and every derived column is a function of the row,
-    so a plain ``distinct`` keeps exactly one row per line. It plans as a hash aggregate on the row's
-    values (``dropDuplicates`` on the key would keep ``first`` of each text column and fall back to a
-    sort-based aggregate). The line key is nearly unique, so the shuffle never skews.
+    so a plain ``distinct`` keeps exactly one row per line. Rows are first shuffled on the line key,
+    which is nearly unique (so the shuffle never skews) and already clusters every copy of a line:
+    the de-duplication then runs after the exchange, with no map-side pre-aggregation that would
+    remove almost nothing.
     """
-    return df.distinct()
+    return df.repartition("source_file", "file_row").distinct()
 
 
 def cap_per_file(lines: DataFrame, n: int | None) -> DataFrame:
@@ -52,7 +53,7 @@ def cap_per_file(lines: DataFrame, n: int | None) -> DataFrame:
     # so both uses of the shuffled lines are the same exchange and it runs once.
     bucket = F.coalesce(F.floor((F.col("file_row") - 1) / F.lit(n)), F.lit(-1).cast("long"))
     bucketed = lines.withColumn("_bucket", bucket)
-    distinct = distinct_lines(bucketed.repartition("source_file", "_bucket"))
+    distinct = bucketed.repartition("source_file", "_bucket").distinct()  # copies share file and bucket
     per_bucket = distinct.groupBy("source_file", "_bucket").agg(F.count("*").alias("_lines"))
     earlier = Window.partitionBy("source_file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     needed = (
