@@ -1,8 +1,9 @@
-"""Token ids of whole texts, as little-endian unsigned 32-bit numbers.
+"""Token ids of whole texts, as unsigned 32-bit numbers in the machine's order: little-endian, as in the files.
 
 A text is cut at white space, where no token crosses, and every distinct piece is encoded once: natural
-text repeats its words, and encoding is by far the dearest step of the jobs that need ids. The ids equal
-those of encoding the text in one go.
+text repeats its words, and encoding is by far the dearest step of the jobs that need ids. A full stop or comma
+after a letter is a token of its own, so words are encoded without it. The ids equal those of encoding the
+text in one go.
 """
 
 from __future__ import annotations
@@ -10,8 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-
-import numpy as np
+from array import array
 
 # White space as tokenizer patterns see it: Python's \s also holds the separators 0x1C to 0x1F.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -30,7 +30,7 @@ class WordEncoder:
     Strings of special tokens in a text count as ordinary text.
     """
 
-    def __init__(self, path: str, lower_case_words: bool, cache_bytes: int = 48 << 20):
+    def __init__(self, path: str, lower_case_words: bool, cache_bytes: int = 160 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
         from tokenizers import Tokenizer
 
@@ -39,18 +39,30 @@ class WordEncoder:
         self._split = _lower_case_words if lower_case_words else _WITH_SPACES
         self._ids: dict = {}
         self._size, self._limit = 0, cache_bytes
+        marks = [b".", b","] if lower_case_words else [".", ","]
+        self._add(marks)
+        self._marks = {mark: self._ids[mark] for mark in marks}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self._size > self._limit:
             self._ids, self._size = {}, 0
         pieces = [self._split(text) for text in texts]
-        new = list(set().union(*pieces).difference(self._ids))
+        new = set().union(*pieces).difference(self._ids)
+        marked = [p for p in new if p[-1:] in self._marks and p[-2:-1].isalpha() and p[-2:-1].isascii()]
+        new.difference_update(marked)
+        self._add(list(new.union(p[:-1] for p in marked).difference(self._ids)))
+        for piece in marked:
+            self._keep(piece, self._ids[piece[:-1]] + self._marks[piece[-1:]])
+        return [b"".join(map(self._ids.__getitem__, p)) for p in pieces]
+
+    def _add(self, new: list) -> None:
         plain = [p.decode() for p in new] if new and isinstance(new[0], bytes) else new
         for piece, encoding in zip(new, self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            self._ids[piece] = ids
-            self._size += len(piece) + len(ids) + 160
-        return [b"".join(map(self._ids.__getitem__, p)) for p in pieces]
+            self._keep(piece, array("I", encoding.ids).tobytes())
+
+    def _keep(self, piece, ids: bytes) -> None:
+        self._ids[piece] = ids
+        self._size += len(piece) + len(ids) + 160
 
 
 @functools.lru_cache(maxsize=4)
