@@ -22,7 +22,7 @@ def main(argv=None) -> int:
     features = sub.add_parser("features", help="build and write the feature table")
     features.add_argument("--tables", required=True)
     features.add_argument("--work", required=True)
-    features.add_argument("--cap", type=int, default=10_000, help="lines per file; 0 keeps all")
+    features.add_argument("--cap", type=int, default=0, help="read only the first N lines of every file; 0 reads all")
     train = sub.add_parser("train", help="train and log the three models")
     train.add_argument("--work", required=True)
     train.add_argument("--batch-id")

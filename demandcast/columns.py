@@ -19,8 +19,7 @@ FEATURE_TABLE_COLUMNS = (KEY, TIME, LABEL) + LAG_COLUMNS + ROLLING_COLUMNS + CAL
 # The clock-hour table adds the two wider deviations at the end.
 CLOCK_HOUR_EXTRA_COLUMNS = ("rolling_std_12", "rolling_std_24")
 
-# Per-file line cap of the feature job and its default prediction window.
-DEFAULT_FILE_CAP = 10_000
+# Rows per station that the prediction job scores unless told otherwise.
 DEFAULT_LATEST_ROWS = 48
 DEFAULT_SPLIT_FRACTION = 0.8
 PROCESSED_PATTERN = "*_processed.csv"
@@ -75,10 +74,11 @@ PREDICTION_SCHEMA = T.StructType(
 )
 
 
-def model_input_names(columns) -> list[str]:
-    """Model inputs in table order: lags, rolling columns, then hour, weekday and weekend flag.
+MODEL_CALENDAR_COLUMNS = ("hour", "weekday", "is_weekend")
+# Everything a model may read; month, the key, the hour stamp and the label are never inputs.
+POSSIBLE_INPUTS = frozenset(LAG_COLUMNS + ROLLING_COLUMNS + CLOCK_HOUR_EXTRA_COLUMNS + MODEL_CALENDAR_COLUMNS)
+
 
-    Month, the key, the hour stamp and the label are never inputs.
-    """
-    keep = {"hour", "weekday", "is_weekend"}
-    return [c for c in columns if c.startswith("lag_") or c.startswith("rolling_") or c in keep]
+def model_input_names(columns) -> list[str]:
+    """The model inputs among a table's columns, in table order."""
+    return [name for name in columns if name in POSSIBLE_INPUTS]

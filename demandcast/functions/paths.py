@@ -17,7 +17,7 @@ def last_segment(path: Column) -> Column:
 
 def glob_to_regex(pattern: str) -> str:
     """Java regex for a file-name pattern where ``*`` is any text and every other character is literal."""
-    return "^" + ".*".join(re.escape(part) for part in pattern.split("*")) + "$"
+    return "(?s)^" + ".*".join(re.escape(part) for part in pattern.split("*")) + r"\z"
 
 
 def name_matches(path: Column, pattern: str = PROCESSED_PATTERN) -> Column:

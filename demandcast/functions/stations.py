@@ -25,7 +25,7 @@ def clean_station_id(raw: Column) -> Column:
 
 
 # Whole text is a decimal number: digits with at most one dot, and at least one digit.
-DECIMAL_TEXT_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_TEXT_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def is_decimal_text(col: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, one space or an upper-case T, HH:mm:ss, then an optional fraction of 1 to 9 digits.
-WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 # Characters removed from both ends of raw text before it is judged.
 PADDING = " \t"
@@ -28,7 +28,7 @@ def parse_wall_clock(raw: Column) -> Column:
     seconds 00-59. A fraction is cut, not rounded, to microseconds.
     """
     text = strip_padding(raw)
-    fraction = F.regexp_extract(text, r"\.([0-9]{1,9})$", 1)
+    fraction = F.regexp_extract(text, r"\.([0-9]{1,9})\z", 1)
     normalized = F.concat(
         F.substring(text, 1, 10),
         F.lit(" "),

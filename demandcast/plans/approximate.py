@@ -15,8 +15,8 @@ def approx_top_stations(spark: SparkSession, tables_dir: str, k: int = 3, error:
 
 
 def approx_time_split_cutoff(spark: SparkSession, tables_dir: str, fraction: float = 0.8,
-                             error: float = 0.001) -> DataFrame:
-    features = written_feature_table(spark, tables_dir, fresh_folder(spark, "split_cutoff"))
+                             error: float = 0.001, file_cap: int | None = None) -> DataFrame:
+    features = written_feature_table(spark, tables_dir, fresh_folder(spark, "split_cutoff"), file_cap)
     return approx.approx_split_cutoff(features, fraction, error)
 
 

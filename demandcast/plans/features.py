@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import (
     CLOCK_HOUR_FEATURE_SCHEMA,
-    DEFAULT_FILE_CAP,
     FEATURE_SCHEMA,
     HOURLY_SCHEMA,
 )
@@ -23,9 +22,10 @@ from demandcast.operators.cleaning import clean_lines, valid_time_report, with_p
 from demandcast.operators.lines import cap_per_file, matching_lines
 from demandcast.plans.ingest import clean_trip_rows, trip_file_discovery
 from demandcast.session import fresh_folder
+from demandcast.sources import files
 from demandcast.sources.csv_files import read_csv_folder, write_csv_folder
 from demandcast.sources.landing import NoInputFiles
-from demandcast.sources.tables import materialise, read_trip_lines
+from demandcast.sources.tables import materialise, read_trip_lines, table_path
 from demandcast.sources.versions import current, new_version, newest_version
 
 
@@ -33,12 +33,12 @@ from demandcast.sources.versions import current, new_version, newest_version
 COUNTED_COLUMNS = ["source_file", "file_row", "started_at", "start_station_id"]
 
 
-def hourly_from_raw(raw: DataFrame, n: int | None = DEFAULT_FILE_CAP) -> DataFrame:
-    """Station-hour counts of matching files, each file capped to its first n lines before cleaning."""
+def hourly_from_raw(raw: DataFrame, file_cap: int | None = None) -> DataFrame:
+    """Station-hour counts of matching files, each file capped to its first file_cap lines before cleaning."""
     lines = matching_lines(raw).select(*COUNTED_COLUMNS)
-    if n is None:
+    if file_cap is None:
         return counting.hourly_counts_from_lines(lines)
-    return counting.hourly_counts(clean_lines(cap_per_file(lines, n)))
+    return counting.hourly_counts(clean_lines(cap_per_file(lines, file_cap)))
 
 
 def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,27 +93,27 @@ def clock_hour_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.clock_hour_feature_table(filled_hourly_counts(spark, tables_dir))
 
 
-def feature_table(spark: SparkSession, tables_dir: str, n: int | None = DEFAULT_FILE_CAP) -> DataFrame:
+def feature_table(spark: SparkSession, tables_dir: str, file_cap: int | None = None) -> DataFrame:
     """The 39-column feature table exactly as the feature job builds it (not written)."""
-    return features.feature_table(hourly_from_raw(read_trip_lines(spark, tables_dir), n))
+    return features.feature_table(hourly_from_raw(read_trip_lines(spark, tables_dir), file_cap))
 
 
 def written_feature_table(spark: SparkSession, tables_dir: str, folder: str,
-                          n: int | None = DEFAULT_FILE_CAP) -> DataFrame:
+                          file_cap: int | None = None) -> DataFrame:
     """The feature table computed once and written to ``folder``, for jobs that read it repeatedly."""
-    return materialise(feature_table(spark, tables_dir, n), os.path.join(folder, "feature_table"))
+    return materialise(feature_table(spark, tables_dir, file_cap), os.path.join(folder, "feature_table"))
 
 
-def capped_hourly_counts(spark: SparkSession, tables_dir: str, n: int | None = DEFAULT_FILE_CAP,
+def capped_hourly_counts(spark: SparkSession, tables_dir: str, file_cap: int | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """The capped hourly table the feature job counts, written (overwriting) and read back."""
     out_dir = out_dir or fresh_folder(spark, "capped_hourly_counts")
     folder = os.path.join(out_dir, "hourly")
-    hourly_from_raw(read_trip_lines(spark, tables_dir), n).write.parquet(new_version(folder))
+    hourly_from_raw(read_trip_lines(spark, tables_dir), file_cap).write.parquet(new_version(folder))
     return spark.read.schema(HOURLY_SCHEMA).parquet(newest_version(spark, folder))
 
 
-def build_feature_file(spark: SparkSession, tables_dir: str, out_dir: str, n: int | None = DEFAULT_FILE_CAP) -> str:
+def build_feature_file(spark: SparkSession, tables_dir: str, out_dir: str, file_cap: int | None = None) -> str:
     """The feature job: fail without input, report valid lines per file, write the feature CSV folder.
 
     The feature CSV becomes the newest version of ``out_dir/features`` (earlier versions stay, readers
@@ -122,14 +122,15 @@ def build_feature_file(spark: SparkSession, tables_dir: str, out_dir: str, n: in
     """
     raw = read_trip_lines(spark, tables_dir)
     capped = materialise(
-        with_parsed_fields(cap_per_file(matching_lines(raw).select(*COUNTED_COLUMNS), n))
+        with_parsed_fields(cap_per_file(matching_lines(raw).select(*COUNTED_COLUMNS), file_cap))
         .select("source_file", "file_row", "_time", "_station"),
         os.path.join(fresh_folder(spark, "capped_lines"), "lines"),
     )
     if capped.isEmpty():
         raise NoInputFiles(f"no trip lines of files matching the export pattern in {tables_dir!r}")
-    files = trip_file_discovery(spark, tables_dir)
-    report = valid_time_report(capped, files)
+    listed = files.exists(spark, table_path(tables_dir, "landing_files"))
+    found = trip_file_discovery(spark, tables_dir) if listed else capped.select(F.col("source_file").alias("path")).distinct()
+    report = valid_time_report(capped, found)
     report.write.parquet(new_version(os.path.join(out_dir, "ingest_report")))
     clean = capped.where(F.col("_time").isNotNull() & F.col("_station").isNotNull()).select(
         F.col("_time").alias("started_at"), F.col("_station").alias("start_station_id"))
@@ -143,18 +144,18 @@ def read_feature_file(spark: SparkSession, path: str, clock_hours: bool = False)
     return read_csv_folder(spark, current(spark, path), CLOCK_HOUR_FEATURE_SCHEMA if clock_hours else FEATURE_SCHEMA)
 
 
-def trip_feature_build(spark: SparkSession, tables_dir: str, n: int | None = DEFAULT_FILE_CAP,
+def trip_feature_build(spark: SparkSession, tables_dir: str, file_cap: int | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Raw trip lines → written feature table, read back under its declared schema."""
     out_dir = out_dir or fresh_folder(spark, "trip_feature_build")
-    return read_feature_file(spark, build_feature_file(spark, tables_dir, out_dir, n))
+    return read_feature_file(spark, build_feature_file(spark, tables_dir, out_dir, file_cap))
 
 
-def feature_file_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def feature_file_roundtrip(spark: SparkSession, tables_dir: str, file_cap: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Write the feature table twice to one CSV folder, then read it back under the declared schema."""
     out_dir = out_dir or fresh_folder(spark, "feature_file_roundtrip")
     folder = os.path.join(out_dir, "features")
-    table = written_feature_table(spark, tables_dir, out_dir)
+    table = written_feature_table(spark, tables_dir, out_dir, file_cap)
     write_csv_folder(table, new_version(folder))
     write_csv_folder(table, new_version(folder))
     return read_feature_file(spark, folder)
@@ -162,4 +163,4 @@ def feature_file_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def model_input_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model inputs of the feature table, in table order, numbered from 0."""
-    return features.model_inputs(feature_table(spark, tables_dir))
+    return features.model_inputs(written_feature_table(spark, tables_dir, fresh_folder(spark, "model_inputs")))

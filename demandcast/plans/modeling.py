@@ -138,9 +138,9 @@ def folder_location(folder: str):
     return location
 
 
-def batch_logged(spark: SparkSession, store: str, batch_id: str) -> bool:
-    tags = run_store.read_store_table(spark, store, "run_tags")
-    return not tags.where((F.col("key") == "batch_id") & (F.col("value") == batch_id)).isEmpty()
+def logged_names(spark: SparkSession, store: str, batch_id: str) -> set[str]:
+    """Names of the batch's runs that are completely logged; ``runs`` rows are written last."""
+    return {r["run_name"] for r in flat_store(spark, store).where(F.col("batch_id") == batch_id).select("run_name").collect()}
 
 
 def log_batch(spark: SparkSession, store: str, experiment: str, batch_id: str, models: list[FittedModel]) -> None:
@@ -178,7 +178,7 @@ def train_and_log(spark: SparkSession, features: DataFrame, store: str, batch_id
                   settings: trees.TreeSettings = trees.TreeSettings(),
                   fraction: float = DEFAULT_SPLIT_FRACTION) -> TrainingBatch:
     """Train one batch, save each model under its run in the store and log the runs."""
-    work = os.path.join(store, "batches", batch_id)
+    work = os.path.join(store, "batches", batch_id, uuid.uuid4().hex[:12])  # a stopped attempt may have left its own
     batch = train_batch(spark, features, work, which, settings, fraction, location=store_location(store))
     log_batch(spark, store, experiment, batch_id, [batch.models[name] for name in which if name in batch.models])
     return batch
@@ -188,33 +188,36 @@ def run_training(spark: SparkSession, features: DataFrame, store: str, batch_id:
                  experiment: str = DEFAULT_EXPERIMENT, which=ALL_MODELS,
                  settings: trees.TreeSettings = trees.TreeSettings(),
                  fraction: float = DEFAULT_SPLIT_FRACTION) -> str:
-    """Train and log one batch into a store; a batch id that is already logged adds nothing."""
+    """Train and log the runs of a batch that the store does not hold yet, so a stopped batch can be completed."""
     batch_id = batch_id or uuid.uuid4().hex[:16]
-    if not batch_logged(spark, store, batch_id):
-        train_and_log(spark, features, store, batch_id, experiment, which, settings, fraction)
+    logged = logged_names(spark, store, batch_id)
+    missing = tuple(name for name in which if name not in logged)
+    if missing:
+        train_and_log(spark, features, store, batch_id, experiment, missing, settings, fraction)
     return batch_id
 
 
 # Jobs -----------------------------------------------------------------------------------------
 
 def time_split(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION,
-               out_dir: str | None = None) -> DataFrame:
+               out_dir: str | None = None, file_cap: int | None = None) -> DataFrame:
     """Feature rows ordered by hour then station, the first floor(fraction × N) marked ``train``."""
     out_dir = out_dir or fresh_folder(spark, "time_split")
-    split, _, _ = materialised_split(spark, written_feature_table(spark, tables_dir, out_dir), out_dir, fraction)
+    split, _, _ = materialised_split(spark, written_feature_table(spark, tables_dir, out_dir, file_cap=file_cap), out_dir, fraction)
     return split.select(KEY, TIME, LABEL, "position", "split")
 
 
 def split_rows(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION,
-               label: str = "split") -> DataFrame:
+               label: str = "split", file_cap: int | None = None) -> DataFrame:
     """Feature rows with their split, computed once and written to a fresh folder."""
     folder = fresh_folder(spark, label)
-    return materialised_split(spark, written_feature_table(spark, tables_dir, folder), folder, fraction)[0]
+    return materialised_split(spark, written_feature_table(spark, tables_dir, folder, file_cap=file_cap), folder, fraction)[0]
 
 
-def mean_baseline_mae(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION) -> DataFrame:
+def mean_baseline_mae(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION,
+                      file_cap: int | None = None) -> DataFrame:
     """Training mean and its MAE over the test rows, stations pooled."""
-    split = split_rows(spark, tables_dir, fraction)
+    split = split_rows(spark, tables_dir, fraction, file_cap=file_cap)
     is_train = F.col("split") == "train"
     stats = split.agg(
         F.count(F.when(is_train, 1)).alias("train_rows"),
@@ -230,10 +233,10 @@ def mean_baseline_mae(spark: SparkSession, tables_dir: str, fraction: float = DE
 
 
 def hour_of_day_means(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, file_cap: int | None = None) -> DataFrame:
     """Mean training count per hour of day; the lookup is saved as a model that loads like the others."""
     out_dir = out_dir or fresh_folder(spark, "hour_of_day_means")
-    split = split_rows(spark, tables_dir, fraction)
+    split = split_rows(spark, tables_dir, fraction, file_cap=file_cap)
     train = split.where(F.col("split") == "train")
     model, table = baselines.fit_hour_mean_model(train, baselines.train_mean(train))
     model.write().save(os.path.join(out_dir, "hour_mean_baseline"))
@@ -255,9 +258,10 @@ def _hour_mean_scores(split: DataFrame) -> tuple[DataFrame, float]:
     return scored, mean
 
 
-def hour_mean_baseline_mae(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION) -> DataFrame:
+def hour_mean_baseline_mae(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION,
+                           file_cap: int | None = None) -> DataFrame:
     """The hour-of-day baseline's MAE on the test rows, and how many fell back to the training mean."""
-    scored, _ = _hour_mean_scores(split_rows(spark, tables_dir, fraction))
+    scored, _ = _hour_mean_scores(split_rows(spark, tables_dir, fraction, file_cap=file_cap))
     return scored.agg(
         F.count("*").alias("test_rows"),
         F.count(F.when(F.col("_fallback"), 1)).alias("fallback_rows"),
@@ -265,9 +269,10 @@ def hour_mean_baseline_mae(spark: SparkSession, tables_dir: str, fraction: float
     )
 
 
-def baseline_error_by_station(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION) -> DataFrame:
+def baseline_error_by_station(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION,
+                              file_cap: int | None = None) -> DataFrame:
     """Per station: test rows and both baselines' MAE over them."""
-    scored, mean = _hour_mean_scores(split_rows(spark, tables_dir, fraction))
+    scored, mean = _hour_mean_scores(split_rows(spark, tables_dir, fraction, file_cap=file_cap))
     return scored.groupBy(KEY).agg(
         F.count("*").alias("test_rows"),
         F.avg(F.abs(F.col(LABEL) - F.lit(mean))).alias("mean_mae"),
@@ -275,33 +280,38 @@ def baseline_error_by_station(spark: SparkSession, tables_dir: str, fraction: fl
     )
 
 
-def _tree_batch(spark: SparkSession, tables_dir: str, which, out_dir: str | None, label: str) -> TrainingBatch:
+def _tree_batch(spark: SparkSession, tables_dir: str, which, out_dir: str | None, label: str,
+                file_cap: int | None = None) -> TrainingBatch:
     out_dir = out_dir or fresh_folder(spark, label)
-    features = written_feature_table(spark, tables_dir, out_dir)
+    features = written_feature_table(spark, tables_dir, out_dir, file_cap=file_cap)
     return train_batch(spark, features, out_dir, which, location=folder_location(out_dir))
 
 
-def gbt_all_features_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def gbt_all_features_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         file_cap: int | None = None) -> DataFrame:
     """Boosted trees on all 35 inputs for all stations; predictions for the test rows."""
-    batch = _tree_batch(spark, tables_dir, ("gbt_all_features",), out_dir, "gbt_all_features_fit")
+    batch = _tree_batch(spark, tables_dir, ("gbt_all_features",), out_dir, "gbt_all_features_fit", file_cap=file_cap)
     return test_predictions(batch.models["gbt_all_features"].model, batch.test)
 
 
-def split_count_importances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def split_count_importances(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            file_cap: int | None = None) -> DataFrame:
     """Internal-node counts per input of the all-input tree model, ranked."""
-    batch = _tree_batch(spark, tables_dir, ("gbt_all_features",), out_dir, "split_count_importances")
+    batch = _tree_batch(spark, tables_dir, ("gbt_all_features",), out_dir, "split_count_importances", file_cap=file_cap)
     return batch.importances
 
 
-def ten_feature_refit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def ten_feature_refit(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      file_cap: int | None = None) -> DataFrame:
     """Trees refitted on the ten inputs with most splits; predictions for the test rows."""
-    batch = _tree_batch(spark, tables_dir, ("gbt_ten_features",), out_dir, "ten_feature_refit")
+    batch = _tree_batch(spark, tables_dir, ("gbt_ten_features",), out_dir, "ten_feature_refit", file_cap=file_cap)
     fitted = batch.models["gbt_ten_features"]
     loaded = PipelineModel.load(fitted.path)
     return test_predictions(loaded, batch.test.select(KEY, TIME, LABEL, *trees.model_inputs_of(loaded)))
 
 
-def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              file_cap: int | None = None) -> DataFrame:
     """Each trained model scored in memory and after loading from storage; the largest difference.
 
     The batch is logged to a fresh experiment store, and each model is loaded back through its run's
@@ -310,7 +320,7 @@ def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or fresh_folder(spark, "model_save_load_roundtrip")
     store = os.path.join(out_dir, "run_store")
     batch_id = uuid.uuid4().hex[:16]
-    batch = train_and_log(spark, written_feature_table(spark, tables_dir, out_dir), store, batch_id)
+    batch = train_and_log(spark, written_feature_table(spark, tables_dir, out_dir, file_cap=file_cap), store, batch_id)
     stored = {r["run_name"]: r["model_path"] for r in flat_store(spark, store).where(F.col("batch_id") == batch_id).collect()}
     results = None
     for name in ALL_MODELS:
@@ -331,22 +341,24 @@ def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def model_training_run(spark: SparkSession, tables_dir: str, store: str | None = None, batch_id: str | None = None,
-                       experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+                       experiment: str = DEFAULT_EXPERIMENT, file_cap: int | None = None) -> DataFrame:
     """Train the mean baseline and both tree models on one split and log one run each."""
     store = store or fresh_folder(spark, "run_store")
-    features = written_feature_table(spark, tables_dir, fresh_folder(spark, "training_features"))
+    features = written_feature_table(spark, tables_dir, fresh_folder(spark, "training_features"), file_cap=file_cap)
     batch_id = run_training(spark, features, store, batch_id, experiment)
     return batch_summary(spark, store, batch_id)
 
 
 def hour_mean_baseline_run(spark: SparkSession, tables_dir: str, store: str | None = None,
-                           batch_id: str | None = None, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+                           batch_id: str | None = None, experiment: str = DEFAULT_EXPERIMENT, file_cap: int | None = None) -> DataFrame:
     """Fit the hour-of-day baseline, score it on the holdout and log it with the batch's other runs."""
     store = store or fresh_folder(spark, "run_store")
-    batch_id = batch_id or newest_batch(spark, store) or uuid.uuid4().hex[:16]
-    work = os.path.join(store, "batches", batch_id, "hour_mean")
+    batch_id = batch_id or newest_batch(spark, store, experiment) or uuid.uuid4().hex[:16]
+    if "hour_mean_baseline" in logged_names(spark, store, batch_id):
+        return batch_summary(spark, store, batch_id).where(F.col("run_name") == "hour_mean_baseline")
+    work = os.path.join(store, "batches", batch_id, uuid.uuid4().hex[:12])
     split, train_rows, test_rows = materialised_split(
-        spark, written_feature_table(spark, tables_dir, work), work)
+        spark, written_feature_table(spark, tables_dir, work, file_cap=file_cap), work)
     train = split.where(F.col("split") == "train")
     model, _ = baselines.fit_hour_mean_model(train, baselines.train_mean(train))
     mae = baselines.mae(model.transform(split.where(F.col("split") == "test").withColumn("hour", F.hour(TIME))))
@@ -358,10 +370,17 @@ def hour_mean_baseline_run(spark: SparkSession, tables_dir: str, store: str | No
     return batch_summary(spark, store, batch_id).where(F.col("run_name") == "hour_mean_baseline")
 
 
-def newest_batch(spark: SparkSession, store: str) -> str | None:
-    """The batch id whose runs started last, if the store has any batch."""
+def store_candidates(spark: SparkSession, store: str, experiment: str) -> DataFrame:
+    """The store's runs that may win: active, of the named experiment, with a usable MAE."""
+    experiments, runs, metrics, tags = (
+        run_store.read_store_table(spark, store, name) for name in ("experiments", "runs", "run_metrics", "run_tags"))
+    return run_ops.candidate_runs(experiments, runs, metrics, tags, experiment)
+
+
+def newest_batch(spark: SparkSession, store: str, experiment: str = DEFAULT_EXPERIMENT) -> str | None:
+    """The experiment's batch whose candidate runs started last, if there is any."""
     row = (
-        flat_store(spark, store).where(F.col("batch_id").isNotNull())
+        store_candidates(spark, store, experiment).where(F.col("batch_id").isNotNull())
         .groupBy("batch_id").agg(F.max("start_time").alias("_t"))
         .orderBy(F.desc("_t"), F.desc("batch_id")).first()
     )

@@ -8,33 +8,39 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.columns import DEFAULT_LATEST_ROWS, KEY, LABEL, PREDICTION_SCHEMA, TIME
+from demandcast.columns import DEFAULT_EXPERIMENT, DEFAULT_LATEST_ROWS, KEY, LABEL, PREDICTION_SCHEMA, TIME
 from demandcast.operators import baselines, forecast, runs as run_ops, scoring, trees
 from demandcast.operators.counting import filled_hourly_counts as fill_hours
 from demandcast.plans import modeling
 from demandcast.plans.features import clock_hour_feature_table, feature_table, hourly_counts, written_feature_table
 from demandcast.sources.tables import materialise
 from demandcast.session import fresh_folder
-from demandcast.sources import files
+from demandcast.sources import files, run_store
 from demandcast.sources.csv_files import read_csv_folder, write_csv_folder
 from demandcast.sources.versions import current, new_version, newest_version
 
 DEFAULT_STATION = "5871.10"
 
 
-def winning_run(spark: SparkSession, store: str, batch_id: str, candidates=None) -> dict:
+def winning_run(spark: SparkSession, store: str, batch_id: str, candidates=None,
+                experiment: str = DEFAULT_EXPERIMENT) -> dict:
     """The batch's run with the lowest MAE (later start, then smaller id, break ties), as a dict.
 
-    Raises ``NoScoredRun`` when no run of the batch has a usable MAE.
+    Deleted runs and runs of other experiments never win. Raises ``NoScoredRun`` when no run is left.
     """
-    flat = modeling.flat_store(spark, store).where(F.col("batch_id") == batch_id)
+    usable = modeling.store_candidates(spark, store, experiment).where(F.col("batch_id") == batch_id)
     if candidates:
-        flat = flat.where(F.col("run_name").isin(*candidates))
-    usable = flat.where(run_ops.usable(F.col("mae"))).select(
-        F.col("run_id").alias("run_uuid"), "run_name", "mae", "start_time", "model_path")
+        usable = usable.where(F.col("run_name").isin(*candidates))
     return run_ops.best_run(usable).first().asDict()
 
 
+def run_inputs(spark: SparkSession, store: str, run: dict) -> list[str]:
+    """The columns a run's model reads, as its parameters list them; none for the mean baseline."""
+    params = run_store.read_store_table(spark, store, "run_params")
+    row = params.where((F.col("run_uuid") == run["run_uuid"]) & (F.col("key") == "feature_cols")).first()
+    return row["value"].split(",") if row and row["value"] else []
+
+
 def load_run_model(store: str, run: dict) -> PipelineModel:
     if not run.get("model_path"):
         raise FileNotFoundError(f"run {run['run_uuid']} has no saved model")
@@ -42,11 +48,11 @@ def load_run_model(store: str, run: dict) -> PipelineModel:
 
 
 def score_latest(spark: SparkSession, features: DataFrame, store: str, batch_id: str, candidates=None,
-                 n: int = DEFAULT_LATEST_ROWS) -> DataFrame:
+                 n: int = DEFAULT_LATEST_ROWS, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Each station's latest n feature rows scored by the batch winner's saved model."""
-    model = load_run_model(store, winning_run(spark, store, batch_id, candidates))
-    rows = scoring.latest_rows(features, n).select(KEY, TIME, *trees.model_inputs_of(model))
-    return scoring.score(model, rows)
+    run = winning_run(spark, store, batch_id, candidates, experiment)
+    rows = scoring.latest_rows(features, n).select(KEY, TIME, *run_inputs(spark, store, run))
+    return scoring.score(load_run_model(store, run), rows)
 
 
 def write_predictions(predictions: DataFrame, folder: str) -> str:
@@ -64,74 +70,77 @@ def read_predictions(spark: SparkSession, folder: str, missing_ok: bool = False)
 
 
 def predict_from_store(spark: SparkSession, features: DataFrame, store: str, out_path: str,
-                       batch_id: str | None = None, candidates=None, n: int = DEFAULT_LATEST_ROWS) -> DataFrame:
+                       batch_id: str | None = None, candidates=None, n: int = DEFAULT_LATEST_ROWS,
+                       experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """The prediction job: pick the newest batch's winner, score, write (overwriting), read back."""
-    batch_id = batch_id or modeling.newest_batch(spark, store)
+    batch_id = batch_id or modeling.newest_batch(spark, store, experiment)
     if batch_id is None:
         raise run_ops.NoScoredRun(f"the run store {store!r} holds no training batch")
-    predictions = score_latest(spark, features, store, batch_id, candidates, n)
+    predictions = score_latest(spark, features, store, batch_id, candidates, n, experiment)
     write_predictions(predictions, out_path)
     return read_predictions(spark, out_path)
 
 
-def _trained_store(spark: SparkSession, tables_dir: str, label: str, which) -> tuple[DataFrame, str, str]:
+def _trained_store(spark: SparkSession, tables_dir: str, label: str, which, file_cap: int | None = None) -> tuple[DataFrame, str, str]:
     """Write the feature table, train and log one batch; (features, work folder, batch id)."""
     folder = fresh_folder(spark, label)
-    features = written_feature_table(spark, tables_dir, folder)
+    features = written_feature_table(spark, tables_dir, folder, file_cap=file_cap)
     batch_id = modeling.run_training(spark, features, os.path.join(folder, "run_store"), which=which)
     return features, folder, batch_id
 
 
-def predict_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_latest(spark: SparkSession, tables_dir: str, file_cap: int | None = None) -> DataFrame:
     """Train a batch of the three models, then score each station's latest 48 rows with its winner."""
-    features, folder, batch_id = _trained_store(spark, tables_dir, "predict_latest", modeling.ALL_MODELS)
+    features, folder, batch_id = _trained_store(spark, tables_dir, "predict_latest", modeling.ALL_MODELS, file_cap=file_cap)
     return predict_from_store(spark, features, os.path.join(folder, "run_store"),
                               os.path.join(folder, "predictions"), batch_id)
 
 
-def mean_baseline_predictions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def mean_baseline_predictions(spark: SparkSession, tables_dir: str, file_cap: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(features, predictions) of the prediction job when the batch's only candidate is the mean baseline."""
-    features, folder, batch_id = _trained_store(spark, tables_dir, "predict_mean_baseline", ("baseline_model",))
+    features, folder, batch_id = _trained_store(spark, tables_dir, "predict_mean_baseline", ("baseline_model",), file_cap=file_cap)
     predictions = predict_from_store(spark, features, os.path.join(folder, "run_store"),
                                      os.path.join(folder, "predictions"), batch_id, ("baseline_model",))
     return features, predictions
 
 
-def predict_latest_mean_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mean_baseline_predictions(spark, tables_dir)[1]
+def predict_latest_mean_baseline(spark: SparkSession, tables_dir: str, file_cap: int | None = None) -> DataFrame:
+    return mean_baseline_predictions(spark, tables_dir, file_cap=file_cap)[1]
 
 
-def latest_feature_rows(spark: SparkSession, tables_dir: str, n: int = DEFAULT_LATEST_ROWS) -> DataFrame:
-    rows = scoring.latest_rows(feature_table(spark, tables_dir), n)
+def latest_feature_rows(spark: SparkSession, tables_dir: str, n: int = DEFAULT_LATEST_ROWS,
+                        file_cap: int | None = None) -> DataFrame:
+    rows = scoring.latest_rows(feature_table(spark, tables_dir, file_cap=file_cap), n)
     return rows.select(KEY, TIME, LABEL, F.col("recency").cast("int"))
 
 
-def latest_rows_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_rows_backtest(spark: SparkSession, tables_dir: str, file_cap: int | None = None) -> DataFrame:
     """Per station: how far the latest-row predictions are from the known counts of those rows."""
-    features, predictions = mean_baseline_predictions(spark, tables_dir)
+    features, predictions = mean_baseline_predictions(spark, tables_dir, file_cap=file_cap)
     return scoring.backtest(predictions, features)
 
 
-def prediction_file_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prediction_file_roundtrip(spark: SparkSession, tables_dir: str, file_cap: int | None = None) -> DataFrame:
     """Predictions written to a CSV folder (twice, overwriting) and read back under their schema."""
-    _, predictions = mean_baseline_predictions(spark, tables_dir)
+    _, predictions = mean_baseline_predictions(spark, tables_dir, file_cap=file_cap)
     path = os.path.join(fresh_folder(spark, "prediction_file_roundtrip"), "predictions")
     write_predictions(predictions, path)
     write_predictions(predictions, path)
     return read_predictions(spark, path)
 
 
-def prediction_station_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.station_list(predict_latest_mean_baseline(spark, tables_dir))
+def prediction_station_list(spark: SparkSession, tables_dir: str, file_cap: int | None = None) -> DataFrame:
+    return scoring.station_list(predict_latest_mean_baseline(spark, tables_dir, file_cap=file_cap))
 
 
-def station_prediction_series(spark: SparkSession, tables_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
-    return scoring.station_series(predict_latest_mean_baseline(spark, tables_dir), station)
+def station_prediction_series(spark: SparkSession, tables_dir: str, station: str = DEFAULT_STATION,
+                              file_cap: int | None = None) -> DataFrame:
+    return scoring.station_series(predict_latest_mean_baseline(spark, tables_dir, file_cap=file_cap), station)
 
 
-def forecast_48h_hour_mean(spark: SparkSession, tables_dir: str, horizon: int = 48) -> DataFrame:
+def forecast_48h_hour_mean(spark: SparkSession, tables_dir: str, horizon: int = 48, file_cap: int | None = None) -> DataFrame:
     """Next 48 hours of every station with 28 filled hours, from the hour-of-day baseline."""
-    split = modeling.split_rows(spark, tables_dir)
+    split = modeling.split_rows(spark, tables_dir, file_cap=file_cap)
     train = split.where(F.col("split") == "train")
     model, _ = baselines.fit_hour_mean_model(train, baselines.train_mean(train))
     histories = forecast.eligible_histories(fill_hours(hourly_counts(spark, tables_dir)))

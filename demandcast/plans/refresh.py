@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.columns import DEFAULT_EXPERIMENT, DEFAULT_FILE_CAP
+from demandcast.columns import DEFAULT_EXPERIMENT
 from demandcast.operators.trees import TreeSettings
 from demandcast.plans import modeling
 from demandcast.plans.features import build_feature_file, read_feature_file
@@ -20,9 +20,9 @@ from demandcast.plans.prediction import predict_from_store, read_predictions
 from demandcast.session import fresh_folder
 
 
-def feature_stage(spark: SparkSession, tables_dir: str, work_dir: str, n: int | None = DEFAULT_FILE_CAP) -> str:
+def feature_stage(spark: SparkSession, tables_dir: str, work_dir: str, file_cap: int | None = None) -> str:
     """Build the feature table from raw trip lines and write it as the newest version of ``features``."""
-    return build_feature_file(spark, tables_dir, work_dir, n)
+    return build_feature_file(spark, tables_dir, work_dir, file_cap)
 
 
 def training_stage(spark: SparkSession, work_dir: str, batch_id: str | None = None,
@@ -40,13 +40,14 @@ def prediction_stage(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def run_refresh(spark: SparkSession, tables_dir: str, work_dir: str,
-                settings: TreeSettings = TreeSettings()) -> DataFrame:
-    feature_stage(spark, tables_dir, work_dir)
+                settings: TreeSettings = TreeSettings(), file_cap: int | None = None) -> DataFrame:
+    feature_stage(spark, tables_dir, work_dir, file_cap)
     training_stage(spark, work_dir, settings=settings)
     prediction_stage(spark, work_dir)
     return read_predictions(spark, os.path.join(work_dir, "predictions"))
 
 
-def end_to_end_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def end_to_end_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                       file_cap: int | None = None) -> DataFrame:
     """Feature build, training and prediction in order; the predictions the last stage wrote."""
-    return run_refresh(spark, tables_dir, work_dir or fresh_folder(spark, "refresh"))
+    return run_refresh(spark, tables_dir, work_dir or fresh_folder(spark, "refresh"), file_cap=file_cap)

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from demandcast.functions.times import parse_wall_clock
 from demandcast.operators import cleaning, counting
 from demandcast.operators.lines import cap_per_file, matching_lines
 from tests.builders import raw_lines, trip_lines
@@ -139,3 +140,9 @@ def test_duplicate_report_counts_lines_and_files(spark):
             ("x/b_processed.csv", 1, "R2", "t", "A"), ("x/b_processed.csv", 1, "R2", "t", "A")]
     got = [tuple(r) for r in cleaning.duplicate_trips(raw_lines(spark, rows)).collect()]
     assert got == [("R1", 3, 2)]
+
+
+def test_text_after_a_time_makes_it_invalid(spark):
+    texts = ["2024-01-01 08:15:00", "2024-01-01 08:15:00\n", "2024-01-01 08:15:00\r", "2024-01-01 08:15:00.5\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "raw string").select(parse_wall_clock(F.col("raw"))).collect()
+    assert [r[0] is not None for r in rows] == [True, False, False, False]

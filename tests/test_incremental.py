@@ -1,7 +1,6 @@
 import datetime as dt
 import glob
 import os
-import time
 
 import pytest
 
@@ -36,7 +35,8 @@ def landing_files():
         (RAW, dt.datetime(2024, 2, 4), raw_only),
         (FEB, dt.datetime(2024, 3, 2), feb),
         (JAN, dt.datetime(2024, 3, 5), repeat),
-        (FEB, dt.datetime(2024, 3, 6), deep_late),
+        (FEB, dt.datetime(2024, 1, 20), deep_late),  # lands last with the oldest date
+        (JAN, dt.datetime(2024, 5, 30), jan[4:9]),  # loaded again months later
     ]
 
 
@@ -47,12 +47,13 @@ def all_lines(spark):
 
 def stage(spark, folder, items):
     os.makedirs(folder, exist_ok=True)
-    for number, (_, _, lines) in items:
+    for number, (_, modified_at, lines) in items:
         staging = os.path.join(folder + "_staging", str(number))
         spark.createDataFrame(lines, TRIP_LINE_SCHEMA).coalesce(1).write.parquet(staging)
         for part in glob.glob(os.path.join(staging, "part-*.parquet")):
-            os.rename(part, os.path.join(folder, f"{number:03d}-{os.path.basename(part)}"))
-        time.sleep(0.05)
+            landed = os.path.join(folder, f"{number:03d}-{os.path.basename(part)}")
+            os.utime(part, (modified_at.timestamp(),) * 2)
+            os.rename(part, landed)
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 3])

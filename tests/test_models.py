@@ -5,6 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from demandcast.operators import baselines, trees
+from demandcast.operators.runs import NoScoredRun
 from demandcast.plans import modeling, prediction
 from demandcast.plans.features import feature_table
 from demandcast.sources import run_store
@@ -123,3 +124,24 @@ def test_tree_forecast_laws(spark, sf0001):
     assert per_station.count() == eligible
     assert per_station.where("n != 48 OR lo != 1 OR hi != 48").count() == 0
     assert out.where(F.isnan("predicted_ride_count") | F.col("predicted_ride_count").isNull()).count() == 0
+
+
+def test_stopped_batch_completes_and_only_candidates_win(spark, small_features, tmp_path):
+    store = str(tmp_path / "store")
+    modeling.run_training(spark, small_features, store, "b", which=("baseline_model",), settings=FEW_TREES)
+    modeling.run_training(spark, small_features, store, "b", settings=FEW_TREES)
+    assert modeling.logged_names(spark, store, "b") == set(modeling.ALL_MODELS)
+    assert modeling.batch_summary(spark, store, "b").count() == 3
+    # A better run of another experiment and an hour-of-day model that wins its own batch.
+    modeling.run_training(spark, small_features, store, "other", experiment="elsewhere", which=("baseline_model",), settings=FEW_TREES)
+    assert modeling.newest_batch(spark, store) == "b"
+    with pytest.raises(NoScoredRun):
+        prediction.winning_run(spark, store, "other")
+
+
+def test_hour_of_day_baseline_can_win_and_score(spark, sf0001, tmp_path):
+    store = str(tmp_path / "store")
+    for _ in range(2):  # the second call finds the run logged
+        assert modeling.hour_mean_baseline_run(spark, sf0001, store, "b").count() == 1
+    scored = prediction.predict_from_store(spark, feature_table(spark, sf0001), store, str(tmp_path / "predictions"))
+    assert scored.count() > 0 and scored.where("predicted_ride_count is null").isEmpty()
