@@ -151,7 +151,8 @@ def trip_feature_build(spark: SparkSession, tables_dir: str, file_cap: int | Non
     return read_feature_file(spark, build_feature_file(spark, tables_dir, out_dir, file_cap))
 
 
-def feature_file_roundtrip(spark: SparkSession, tables_dir: str, file_cap: int | None = None, out_dir: str | None = None) -> DataFrame:
+def feature_file_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           file_cap: int | None = None) -> DataFrame:
     """Write the feature table twice to one CSV folder, then read it back under the declared schema."""
     out_dir = out_dir or fresh_folder(spark, "feature_file_roundtrip")
     folder = os.path.join(out_dir, "features")

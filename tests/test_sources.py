@@ -91,3 +91,9 @@ def test_prepared_months_feed_the_feature_job(spark, sf0001, tmp_path):
     hourly = counting.hourly_counts_from_lines(matching_lines(reread))
     expected = counting.hourly_counts(prepared)
     assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_feature_job_needs_only_the_trips(spark, sf0001, tmp_path):
+    os.symlink(os.path.join(sf0001, "trips.parquet"), tmp_path / "trips.parquet")
+    alone = feature_jobs.trip_feature_build(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert alone.count() == feature_jobs.feature_table(spark, sf0001).count() > 0
