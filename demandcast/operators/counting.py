@@ -70,6 +70,40 @@ def station_history(hourly: DataFrame, warmup: int = 28) -> DataFrame:
     )
 
 
+def station_gaps(hourly: DataFrame, lag: int = 24) -> DataFrame:
+    """Per station: empty clock hours between active ones, the longest gap, and how far an active-hour lag reaches back.
+
+    A gap is an unbroken run of empty hours. Of equally long gaps the earliest is named; a station without
+    gaps has a longest one of 0 hours and no start. The lag's mean is NULL with ``lag`` active hours or fewer.
+    """
+    series = Window.partitionBy(KEY).orderBy(TIME)
+    empty = F.coalesce(hours_between(F.lag(TIME).over(series), F.col(TIME)) - 1, F.lit(0)).cast("long")
+    gap = F.struct(F.col("_empty").alias("hours"), (-F.col("_number")).alias("earliest"), F.col("_start").alias("start"))
+    return (
+        hourly.select(
+            KEY,
+            empty.alias("_empty"),
+            F.row_number().over(series).alias("_number"),
+            add_hours(F.lag(TIME).over(series), F.lit(1)).alias("_start"),
+            hours_between(F.lag(TIME, lag).over(series), F.col(TIME)).alias("_reach"),
+        )
+        .groupBy(KEY)
+        .agg(
+            F.count("*").alias("active_hours"),
+            F.sum("_empty").alias("empty_hours"),
+            F.count_if(F.col("_empty") > 0).alias("gaps"),
+            F.max(F.when(F.col("_empty") > 0, gap)).alias("_longest"),
+            F.avg("_reach").alias(f"lag_{lag}_mean_hours"),
+        )
+        .select(
+            KEY, "active_hours", "empty_hours", "gaps",
+            F.coalesce("_longest.hours", F.lit(0).cast("long")).alias("longest_gap_hours"),
+            F.col("_longest.start").alias("longest_gap_start"),
+            f"lag_{lag}_mean_hours",
+        )
+    )
+
+
 def station_trip_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy(KEY).agg(F.count("*").alias("trips"))
 

@@ -70,6 +70,11 @@ def station_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counting.station_history(hourly_counts(spark, tables_dir))
 
 
+def station_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty clock hours of every station, and how many clock hours its 24-active-hour lag spans."""
+    return counting.station_gaps(hourly_counts(spark, tables_dir))
+
+
 def station_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's demand by hour of day over its filled clock hours (empty hours count 0)."""
     return counting.station_hour_profile(filled_hourly_counts(spark, tables_dir))

@@ -83,3 +83,11 @@ def test_split_fails_when_a_side_is_empty(spark):
     with pytest.raises(Exception, match="EmptySplitSide"):
         time_split(one).collect()
     assert issubclass(EmptySplitSide, ValueError)
+
+
+def test_station_gaps(spark):
+    start = RAMP_START
+    at = lambda h: start + dt.timedelta(hours=h)
+    rows = series("A", start, [1] * 30) + [("B", at(h), 1) for h in (0, 3, 4, 7, 8)]
+    found = {r[0]: tuple(r)[1:] for r in counting.station_gaps(hourly(spark, rows)).collect()}
+    assert found == {"A": (30, 0, 0, 0, None, 24.0), "B": (5, 4, 2, 2, at(1), None)}
