@@ -6,12 +6,15 @@ station, and afterwards a station holds at most one row per clock hour.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.columns import KEY, LABEL, TIME
 from demandcast.functions.times import add_hours, floor_hour, floor_minute, hours_between
 from demandcast.operators.cleaning import with_parsed_fields
+from demandcast.operators.lines import distinct_lines
 
 
 def hourly_counts(clean: DataFrame) -> DataFrame:
@@ -25,19 +28,16 @@ def hourly_counts(clean: DataFrame) -> DataFrame:
 def hourly_counts_from_lines(lines: DataFrame) -> DataFrame:
     """Distinct valid lines per station and wall-clock hour, from raw lines that may repeat.
 
-    Only (station, hour, file, line) is kept per line, and those rows are shuffled once on
-    (station, hour): that one exchange serves both the de-duplication of repeated lines and the
-    count. A station-hour is a bounded group, so even a very busy station spreads over many tasks.
+    Lines are shuffled on their nearly unique key to remove repeats and counted where they land, so only
+    partial counts are shuffled on (station, hour): a very busy hour is one row per task.
     """
     parsed = with_parsed_fields(lines).where(F.col("_time").isNotNull() & F.col("_station").isNotNull())
-    keyed = parsed.select(
-        F.col("_station").alias(KEY), floor_hour(F.col("_time")).alias(TIME), "source_file", "file_row"
-    )
-    return keyed.repartition(KEY, TIME).distinct().groupBy(KEY, TIME).agg(F.count("*").alias(LABEL))
+    keyed = parsed.select("source_file", "file_row", F.col("_station").alias(KEY), floor_hour(F.col("_time")).alias(TIME))
+    return distinct_lines(keyed).groupBy(KEY, TIME).agg(F.count("*").alias(LABEL))
 
 
-def filled_hourly_counts(hourly: DataFrame) -> DataFrame:
-    """Every clock hour from each station's first to last active hour, empty hours counted 0.
+def filled_hourly_counts(hourly: DataFrame, until: dt.datetime | None = None) -> DataFrame:
+    """Every clock hour from each station's first to last active hour, or up to ``until``; empty hours count 0.
 
     Each active hour expands into itself plus the empty hours up to the station's next active hour
     (``lead`` over the station's series), so the fill is one window and a generator: no hour grid
@@ -45,7 +45,8 @@ def filled_hourly_counts(hourly: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy(KEY).orderBy(TIME)
     with_next = hourly.select(KEY, TIME, LABEL, F.lead(TIME).over(w).alias("_next"))
-    upto = F.coalesce(add_hours(F.col("_next"), F.lit(-1)), F.col(TIME))
+    last = F.col(TIME) if until is None else F.lit(until).cast("timestamp_ntz")
+    upto = F.coalesce(add_hours(F.col("_next"), F.lit(-1)), last)
     expanded = with_next.select(
         KEY, LABEL, F.posexplode(F.sequence(F.col(TIME), upto, F.expr("INTERVAL 1 HOUR"))).alias("_i", TIME)
     )
@@ -122,33 +123,29 @@ def top_stations(clean: DataFrame, k: int = 3) -> DataFrame:
 def monthly_cap(clean: DataFrame, n: int = 10_000) -> DataFrame:
     """The n earliest clean trips of every calendar month, with their rank inside the month.
 
-    Ties go to the smaller ride id, then file, then line. A month is a hot key at scale, so it is cut
-    into minute slots: per-slot counts and a running sum over that small table tell which slots lie
-    wholly inside the cap; only lines of those slots and of the one slot that crosses the cap are
+    ``clean`` may hold repeated lines. Ties go to the smaller ride id, then file, then line. A month is a hot
+    key at scale, so it is cut into minute slots: counts per slot, taken from the line keys alone, and a running
+    sum over them tell which slots start inside the cap. Only lines of those slots are shuffled in full and
     ranked, so no task ever orders a whole month.
     """
-    order_cols = ["started_at", "ride_id", "source_file", "file_row"]
-    ts = F.col("started_at")
-    # The slot and month are made visibly non-null on both branches, so the join adds no filter below
-    # one of them and the counted rows and the joined rows share one computation.
-    slot = F.coalesce(floor_minute(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    slotted = clean.where(F.col("year_month").isNotNull()).withColumn("_slot", slot)
-    slots = slotted.groupBy("year_month", "_slot").agg(F.count("*").alias("_n"))
+    slotted = clean.withColumn("_slot", floor_minute(F.col("started_at")))
+    slots = (
+        distinct_lines(slotted.select("source_file", "file_row", "year_month", "_slot"))
+        .groupBy("year_month", "_slot").agg(F.count("*").alias("_n"))
+    )
     earlier = Window.partitionBy("year_month").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     needed = (
         slots.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
         .where(F.col("_before") < n)
         .select("year_month", "_slot", "_before")
     )
-    in_slot = Window.partitionBy("year_month", "_slot").orderBy(*order_cols)
-    # Every kept slot holds at least one trip and starts inside the cap, so a month keeps at most n
-    # slots: the broadcast side is bounded by n rows per month, whatever the number of trips.
-    ranked = (
-        slotted.join(F.broadcast(needed), ["year_month", "_slot"])
+    in_slot = Window.partitionBy("year_month", "_slot").orderBy("started_at", "ride_id", "source_file", "file_row")
+    return (
+        distinct_lines(slotted.join(needed, ["year_month", "_slot"]))
         .withColumn("month_rank", (F.col("_before") + F.row_number().over(in_slot)).cast("int"))
         .where(F.col("month_rank") <= n)
+        .select(*clean.columns, "month_rank")
     )
-    return ranked.select(*clean.columns, "month_rank")
 
 
 def station_hour_profile(filled: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.columns import PROCESSED_PATTERN
 from demandcast.functions.paths import name_matches
 
+
 def matching_lines(raw: DataFrame, pattern: str = PROCESSED_PATTERN) -> DataFrame:
     """Lines of files whose last path segment fits the export pattern (exact case)."""
     return raw.where(name_matches(F.col("source_file"), pattern))
@@ -35,26 +36,18 @@ def cap_per_file(lines: DataFrame, n: int | None) -> DataFrame:
     ``n=None`` keeps every line. Returns distinct lines.
 
     A single export file may hold a large share of all lines, so the cap never ranks a whole file in
-    one task. Line numbers are cut into buckets of width ``n``, so a bucket holds at most ``n``
-    distinct lines. Counting lines per (file, bucket) is a partial aggregate; a running sum over that
-    small bucket table gives each bucket the number of lines before it, and only buckets that start
-    inside the cap are kept (a join that adaptive execution broadcasts while the bucket table is
-    small). Ranking then runs per (file, bucket) over those kept lines only: at most about ``2n``
-    lines of a file, whatever the file's size.
-
-    Lines are shuffled once, on (file, bucket): that exchange serves the de-duplication, the
-    per-bucket count and the ranking, and no (file, bucket) group exceeds ``n`` distinct lines.
+    one task. Line numbers are cut into buckets of width ``n``, so a bucket holds at most ``n`` distinct
+    lines. Buckets are counted from the line keys alone; a running sum over that small table gives each
+    bucket the number of lines before it. Only lines of buckets that start inside the cap are then
+    shuffled with their text and ranked: at most about ``2n`` lines of a file, whatever its size.
     """
     if n is None:
         return distinct_lines(lines)
     if n < 1:
         raise ValueError("the per-file cap must be at least 1")
-    # A non-null bucket keeps the join from adding a not-null filter below one branch's shuffle,
-    # so both uses of the shuffled lines are the same exchange and it runs once.
-    bucket = F.coalesce(F.floor((F.col("file_row") - 1) / F.lit(n)), F.lit(-1).cast("long"))
-    bucketed = lines.withColumn("_bucket", bucket)
-    distinct = bucketed.repartition("source_file", "_bucket").distinct()  # copies share file and bucket
-    per_bucket = distinct.groupBy("source_file", "_bucket").agg(F.count("*").alias("_lines"))
+    bucketed = lines.withColumn("_bucket", F.floor((F.col("file_row") - 1) / F.lit(n)))
+    per_bucket = distinct_lines(bucketed.select("source_file", "file_row", "_bucket")).groupBy("source_file", "_bucket").agg(
+        F.count("*").alias("_lines"))
     earlier = Window.partitionBy("source_file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     needed = (
         per_bucket.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
@@ -63,8 +56,9 @@ def cap_per_file(lines: DataFrame, n: int | None) -> DataFrame:
     )
     in_bucket = Window.partitionBy("source_file", "_bucket").orderBy("file_row")
     return (
-        distinct.join(needed, ["source_file", "_bucket"])
+        bucketed.join(needed, ["source_file", "_bucket"])
+        .repartition("source_file", "_bucket").distinct()  # copies share file and bucket
         .withColumn("_rank", F.col("_before") + F.row_number().over(in_bucket))
         .where(F.col("_rank") <= n)
-        .drop("_bucket", "_before", "_rank")
+        .select(*lines.columns)
     )

@@ -166,3 +166,51 @@ def leaderboard(experiments: DataFrame, runs: DataFrame, metrics: DataFrame, tag
     )
     board = Window.orderBy(F.asc_nulls_last("MAE"), F.asc("Model"), F.asc("run_uuid"))
     return labelled.select(F.row_number().over(board).cast("int").alias("position"), "Model", "MAE", "run_uuid")
+
+
+def baseline_gains(candidates: DataFrame, params: DataFrame) -> DataFrame:
+    """Per training batch: the best mean baseline, the best boosted trees, and by how much the trees are better.
+
+    Runs without a batch and models of other types play no part; a side without a run is NULL.
+    """
+    kind = F.col("_model_type")
+    kinds = params.where(F.col("key") == "model_type").groupBy("run_uuid").agg(F.max("value").alias("_model_type"))
+    return (
+        candidates.where(F.col("batch_id").isNotNull())
+        .join(kinds.where(kind.isin("mean_baseline", "gbt")), "run_uuid")
+        .groupBy("batch_id")
+        .agg(F.min(F.when(kind == "mean_baseline", F.col("mae"))).alias("baseline_mae"),
+             F.min(F.when(kind == "gbt", _winner_order())).alias("_tree"))
+        .select("batch_id", "baseline_mae", F.col("_tree.mae").alias("tree_mae"),
+                F.col("_tree.run_uuid").alias("tree_run_uuid"),
+                (F.col("baseline_mae") - F.col("_tree.mae")).alias("mae_gain"))
+    )
+
+
+def param_drift(runs: DataFrame, params: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per experiment, training batch and parameter: the values its active runs used, and whether they changed.
+
+    An experiment's batches are numbered by their first start. Every parameter that the experiment ever logged
+    has a row in each batch, with an empty list where the batch did not log it.
+    """
+    batch = ["experiment_id", "batch_id"]
+    tagged = (
+        runs.where(F.col("lifecycle_stage") == "active")
+        .join(run_tags_wide(tags, ("batch_id",)).where(F.col("_tag_batch_id").isNotNull()), "run_uuid")
+        .select("run_uuid", "experiment_id", F.col("_tag_batch_id").alias("batch_id"), "start_time")
+    )
+    in_time = Window.partitionBy("experiment_id").orderBy("_first", "batch_id")
+    batches = tagged.groupBy(*batch).agg(F.min("start_time").alias("_first")).select(
+        *batch, F.row_number().over(in_time).cast("int").alias("batch_position"))
+    logged = (
+        tagged.join(params, "run_uuid").groupBy(*batch, F.col("key").alias("param_key"))
+        .agg(F.array_sort(F.collect_set("value")).alias("param_values"))
+    )
+    keys = logged.select("experiment_id", "param_key").distinct()
+    previous = F.lag("param_values").over(Window.partitionBy("experiment_id", "param_key").orderBy("batch_position"))
+    return (
+        batches.join(keys, "experiment_id").join(logged, [*batch, "param_key"], "left")
+        .withColumn("param_values", F.coalesce("param_values", F.array().cast("array<string>")))
+        .select("experiment_id", "param_key", "batch_id", "batch_position", "param_values",
+                F.coalesce(F.col("param_values") != previous, F.lit(False)).alias("changed"))
+    )

@@ -66,3 +66,25 @@ def side_counts(split: DataFrame) -> tuple[int, int]:
     if train < 1 or test < 1:
         raise EmptySplitSide(f"split leaves {train} training and {test} test rows")
     return train, test
+
+
+def input_drift(split: DataFrame, inputs: list[str], train_rows: int, test_rows: int) -> DataFrame:
+    """Per input: its mean on both sides and the two-sample Kolmogorov-Smirnov distance between them.
+
+    Rows are first counted per input and value (rounded to 6 decimals), so only distinct values are ordered.
+    """
+    trains, value = F.col("split") == "train", F.round("_value", 6)
+    counted = (
+        split.select("split", *[F.col(name).cast("double").alias(name) for name in inputs])
+        .unpivot("split", list(inputs), "feature", "_value")
+        .groupBy("feature", value.alias("_rounded"))
+        .agg(F.count_if(trains).alias("_train"), F.count_if(~trains).alias("_test"),
+             F.sum(F.when(trains, F.col("_value"))).alias("_train_sum"), F.sum(F.when(~trains, F.col("_value"))).alias("_test_sum"))
+    )
+    upto = Window.partitionBy("feature").orderBy("_rounded").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.abs(F.sum("_train").over(upto) / F.lit(train_rows) - F.sum("_test").over(upto) / F.lit(test_rows))
+    return counted.withColumn("_gap", gap).groupBy("feature").agg(
+        (F.sum("_train_sum") / F.lit(train_rows)).alias("train_mean"),
+        (F.sum("_test_sum") / F.lit(test_rows)).alias("test_mean"),
+        F.max("_gap").alias("distance"),
+    )

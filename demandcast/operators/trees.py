@@ -20,7 +20,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.columns import LABEL
+from demandcast.columns import KEY, LABEL, TIME
 from demandcast.operators.baselines import double_literal
 
 
@@ -48,11 +48,13 @@ def fit_trees(train: DataFrame, inputs: list[str], mean: float, settings: TreeSe
     """Fit boosted trees with squared loss on the given inputs, starting from ``mean``.
 
     The assembled input vectors are persisted for the boosting loop, which passes over them once per
-    tree level; the loop checkpoints its state every 25 trees.
+    tree level; the loop checkpoints its state every 25 trees. Rows are dealt to tasks by station and hour,
+    so a fit depends on the training rows alone and not on the files they were read from.
     """
+    rows = train.repartition(train.sparkSession.sparkContext.defaultParallelism, KEY, TIME).sortWithinPartitions(KEY, TIME)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="_inputs", handleInvalid="error")
     assembled = (
-        assembler.transform(train.withColumn("_residual", F.col(LABEL).cast("double") - F.lit(mean)))
+        assembler.transform(rows.withColumn("_residual", F.col(LABEL).cast("double") - F.lit(mean)))
         .select("_inputs", "_residual")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

@@ -253,31 +253,18 @@ SELECT start_station_id, count(*) AS test_rows, avg(abs(ride_count - m)) AS mean
        avg(abs(ride_count - prediction)) AS hour_mean_mae
 FROM {_HOUR_SCORED} GROUP BY 1"""
 
-_LATEST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY start_station_id ORDER BY datetime DESC) AS recency
+LATEST_ROWS = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY start_station_id ORDER BY datetime DESC) AS recency
   FROM features) WHERE recency <= 48)"""
 
 LATEST_FEATURE_ROWS_SQL = FEATURES_PREFIX + f"""
-SELECT start_station_id, datetime, ride_count, CAST(recency AS INTEGER) AS recency FROM {_LATEST}"""
+SELECT start_station_id, datetime, ride_count, CAST(recency AS INTEGER) AS recency FROM {LATEST_ROWS}"""
 
 PREDICT_LATEST_MEAN_BASELINE_SQL = SPLIT_PREFIX + f"""
-SELECT l.start_station_id, l.datetime, t.m AS predicted_ride_count FROM {_LATEST} l CROSS JOIN train_mean t"""
+SELECT l.start_station_id, l.datetime, t.m AS predicted_ride_count FROM {LATEST_ROWS} l CROSS JOIN train_mean t"""
 
 LATEST_ROWS_BACKTEST_SQL = SPLIT_PREFIX + f"""
 SELECT l.start_station_id, count(*) AS scored_rows, avg(abs(l.ride_count - t.m)) AS mae, avg(t.m - l.ride_count) AS bias
-FROM {_LATEST} l CROSS JOIN train_mean t GROUP BY 1"""
-
-PREDICTION_STATION_LIST_SQL = FEATURES_PREFIX + """
-SELECT start_station_id,
-       CAST(row_number() OVER (ORDER BY start_station_id) AS INTEGER) AS text_position,
-       CAST(row_number() OVER (ORDER BY is_num DESC,
-            CASE WHEN is_num THEN TRY_CAST(start_station_id AS DECIMAL(38, 10)) END ASC NULLS LAST,
-            start_station_id) AS INTEGER) AS numeric_position
-FROM (SELECT DISTINCT start_station_id,
-             regexp_full_match(start_station_id, '([0-9]+\\.?[0-9]*|\\.[0-9]+)') AS is_num FROM features)"""
-
-STATION_PREDICTION_SERIES_SQL = SPLIT_PREFIX + f"""
-SELECT l.datetime, t.m AS predicted_ride_count, CAST(row_number() OVER (ORDER BY l.datetime) AS INTEGER) AS position
-FROM {_LATEST} l CROSS JOIN train_mean t WHERE l.start_station_id = '5871.10'"""
+FROM {LATEST_ROWS} l CROSS JOIN train_mean t GROUP BY 1"""
 
 FORECAST_48H_HOUR_MEAN_SQL = SPLIT_PREFIX.rstrip("\n") + """,
 all_hourly AS (
@@ -326,7 +313,7 @@ _CANDIDATES = f"""(SELECT r.run_uuid, coalesce(r.name, t.tag_run_name) AS run_na
   FROM runs r JOIN experiments e USING (experiment_id)
   JOIN {_MAE} m USING (run_uuid)
   LEFT JOIN {_TAGS} t USING (run_uuid)
-  WHERE e.name = 'station_demand_hourly' AND r.lifecycle_stage = 'active' AND m.mae IS NOT NULL AND NOT isnan(m.mae))"""
+  WHERE e.name = 'station_demand_hourly' AND r.lifecycle_stage = 'active' AND m.mae IS NOT NULL AND CAST(m.mae AS VARCHAR) <> 'nan')"""
 
 BEST_RUN_SQL = f"""
 SELECT run_uuid, run_name, mae, start_time, model_path FROM {_CANDIDATES}
@@ -380,3 +367,57 @@ WEEKDAY_HOUR_DEMAND_SQL = _with(LINES_CTE, _parsed("lines"), CLEAN_CTE, HOURLY_C
 SELECT CAST(isodow(datetime) - 1 AS INTEGER) AS weekday, CAST(hour(datetime) AS INTEGER) AS hour,
        count(*) AS station_hours, CAST(sum(ride_count) AS BIGINT) AS trips, sum(ride_count) / count(*) AS mean_trips
 FROM filled GROUP BY 1, 2"""
+
+BASELINE_IMPROVEMENT_REPORT_SQL = f"""
+WITH typed AS (
+  SELECT c.*, p.value AS model_type FROM {_CANDIDATES} c
+  JOIN (SELECT DISTINCT run_uuid, value FROM run_params WHERE key = 'model_type') p USING (run_uuid)
+  WHERE c.batch_id IS NOT NULL AND p.value IN ('mean_baseline', 'gbt')
+),
+tree AS (
+  SELECT batch_id, mae, run_uuid FROM typed WHERE model_type = 'gbt'
+  QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY mae, start_time DESC, run_uuid) = 1
+)
+SELECT b.batch_id, b.baseline_mae, t.mae AS tree_mae, t.run_uuid AS tree_run_uuid, b.baseline_mae - t.mae AS mae_gain
+FROM (SELECT batch_id, min(mae) FILTER (WHERE model_type = 'mean_baseline') AS baseline_mae FROM typed GROUP BY 1) b
+LEFT JOIN tree t USING (batch_id)"""
+
+RUN_PARAM_DRIFT_SQL = f"""
+WITH tagged AS (
+  SELECT r.run_uuid, r.experiment_id, t.tag_batch_id AS batch_id, r.start_time
+  FROM runs r JOIN {_TAGS} t USING (run_uuid)
+  WHERE r.lifecycle_stage = 'active' AND t.tag_batch_id IS NOT NULL
+),
+batches AS (
+  SELECT experiment_id, batch_id,
+         CAST(row_number() OVER (PARTITION BY experiment_id ORDER BY min(start_time), batch_id) AS INTEGER) AS batch_position
+  FROM tagged GROUP BY 1, 2
+),
+logged AS (
+  SELECT experiment_id, batch_id, key AS param_key, list_sort(list(DISTINCT value)) AS param_values
+  FROM tagged JOIN run_params USING (run_uuid) GROUP BY 1, 2, 3
+),
+complete AS (
+  SELECT b.experiment_id, k.param_key, b.batch_id, b.batch_position, coalesce(l.param_values, []) AS param_values
+  FROM batches b JOIN (SELECT DISTINCT experiment_id, param_key FROM logged) k USING (experiment_id)
+  LEFT JOIN logged l USING (experiment_id, batch_id, param_key)
+)
+SELECT *, coalesce(param_values <> lag(param_values) OVER (PARTITION BY experiment_id, param_key ORDER BY batch_position), false) AS changed
+FROM complete"""
+
+# For every model input, the greatest gap between the shares of training and of test rows up to any value.
+_DRIFT_INPUTS = _LAG_NAMES + ", rolling_mean_6, rolling_std_6, rolling_mean_12, rolling_mean_24, hour, weekday, is_weekend"
+_DRIFT_VALUES = ", ".join(f"CAST({name.strip()} AS DOUBLE) AS {name.strip()}" for name in _DRIFT_INPUTS.split(","))
+INPUT_DRIFT_REPORT_SQL = UNCAPPED_FEATURES_PREFIX.rstrip("\n") + ",\n" + SPLIT_CTE + f""",
+inputs AS (UNPIVOT (SELECT split = 'train' AS trains, {_DRIFT_VALUES} FROM split) ON {_DRIFT_INPUTS} INTO NAME feature VALUE v),
+steps AS (
+  SELECT feature, round(v, 6) AS v, count(*) FILTER (WHERE trains) AS train_n, count(*) FILTER (WHERE NOT trains) AS test_n
+  FROM inputs GROUP BY 1, 2
+),
+gaps AS (
+  SELECT feature, abs(sum(train_n) OVER up / sum(train_n) OVER whole - sum(test_n) OVER up / sum(test_n) OVER whole) AS gap
+  FROM steps WINDOW up AS (PARTITION BY feature ORDER BY v), whole AS (PARTITION BY feature)
+)
+SELECT feature, avg(v) FILTER (WHERE trains) AS train_mean, avg(v) FILTER (WHERE NOT trains) AS test_mean,
+       any_value(distance) AS distance
+FROM inputs JOIN (SELECT feature, max(gap) AS distance FROM gaps GROUP BY 1) USING (feature) GROUP BY feature"""

@@ -17,14 +17,15 @@ from demandcast.columns import (
     FEATURE_SCHEMA,
     HOURLY_SCHEMA,
 )
+from demandcast.functions.paths import last_segment
 from demandcast.operators import counting, features
 from demandcast.operators.cleaning import clean_lines, valid_time_report, with_parsed_fields
 from demandcast.operators.lines import cap_per_file, matching_lines
 from demandcast.plans.ingest import clean_trip_rows, trip_file_discovery
 from demandcast.session import fresh_folder
 from demandcast.sources import files
-from demandcast.sources.csv_files import read_csv_folder, write_csv_folder
-from demandcast.sources.landing import NoInputFiles
+from demandcast.sources.csv_files import read_csv_folder, read_trip_csv_files, write_csv_folder
+from demandcast.sources.landing import NoInputFiles, discover_paths
 from demandcast.sources.tables import materialise, read_trip_lines, table_path
 from demandcast.sources.versions import current, new_version, newest_version
 
@@ -90,7 +91,7 @@ def top_stations(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
 
 
 def monthly_trip_cap(spark: SparkSession, tables_dir: str, n: int = 10_000) -> DataFrame:
-    return counting.monthly_cap(clean_trip_rows(spark, tables_dir), n)
+    return counting.monthly_cap(clean_lines(matching_lines(read_trip_lines(spark, tables_dir))), n)
 
 
 def clock_hour_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,6 +119,27 @@ def capped_hourly_counts(spark: SparkSession, tables_dir: str, file_cap: int | N
     return spark.read.schema(HOURLY_SCHEMA).parquet(newest_version(spark, folder))
 
 
+def write_features(hourly: DataFrame, out_dir: str) -> str:
+    """Write the feature table of an hourly series as the newest version of ``out_dir/features``; returns its path."""
+    path = new_version(os.path.join(out_dir, "features"))
+    write_csv_folder(features.feature_table(hourly), path)
+    return path
+
+
+def _parsed_once(lines: DataFrame, label: str) -> DataFrame:
+    """Lines with their parsed fields, written once for the ingest report and the counts."""
+    parsed = with_parsed_fields(lines).select("source_file", "file_row", "_time", "_station")
+    return materialise(parsed, os.path.join(fresh_folder(lines.sparkSession, label), "lines"))
+
+
+def _features_and_report(parsed: DataFrame, found: DataFrame, out_dir: str) -> str:
+    """The feature job's two outputs: valid lines per file (``out_dir/ingest_report``) and the feature CSV."""
+    valid_time_report(parsed, found).write.parquet(new_version(os.path.join(out_dir, "ingest_report")))
+    clean = parsed.where(F.col("_time").isNotNull() & F.col("_station").isNotNull()).select(
+        F.col("_time").alias("started_at"), F.col("_station").alias("start_station_id"))
+    return write_features(counting.hourly_counts(clean), out_dir)
+
+
 def build_feature_file(spark: SparkSession, tables_dir: str, out_dir: str, file_cap: int | None = None) -> str:
     """The feature job: fail without input, report valid lines per file, write the feature CSV folder.
 
@@ -126,22 +148,26 @@ def build_feature_file(spark: SparkSession, tables_dir: str, out_dir: str, file_
     Returns the path of the new feature version.
     """
     raw = read_trip_lines(spark, tables_dir)
-    capped = materialise(
-        with_parsed_fields(cap_per_file(matching_lines(raw).select(*COUNTED_COLUMNS), file_cap))
-        .select("source_file", "file_row", "_time", "_station"),
-        os.path.join(fresh_folder(spark, "capped_lines"), "lines"),
-    )
-    if capped.isEmpty():
+    parsed = _parsed_once(cap_per_file(matching_lines(raw).select(*COUNTED_COLUMNS), file_cap), "capped_lines")
+    if parsed.isEmpty():
         raise NoInputFiles(f"no trip lines of files matching the export pattern in {tables_dir!r}")
     listed = files.exists(spark, table_path(tables_dir, "landing_files"))
-    found = trip_file_discovery(spark, tables_dir) if listed else capped.select(F.col("source_file").alias("path")).distinct()
-    report = valid_time_report(capped, found)
-    report.write.parquet(new_version(os.path.join(out_dir, "ingest_report")))
-    clean = capped.where(F.col("_time").isNotNull() & F.col("_station").isNotNull()).select(
-        F.col("_time").alias("started_at"), F.col("_station").alias("start_station_id"))
-    features_path = new_version(os.path.join(out_dir, "features"))
-    write_csv_folder(features.feature_table(counting.hourly_counts(clean)), features_path)
-    return features_path
+    found = trip_file_discovery(spark, tables_dir) if listed else parsed.select(F.col("source_file").alias("path")).distinct()
+    return _features_and_report(parsed, found, out_dir)
+
+
+def build_feature_file_from_csv(spark: SparkSession, export_dir: str, out_dir: str, file_cap: int | None = None) -> str:
+    """The feature job on a folder of export files (``*_processed.csv``), with the same outputs.
+
+    Every line of a CSV file is a line of its own, so nothing is shuffled to remove repeats; line numbers
+    are only worked out for a cap. Fails when no file matches; files without lines report 0.
+    """
+    paths = discover_paths(spark, export_dir)
+    lines = read_trip_csv_files(spark, paths, numbered=file_cap is not None).select(*COUNTED_COLUMNS)
+    parsed = _parsed_once(lines if file_cap is None else cap_per_file(lines, file_cap), "export_lines")
+    # One folder holds all files, so their names tell them apart.
+    found = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in paths], "path string")
+    return _features_and_report(parsed.withColumn("source_file", last_segment(F.col("source_file"))), found, out_dir)
 
 
 def read_feature_file(spark: SparkSession, path: str, clock_hours: bool = False) -> DataFrame:
@@ -156,6 +182,13 @@ def trip_feature_build(spark: SparkSession, tables_dir: str, file_cap: int | Non
     return read_feature_file(spark, build_feature_file(spark, tables_dir, out_dir, file_cap))
 
 
+def csv_export_feature_build(spark: SparkSession, export_dir: str, file_cap: int | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """A folder of export CSV files → written feature table, read back under its declared schema."""
+    out_dir = out_dir or fresh_folder(spark, "csv_export_feature_build")
+    return read_feature_file(spark, build_feature_file_from_csv(spark, export_dir, out_dir, file_cap))
+
+
 def feature_file_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            file_cap: int | None = None) -> DataFrame:
     """Write the feature table twice to one CSV folder, then read it back under the declared schema."""

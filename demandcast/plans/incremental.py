@@ -1,4 +1,4 @@
-"""Incremental upkeep of the hourly station count table, one newly landed export file at a time.
+"""Incremental upkeep of the hourly station count table, merging every newly landed export file once.
 
 State is a folder of numbered parts: ``delta/d=<n>-<id>/`` holds one merge's station-hour counts
 together with a record naming each merged file, written by a single Spark write;
@@ -116,8 +116,12 @@ def compact(spark: SparkSession, state_dir: str) -> None:
 
 
 def upsert_files(spark: SparkSession, raw: DataFrame, listing: DataFrame, state_dir: str,
-                 max_files: int | None = None, files_per_part: int = 1, compact_every: int = 16) -> int:
-    """Merge pending files in landing order, ``files_per_part`` per delta; returns how many were merged."""
+                 max_files: int | None = None, files_per_part: int = 1000, compact_every: int = 16) -> int:
+    """Merge pending files in landing order; returns how many were merged.
+
+    Up to ``files_per_part`` files are counted in one pass over the lines and make up one delta, which
+    counts as merged as a whole.
+    """
     _, merged = read_state(spark, state_dir)
     todo = pending_files(listing, merged)
     if max_files is not None:

@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from demandcast.columns import (
     TIME,
     model_input_names,
 )
+from demandcast.functions.times import year_month
 from demandcast.operators import baselines, runs as run_ops, split as split_ops, trees
 from demandcast.plans.features import clock_hour_feature_table, written_feature_table
 from demandcast.sources.tables import materialise
@@ -280,38 +283,85 @@ def baseline_error_by_station(spark: SparkSession, tables_dir: str, fraction: fl
     )
 
 
+def input_drift_report(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT_SPLIT_FRACTION) -> DataFrame:
+    """How far every model input has moved between the training and the test rows."""
+    folder = fresh_folder(spark, "input_drift_report")
+    split, train_rows, test_rows = materialised_split(spark, written_feature_table(spark, tables_dir, folder), folder, fraction)
+    return split_ops.input_drift(split, MODEL_INPUTS, train_rows, test_rows)
+
+
+def _month_scores(features: DataFrame, month: str, settings: trees.TreeSettings) -> tuple | None:
+    """(month, train rows, test rows, MAE of both baselines and of the trees), fitted on all earlier months."""
+    row_month = year_month(F.col(TIME))
+    train, test = features.where(row_month < month), features.where(row_month == month)
+    train_rows = train.count()
+    if not train_rows:
+        return None
+    mean = baselines.train_mean(train)
+    models = {
+        "baseline": baselines.mean_model(mean),
+        "hour_mean": baselines.fit_hour_mean_model(train, mean)[0],
+        "gbt": trees.fit_trees(train, MODEL_INPUTS, mean, settings),
+    }
+    scored = test
+    for name, model in models.items():
+        scored = model.transform(scored).withColumnRenamed("prediction", f"_{name}")
+    errors = scored.agg(F.count("*"), *[F.avg(F.abs(F.col(LABEL) - F.col(f"_{name}"))) for name in models]).first()
+    return month, train_rows, *errors
+
+
+def walk_forward_evaluation(spark: SparkSession, tables_dir: str, settings: trees.TreeSettings = trees.TreeSettings(),
+                            parallel_fits: int = 4) -> DataFrame:
+    """Errors of every month's feature rows under models fitted on all months before it.
+
+    The first month has nothing to learn from and gives no row. Months are independent, so several are
+    fitted at a time.
+    """
+    features = written_feature_table(spark, tables_dir, fresh_folder(spark, "walk_forward_evaluation"))
+    months = [r[0] for r in features.select(year_month(F.col(TIME)).alias("month")).distinct().orderBy("month").collect()]
+    with ThreadPool(parallel_fits) as pool:
+        rows = pool.map(inheritable_thread_target(spark)(lambda month: _month_scores(features, month, settings)), months)
+    return spark.createDataFrame(
+        [row for row in rows if row],
+        "test_month string, train_rows long, test_rows long, baseline_mae double, hour_mean_mae double, gbt_mae double")
+
+
 def _tree_batch(spark: SparkSession, tables_dir: str, which, out_dir: str | None, label: str,
-                file_cap: int | None = None) -> TrainingBatch:
+                file_cap: int | None, settings: trees.TreeSettings) -> TrainingBatch:
     out_dir = out_dir or fresh_folder(spark, label)
     features = written_feature_table(spark, tables_dir, out_dir, file_cap=file_cap)
-    return train_batch(spark, features, out_dir, which, location=folder_location(out_dir))
+    return train_batch(spark, features, out_dir, which, settings, location=folder_location(out_dir))
 
 
 def gbt_all_features_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         file_cap: int | None = None) -> DataFrame:
+                         file_cap: int | None = None,
+                         settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
     """Boosted trees on all 35 inputs for all stations; predictions for the test rows."""
-    batch = _tree_batch(spark, tables_dir, ("gbt_all_features",), out_dir, "gbt_all_features_fit", file_cap=file_cap)
+    batch = _tree_batch(spark, tables_dir, ("gbt_all_features",), out_dir, "gbt_all_features_fit", file_cap, settings)
     return test_predictions(batch.models["gbt_all_features"].model, batch.test)
 
 
 def split_count_importances(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            file_cap: int | None = None) -> DataFrame:
+                            file_cap: int | None = None,
+                            settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
     """Internal-node counts per input of the all-input tree model, ranked."""
-    batch = _tree_batch(spark, tables_dir, ("gbt_all_features",), out_dir, "split_count_importances", file_cap=file_cap)
+    batch = _tree_batch(spark, tables_dir, ("gbt_all_features",), out_dir, "split_count_importances", file_cap, settings)
     return batch.importances
 
 
 def ten_feature_refit(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      file_cap: int | None = None) -> DataFrame:
+                      file_cap: int | None = None,
+                      settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
     """Trees refitted on the ten inputs with most splits; predictions for the test rows."""
-    batch = _tree_batch(spark, tables_dir, ("gbt_ten_features",), out_dir, "ten_feature_refit", file_cap=file_cap)
+    batch = _tree_batch(spark, tables_dir, ("gbt_ten_features",), out_dir, "ten_feature_refit", file_cap, settings)
     fitted = batch.models["gbt_ten_features"]
     loaded = PipelineModel.load(fitted.path)
     return test_predictions(loaded, batch.test.select(KEY, TIME, LABEL, *trees.model_inputs_of(loaded)))
 
 
 def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                              file_cap: int | None = None) -> DataFrame:
+                              file_cap: int | None = None,
+                              settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
     """Each trained model scored in memory and after loading from storage; the largest difference.
 
     The batch is logged to a fresh experiment store, and each model is loaded back through its run's
@@ -320,7 +370,8 @@ def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or fresh_folder(spark, "model_save_load_roundtrip")
     store = os.path.join(out_dir, "run_store")
     batch_id = uuid.uuid4().hex[:16]
-    batch = train_and_log(spark, written_feature_table(spark, tables_dir, out_dir, file_cap=file_cap), store, batch_id)
+    batch = train_and_log(spark, written_feature_table(spark, tables_dir, out_dir, file_cap=file_cap), store, batch_id,
+                          settings=settings)
     stored = {r["run_name"]: r["model_path"] for r in flat_store(spark, store).where(F.col("batch_id") == batch_id).collect()}
     results = None
     for name in ALL_MODELS:
@@ -341,11 +392,12 @@ def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def model_training_run(spark: SparkSession, tables_dir: str, store: str | None = None, batch_id: str | None = None,
-                       experiment: str = DEFAULT_EXPERIMENT, file_cap: int | None = None) -> DataFrame:
+                       experiment: str = DEFAULT_EXPERIMENT, file_cap: int | None = None,
+                       settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
     """Train the mean baseline and both tree models on one split and log one run each."""
     store = store or fresh_folder(spark, "run_store")
     features = written_feature_table(spark, tables_dir, fresh_folder(spark, "training_features"), file_cap=file_cap)
-    batch_id = run_training(spark, features, store, batch_id, experiment)
+    batch_id = run_training(spark, features, store, batch_id, experiment, settings=settings)
     return batch_summary(spark, store, batch_id)
 
 
@@ -388,10 +440,11 @@ def newest_batch(spark: SparkSession, store: str, experiment: str = DEFAULT_EXPE
 
 
 def clock_hour_model_training(spark: SparkSession, tables_dir: str, store: str | None = None,
-                              batch_id: str | None = None) -> DataFrame:
+                              batch_id: str | None = None,
+                              settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
     """The three models trained and logged on the clock-hour feature table."""
     store = store or fresh_folder(spark, "run_store")
     rows = materialise(clock_hour_feature_table(spark, tables_dir),
                        os.path.join(fresh_folder(spark, "clock_hour_features"), "feature_table"))
-    batch_id = run_training(spark, rows, store, batch_id, CLOCK_HOUR_EXPERIMENT)
+    batch_id = run_training(spark, rows, store, batch_id, CLOCK_HOUR_EXPERIMENT, settings=settings)
     return batch_summary(spark, store, batch_id)

@@ -55,3 +55,14 @@ def experiment_run_summary(spark: SparkSession, store_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, store_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     experiments, runs, metrics, tags = _store(spark, store_dir, "experiments", "runs", "run_metrics", "run_tags")
     return run_ops.leaderboard(experiments, runs, metrics, tags, experiment)
+
+
+def baseline_improvement_report(spark: SparkSession, store_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """By how much the boosted trees of every training batch beat its mean baseline."""
+    (params,) = _store(spark, store_dir, "run_params")
+    return run_ops.baseline_gains(_candidates(spark, store_dir, experiment), params)
+
+
+def run_param_drift(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The parameter values of every training batch, flagged where they differ from the batch before."""
+    return run_ops.param_drift(*_store(spark, store_dir, "runs", "run_params", "run_tags"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.columns import DEFAULT_EXPERIMENT, DEFAULT_LATEST_ROWS, KEY, LABEL, PREDICTION_SCHEMA, TIME
-from demandcast.operators import baselines, forecast, runs as run_ops, scoring, trees
+from demandcast.operators import baselines, features as feature_ops, forecast, runs as run_ops, scoring, trees
 from demandcast.operators.counting import filled_hourly_counts as fill_hours
 from demandcast.plans import modeling
 from demandcast.plans.features import clock_hour_feature_table, feature_table, hourly_counts, written_feature_table
@@ -81,17 +83,19 @@ def predict_from_store(spark: SparkSession, features: DataFrame, store: str, out
     return read_predictions(spark, out_path)
 
 
-def _trained_store(spark: SparkSession, tables_dir: str, label: str, which, file_cap: int | None = None) -> tuple[DataFrame, str, str]:
+def _trained_store(spark: SparkSession, tables_dir: str, label: str, which, file_cap: int | None = None,
+                   settings: trees.TreeSettings = trees.TreeSettings()) -> tuple[DataFrame, str, str]:
     """Write the feature table, train and log one batch; (features, work folder, batch id)."""
     folder = fresh_folder(spark, label)
     features = written_feature_table(spark, tables_dir, folder, file_cap=file_cap)
-    batch_id = modeling.run_training(spark, features, os.path.join(folder, "run_store"), which=which)
+    batch_id = modeling.run_training(spark, features, os.path.join(folder, "run_store"), which=which, settings=settings)
     return features, folder, batch_id
 
 
-def predict_latest(spark: SparkSession, tables_dir: str, file_cap: int | None = None) -> DataFrame:
+def predict_latest(spark: SparkSession, tables_dir: str, file_cap: int | None = None,
+                   settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
     """Train a batch of the three models, then score each station's latest 48 rows with its winner."""
-    features, folder, batch_id = _trained_store(spark, tables_dir, "predict_latest", modeling.ALL_MODELS, file_cap=file_cap)
+    features, folder, batch_id = _trained_store(spark, tables_dir, "predict_latest", modeling.ALL_MODELS, file_cap, settings)
     return predict_from_store(spark, features, os.path.join(folder, "run_store"),
                               os.path.join(folder, "predictions"), batch_id)
 
@@ -129,13 +133,19 @@ def prediction_file_roundtrip(spark: SparkSession, tables_dir: str, file_cap: in
     return read_predictions(spark, path)
 
 
-def prediction_station_list(spark: SparkSession, tables_dir: str, file_cap: int | None = None) -> DataFrame:
-    return scoring.station_list(predict_latest_mean_baseline(spark, tables_dir, file_cap=file_cap))
+def prediction_station_list(spark: SparkSession, predictions_dir: str) -> DataFrame:
+    """The stations of the stored predictions, in text order and in numeric order."""
+    return scoring.station_list(read_predictions(spark, predictions_dir, missing_ok=True))
 
 
-def station_prediction_series(spark: SparkSession, tables_dir: str, station: str = DEFAULT_STATION,
-                              file_cap: int | None = None) -> DataFrame:
-    return scoring.station_series(predict_latest_mean_baseline(spark, tables_dir, file_cap=file_cap), station)
+def station_prediction_series(spark: SparkSession, predictions_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
+    """One station's stored predictions in time order; none for a station that was not scored."""
+    return scoring.station_series(read_predictions(spark, predictions_dir, missing_ok=True), station)
+
+
+def stored_prediction_overview(spark: SparkSession, predictions_dir: str) -> DataFrame:
+    """Hours, rides and peak hour of every station in the stored predictions; empty when none are stored."""
+    return scoring.station_overview(read_predictions(spark, predictions_dir, missing_ok=True))
 
 
 def forecast_48h_hour_mean(spark: SparkSession, tables_dir: str, horizon: int = 48, file_cap: int | None = None) -> DataFrame:
@@ -158,3 +168,46 @@ def forecast_48h(spark: SparkSession, tables_dir: str, horizon: int = 48,
     out = os.path.join(folder, "forecasts")
     forecast.recursive_forecast(model, histories, horizon).write.parquet(new_version(out))
     return spark.read.parquet(newest_version(spark, out))
+
+
+def forecast_from_store(spark: SparkSession, hourly: DataFrame, store: str, batch_id: str, out_path: str,
+                        horizon: int = 48, experiment: str = modeling.CLOCK_HOUR_EXPERIMENT) -> DataFrame:
+    """Forecast every station with the saved model of a batch's best run; write the forecasts and read them back."""
+    run = winning_run(spark, store, batch_id, experiment=experiment)
+    histories = forecast.eligible_histories(fill_hours(hourly))
+    steps = forecast.recursive_forecast(load_run_model(store, run), histories, horizon)
+    path = new_version(out_path)
+    steps.withColumn("run_name", F.lit(run["run_name"])).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def best_model_forecast(spark: SparkSession, tables_dir: str, horizon: int = 48,
+                        settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
+    """Train a batch on clock hours, then forecast the next 48 hours of every station with its winner."""
+    folder = fresh_folder(spark, "best_model_forecast")
+    store, batch_id = os.path.join(folder, "run_store"), uuid.uuid4().hex[:16]
+    modeling.clock_hour_model_training(spark, tables_dir, store, batch_id, settings)
+    return forecast_from_store(spark, hourly_counts(spark, tables_dir), store, batch_id, os.path.join(folder, "forecasts"), horizon)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None, horizon: int = 48,
+                      settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
+    """Forecast the hours after ``cutoff`` from what was known then, and compare them with the counts that followed.
+
+    ``cutoff`` is an hour, by default ``horizon`` hours before the last one with trips. Model and histories see
+    nothing later; a station needs 28 clock hours up to the cutoff. Hours without trips count 0.
+    """
+    folder = fresh_folder(spark, "forecast_backtest")
+    hourly = materialise(hourly_counts(spark, tables_dir), os.path.join(folder, "hourly"))
+    if cutoff is None:
+        cutoff = hourly.agg(F.max(TIME)).first()[0] - dt.timedelta(hours=horizon)
+    history = fill_hours(hourly.where(F.col(TIME) <= F.lit(cutoff).cast("timestamp_ntz")), until=cutoff)
+    history = materialise(history, os.path.join(folder, "history"))
+    rows = materialise(feature_ops.clock_hour_feature_table(history), os.path.join(folder, "training_rows"))
+    model = trees.fit_trees(rows, modeling.MODEL_INPUTS, baselines.train_mean(rows), settings)
+    predicted = forecast.recursive_forecast(model, forecast.eligible_histories(history), horizon)
+    return (
+        predicted.join(hourly, [KEY, TIME], "left")
+        .select(KEY, TIME, "step", "predicted_ride_count", F.coalesce(LABEL, F.lit(0).cast("long")).alias(LABEL))
+        .withColumn("abs_error", F.abs(F.col(LABEL) - F.col("predicted_ride_count")))
+    )

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import KEY
 from demandcast.operators import counting
-from demandcast.operators.cleaning import CLEAN_COLUMNS
-from demandcast.plans.ingest import clean_trip_rows
+from demandcast.operators.cleaning import CLEAN_COLUMNS, clean_lines
+from demandcast.operators.lines import matching_lines
 from demandcast.session import fresh_folder
 from demandcast.sources.csv_files import write_csv_folder
+from demandcast.sources.tables import read_trip_lines
 from demandcast.sources.versions import new_version
 
 
@@ -56,7 +57,7 @@ def write_monthly_files(prepared: DataFrame, out_dir: str) -> list[str]:
 def monthly_trip_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, cap each month at 10,000 lines, keep the 3 busiest stations, write monthly files."""
     out_dir = out_dir or fresh_folder(spark, "monthly_trip_preparation")
-    prepared = prepare_months(clean_trip_rows(spark, tables_dir))
+    prepared = prepare_months(clean_lines(matching_lines(read_trip_lines(spark, tables_dir))))
     table_path = os.path.join(out_dir, "prepared")
     prepared.write.mode("errorifexists").parquet(table_path)
     result = spark.read.parquet(table_path).select(*CLEAN_COLUMNS)

@@ -48,6 +48,6 @@ def run_refresh(spark: SparkSession, tables_dir: str, work_dir: str,
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                       file_cap: int | None = None) -> DataFrame:
+                       file_cap: int | None = None, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Feature build, training and prediction in order; the predictions the last stage wrote."""
-    return run_refresh(spark, tables_dir, work_dir or fresh_folder(spark, "refresh"), file_cap=file_cap)
+    return run_refresh(spark, tables_dir, work_dir or fresh_folder(spark, "refresh"), settings, file_cap)

@@ -33,11 +33,17 @@ def test_feature_window_needs_one_shuffle_after_counting(spark, sf001):
     hourly = features.hourly_counts(spark, sf001)
     plan = re.sub(r"#\d+L?", "", _plan(features.features.feature_table(hourly)))
     assert plan.count("Exchange hashpartitioning(start_station_id, 8)") == 1
-    assert plan.count("Exchange hashpartitioning(start_station_id, datetime, 8)") == 1
-    assert plan.count("Exchange ") == 2  # lines on (station, hour) for de-duplication and count; station series
+    assert plan.count("Exchange ") == 3  # lines by key to remove repeats, partial counts by hour, station series
     assert plan.count("Sort [start_station_id ASC NULLS FIRST, datetime ASC NULLS FIRST]") == 1
 
 
+def test_hours_are_partly_counted_before_their_rows_meet(spark, sf001):
+    plan = re.sub(r"#\d+L?", "", _plan(features.hourly_counts(spark, sf001)))
+    by_hour = next(line for line in plan.splitlines() if "Exchange hashpartitioning(start_station_id" in line)
+    below = plan[plan.index(by_hour) + len(by_hour):]
+    assert "partial_count(1)" in below[:below.index("Exchange ")] and "Exchange hashpartitioning(source_file, file_row" in below
+
+
 def test_split_ranks_inside_hours_not_globally(spark, sf001):
     from demandcast.operators.split import time_split
     plan = _plan(time_split(features.feature_table(spark, sf001)))
