@@ -1,8 +1,8 @@
 """Incremental upkeep of the hourly station count table, merging every newly landed export file once.
 
-State is a folder of numbered parts: ``delta/d=<n>-<id>/`` holds one merge's station-hour counts
+State is a folder of numbered parts: ``delta/v=<n>-<id>/`` holds one merge's station-hour counts
 together with a record naming each merged file, written by a single Spark write;
-``snapshot/s=<n>-<id>/`` holds the summed table and the records of every file merged up to part
+``snapshot/v=<n>-<id>/`` holds the summed table and the records of every file merged up to part
 ``n``. A part counts once its ``_SUCCESS`` marker exists. The table is the newest complete snapshot
 plus the complete deltas after it, summed per station-hour; the merged files are the records among
 them.
@@ -16,7 +16,6 @@ completion finds nothing pending. Nothing is ever rewritten or removed.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ from demandcast.operators.counting import hourly_counts_from_lines
 from demandcast.session import fresh_folder
 from demandcast.sources import files
 from demandcast.sources.tables import read_table, read_trip_lines
+from demandcast.sources.versions import complete_versions, new_version, newest_version, version_number
 
 PART_SCHEMA = T.StructType(HOURLY_SCHEMA.fields + [
     T.StructField("_file", T.StringType()),
@@ -35,35 +35,21 @@ PART_SCHEMA = T.StructType(HOURLY_SCHEMA.fields + [
 ])
 
 
-def _number(name: str) -> int:
-    return int(name.split("=", 1)[1].split("-")[0])
-
-
-def _parts(spark: SparkSession, state_dir: str, kind: str) -> list[tuple[int, str]]:
-    """(number, path) of the complete parts of one kind, in number order."""
-    folder = os.path.join(state_dir, kind)
-    found = []
-    for name in files.child_names(spark, folder):
-        if "=" in name and files.exists(spark, os.path.join(folder, name, "_SUCCESS")):
-            found.append((_number(name), os.path.join(folder, name)))
-    return sorted(found)
-
-
 def _next_number(spark: SparkSession, state_dir: str) -> int:
-    names = files.child_names(spark, os.path.join(state_dir, "delta")) + \
-        files.child_names(spark, os.path.join(state_dir, "snapshot"))
-    return max((_number(n) for n in names if "=" in n), default=0) + 1
+    """One more than the number of any part, complete or not."""
+    names = [n for kind in ("delta", "snapshot") for n in files.child_names(spark, os.path.join(state_dir, kind)) if n.startswith("v=")]
+    return max(map(version_number, names), default=0) + 1
 
 
-def _state_rows(spark: SparkSession, state_dir: str) -> tuple[DataFrame, int]:
-    """Rows of the newest complete snapshot and of the complete deltas after it; how many deltas."""
-    snapshots = _parts(spark, state_dir, "snapshot")
-    base = snapshots[-1][0] if snapshots else 0
-    deltas = [p for n, p in _parts(spark, state_dir, "delta") if n > base]
-    paths = ([snapshots[-1][1]] if snapshots else []) + deltas
+def _state_rows(spark: SparkSession, state_dir: str) -> tuple[DataFrame, list[str]]:
+    """Rows of the newest complete snapshot and of the complete deltas after it; those deltas, newest first."""
+    snapshot = newest_version(spark, os.path.join(state_dir, "snapshot"))
+    base = version_number(snapshot) if snapshot else 0
+    deltas = [path for path in complete_versions(spark, os.path.join(state_dir, "delta")) if version_number(path) > base]
+    paths = deltas + ([snapshot] if snapshot else [])
     if not paths:
-        return spark.createDataFrame([], PART_SCHEMA), 0
-    return spark.read.schema(PART_SCHEMA).parquet(*paths), len(deltas)
+        return spark.createDataFrame([], PART_SCHEMA), []
+    return spark.read.schema(PART_SCHEMA).parquet(*paths), deltas
 
 
 def _counts_part(counts: DataFrame) -> DataFrame:
@@ -109,10 +95,8 @@ def file_delta(spark: SparkSession, raw: DataFrame, chunk: list[tuple[str, objec
 def compact(spark: SparkSession, state_dir: str) -> None:
     """Fold the newest snapshot and the deltas after it into a new snapshot."""
     rows, deltas = _state_rows(spark, state_dir)
-    if deltas == 0:
-        return
-    newest = _parts(spark, state_dir, "delta")[-1][0]
-    _fold(rows).write.parquet(os.path.join(state_dir, "snapshot", f"s={newest:06d}-{uuid.uuid4().hex[:8]}"))
+    if deltas:
+        _fold(rows).write.parquet(new_version(os.path.join(state_dir, "snapshot"), version_number(deltas[0])))
 
 
 def upsert_files(spark: SparkSession, raw: DataFrame, listing: DataFrame, state_dir: str,
@@ -128,9 +112,9 @@ def upsert_files(spark: SparkSession, raw: DataFrame, listing: DataFrame, state_
         todo = todo[:max_files]
     for start in range(0, len(todo), files_per_part):
         chunk = todo[start:start + files_per_part]
-        name = f"d={_next_number(spark, state_dir):06d}-{uuid.uuid4().hex[:8]}"
-        file_delta(spark, raw, chunk).write.parquet(os.path.join(state_dir, "delta", name))
-    if _state_rows(spark, state_dir)[1] >= compact_every:
+        part = new_version(os.path.join(state_dir, "delta"), _next_number(spark, state_dir))
+        file_delta(spark, raw, chunk).write.parquet(part)
+    if len(_state_rows(spark, state_dir)[1]) >= compact_every:
         compact(spark, state_dir)
     return len(todo)
 

@@ -8,6 +8,7 @@ run per model to the experiment store.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from dataclasses import dataclass, field
@@ -50,6 +51,7 @@ class FittedModel:
     path: str | None = None
     tag_path: str | None = None
     run_uuid: str = field(default_factory=lambda: uuid.uuid4().hex)
+    started: dt.datetime = field(default_factory=run_store.now)
 
 
 @dataclass
@@ -110,9 +112,10 @@ def train_batch(spark: SparkSession, features: DataFrame, folder: str, which=ALL
             {"model_type": "mean_baseline", **common}), location)
     if "gbt_all_features" in which or "gbt_ten_features" in which:
         tree_params = {"model_type": "gbt", **settings.as_params(), **common}
+        started = run_store.now()
         model = trees.fit_trees(train, inputs, mean, settings)
         full = _save(FittedModel("gbt_all_features", "gbt", list(inputs), model, baselines.mae(model.transform(test)),
-                                 {**tree_params, "feature_cols": ",".join(inputs)}), location)
+                                 {**tree_params, "feature_cols": ",".join(inputs)}, started=started), location)
         importance_path = full.path or os.path.join(folder, "gbt_all_features")
         if full.path is None:
             model.write().save(importance_path)
@@ -120,11 +123,12 @@ def train_batch(spark: SparkSession, features: DataFrame, folder: str, which=ALL
         if "gbt_all_features" in which:
             batch.models["gbt_all_features"] = full
         if "gbt_ten_features" in which:
+            started = run_store.now()
             top = trees.top_inputs(batch.importances, 10)
             small = trees.fit_trees(train, top, mean, settings)
             batch.models["gbt_ten_features"] = _save(FittedModel(
                 "gbt_ten_features", "gbt", top, small, baselines.mae(small.transform(test)),
-                {**tree_params, "feature_cols": ",".join(top)}), location)
+                {**tree_params, "feature_cols": ",".join(top)}, started=started), location)
     return batch
 
 
@@ -150,7 +154,7 @@ def log_batch(spark: SparkSession, store: str, experiment: str, batch_id: str, m
     records = [
         run_store.RunRecord(
             name=m.run_name, mae=m.mae, params=m.params, tags={"batch_id": batch_id},
-            model_path=m.tag_path, run_uuid=m.run_uuid,
+            model_path=m.tag_path, run_uuid=m.run_uuid, start_time=m.started,
         )
         for m in models
     ]

@@ -81,6 +81,10 @@ def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
         raise
 
 
+def now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
 @dataclass
 class RunRecord:
     """One evaluated model, ready to be appended to the store."""
@@ -91,7 +95,7 @@ class RunRecord:
     tags: dict[str, str] = field(default_factory=dict)
     model_path: str | None = None
     run_uuid: str = field(default_factory=lambda: uuid.uuid4().hex)
-    start_time: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
+    start_time: dt.datetime = field(default_factory=now)
     status: str = "FINISHED"
     user: str = "demandcast"
 
@@ -110,7 +114,7 @@ def experiment_id(spark: SparkSession, store: str, name: str) -> int:
         return int(found[0])
     top = experiments.agg(F.max("experiment_id")).first()[0]
     new_id = 0 if top is None else int(top) + 1
-    row = [(new_id, name, "active", os.path.join(store, "artifacts", str(new_id)), dt.datetime.now(dt.timezone.utc))]
+    row = [(new_id, name, "active", os.path.join(store, "artifacts", str(new_id)), now())]
     spark.createDataFrame(row, SCHEMAS["experiments"]).write.mode("append").parquet(table_path(store, "experiments"))
     return new_id
 
@@ -130,7 +134,7 @@ def append_runs(spark: SparkSession, store: str, experiment: str, records: list[
             all_tags["model_path"] = r.model_path
         tags += [(r.run_uuid, k, v) for k, v in sorted(all_tags.items())]
         runs.append(
-            (r.run_uuid, exp_id, r.name, r.status, r.start_time, dt.datetime.now(dt.timezone.utc), "active", r.user,
+            (r.run_uuid, exp_id, r.name, r.status, r.start_time, now(), "active", r.user,
              os.path.join(store, "artifacts", str(exp_id), r.run_uuid))
         )
     for name, rows in (("run_metrics", metrics), ("run_params", params), ("run_tags", tags), ("runs", runs)):

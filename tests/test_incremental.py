@@ -7,6 +7,7 @@ import pytest
 from demandcast.columns import TRIP_LINE_SCHEMA
 from demandcast.operators import cleaning, counting, features
 from demandcast.plans import incremental
+from demandcast.sources.versions import complete_versions
 from demandcast.streaming import trips as stream
 from tests.helpers import as_multiset
 
@@ -91,7 +92,7 @@ def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tm
     assert incremental.upsert_files(spark, raw, listing, state) == 0
     table, merged = incremental.read_state(spark, state)
     assert merged.count() == 3
-    assert len(incremental._parts(spark, state, "snapshot")) == 1
+    assert len(list(complete_versions(spark, os.path.join(state, "snapshot")))) == 1
     assert as_multiset(table.collect()) == as_multiset(expected.collect())
 
 
@@ -102,8 +103,8 @@ def test_incomplete_parts_are_ignored(spark, tmp_path):
     state = str(tmp_path / "state")
     # A part whose write never completed: data without its _SUCCESS marker.
     spark.createDataFrame([("S1", dt.datetime(2024, 1, 30), 99, None, None)], incremental.PART_SCHEMA) \
-        .write.parquet(str(tmp_path / "state" / "delta" / "d=000001-broken"))
-    os.remove(str(tmp_path / "state" / "delta" / "d=000001-broken" / "_SUCCESS"))
+        .write.parquet(str(tmp_path / "state" / "delta" / "v=000000001-broken"))
+    os.remove(str(tmp_path / "state" / "delta" / "v=000000001-broken" / "_SUCCESS"))
     incremental.upsert_files(spark, raw, listing, state)
     table, merged = incremental.read_state(spark, state)
     assert merged.count() == 2

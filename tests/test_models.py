@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from demandcast.plans import modeling, prediction
 from demandcast.plans.features import feature_table
 from demandcast.sources import run_store
 from demandcast.sources.tables import materialise
+from tests.builders import trip_lines
 
 FEW_TREES = trees.TreeSettings(trees=4)
 
@@ -145,3 +147,62 @@ def test_hour_of_day_baseline_can_win_and_score(spark, sf0001, tmp_path):
         assert modeling.hour_mean_baseline_run(spark, sf0001, store, "b").count() == 1
     scored = prediction.predict_from_store(spark, feature_table(spark, sf0001), store, str(tmp_path / "predictions"))
     assert scored.count() > 0 and scored.where("predicted_ride_count is null").isEmpty()
+
+
+def test_tree_jobs_over_tables(spark, sf0001):
+    test_rows = modeling.time_split(spark, sf0001).where("split = 'test'").count()
+    for job in (modeling.gbt_all_features_fit, modeling.ten_feature_refit):
+        scored = job(spark, sf0001, settings=FEW_TREES)
+        assert scored.count() == test_rows and scored.where("prediction is null or isnan(prediction)").isEmpty()
+    assert modeling.split_count_importances(spark, sf0001, settings=FEW_TREES).agg(F.sum("importance")).first()[0] > 0
+    differences = modeling.model_save_load_roundtrip(spark, sf0001, settings=FEW_TREES).collect()
+    assert [(r["n_inputs"], r["test_rows"], r["max_abs_diff"]) for r in differences] == [(n, test_rows, 0.0) for n in (0, 35, 10)]
+
+
+def test_training_and_prediction_jobs_over_tables(spark, sf0001):
+    from demandcast.plans.refresh import end_to_end_refresh
+    for job in (modeling.model_training_run, modeling.clock_hour_model_training):
+        runs = {r["run_name"]: r for r in job(spark, sf0001, settings=FEW_TREES).collect()}
+        assert {name: r["n_features"] for name, r in runs.items()} == {"baseline_model": 0, "gbt_all_features": 35, "gbt_ten_features": 10}
+        assert all(r["mae"] >= 0 and r["train_rows"] > r["test_rows"] > 0 for r in runs.values())
+    rows = prediction.latest_feature_rows(spark, sf0001).count()
+    for job in (prediction.predict_latest, end_to_end_refresh):
+        scored = job(spark, sf0001, settings=FEW_TREES)
+        assert scored.count() == rows and scored.where("predicted_ride_count is null").isEmpty()
+
+
+def test_months_are_scored_by_models_of_earlier_months(spark, sf001):
+    rows = modeling.walk_forward_evaluation(spark, sf001, settings=FEW_TREES).orderBy("test_month").collect()
+    assert len(rows) > 1 and all(r["gbt_mae"] >= 0 for r in rows)
+    assert [r["train_rows"] for r in rows[1:]] == [r["train_rows"] + r["test_rows"] for r in rows[:-1]]
+
+
+def test_backtest_never_learns_from_later_hours(spark, tmp_path):
+    # Made-up trips of two stations; the second table has other trips after the cutoff.
+    cutoff = dt.datetime(2024, 1, 5, 12)
+
+    def tables(name, later):
+        starts = [cutoff + dt.timedelta(hours=h) for h in range(-80, 1) for _ in range(1 + h % 3)] + [cutoff + dt.timedelta(hours=h) for h in later]
+        rows = [(str(t), station) for station in ("S1", "S2") for t in starts] + [(str(cutoff), "new")]
+        trip_lines(spark, rows).write.parquet(str(tmp_path / name / "trips.parquet"))
+        found = prediction.forecast_backtest(spark, str(tmp_path / name), cutoff, horizon=6, settings=FEW_TREES).collect()
+        return {(r["start_station_id"], r["step"]): r for r in found}
+
+    one, two = tables("one", [1, 1, 2]), tables("two", [2, 5])
+    assert set(one) == set(two) == {(s, h) for s in ("S1", "S2") for h in range(1, 7)}
+    assert all(one[k]["predicted_ride_count"] == two[k]["predicted_ride_count"] for k in one)
+    assert [one["S1", h]["ride_count"] for h in (1, 2, 3)] == [2, 1, 0] and two["S2", 5]["ride_count"] == 1
+    assert all(r["abs_error"] == abs(r["ride_count"] - r["predicted_ride_count"]) for r in one.values())
+
+
+def test_winner_of_a_batch_forecasts_every_station(spark, small_features, tmp_path):
+    from demandcast.plans.features import HOURLY_SCHEMA
+    store, out = str(tmp_path / "store"), str(tmp_path / "forecasts")
+    hourly = spark.createDataFrame([(s, dt.datetime(2024, 1, 1 + h // 24, h % 24), 1 + h % 5) for s, n in (("S1", 60), ("S2", 20)) for h in range(n)], HOURLY_SCHEMA)
+    with pytest.raises(NoScoredRun):
+        prediction.forecast_from_store(spark, hourly, store, "b", out)
+    assert not os.path.exists(out)
+    modeling.run_training(spark, small_features, store, "b", modeling.CLOCK_HOUR_EXPERIMENT, which=("baseline_model",))
+    rows = prediction.forecast_from_store(spark, hourly, store, "b", out, horizon=6).collect()
+    assert {(r["start_station_id"], r["run_name"]) for r in rows} == {("S1", "baseline_model")} and len(rows) == 6
+    assert len({r["predicted_ride_count"] for r in rows}) == 1

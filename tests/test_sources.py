@@ -11,6 +11,7 @@ from demandcast.plans import features as feature_jobs
 from demandcast.plans.prediction import read_predictions, write_predictions
 from demandcast.sources.csv_files import read_trip_csv_files
 from demandcast.sources.landing import NoInputFiles, discover_files, discover_paths
+from demandcast.sources.versions import newest_version
 
 
 def _write(path, text):
@@ -97,3 +98,31 @@ def test_feature_job_needs_only_the_trips(spark, sf0001, tmp_path):
     os.symlink(os.path.join(sf0001, "trips.parquet"), tmp_path / "trips.parquet")
     alone = feature_jobs.trip_feature_build(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
     assert alone.count() == feature_jobs.feature_table(spark, sf0001).count() > 0
+
+
+def test_feature_job_reads_prepared_months(spark, sf0001, tmp_path):
+    from demandcast.operators.features import feature_table
+    from demandcast.plans.preparation import monthly_trip_preparation
+    prepared = monthly_trip_preparation(spark, sf0001, str(tmp_path))
+    expected = feature_table(counting.hourly_counts(prepared))
+    for cap in (None, 10_000):
+        built = feature_jobs.csv_export_feature_build(spark, str(tmp_path / "processed"), cap, str(tmp_path / "out"))
+        assert sorted(map(tuple, built.collect())) == sorted(map(tuple, expected.collect()))
+    report = spark.read.parquet(newest_version(spark, str(tmp_path / "out" / "ingest_report")))
+    assert report.agg(F.sum("valid_time_lines")).first()[0] == prepared.count()
+
+
+def test_feature_job_reads_odd_export_files(spark, tmp_path):
+    # Made-up exports: quoted commas and quotes, another column order, a file with its header only, an empty one.
+    hours = [f"2024-01-{1 + h // 24:02d} {h % 24:02d}:10:00" for h in range(32)]
+    _write(tmp_path / "202401_processed.csv", "ride_id,start_station_name,started_at,start_station_id\n" + "".join(
+        f'R{i},"Pl. ""Ünal"", 5",{t},5871.10\n' for i, t in enumerate(hours)))
+    _write(tmp_path / "202402_processed.csv", f"start_station_id,started_at\n5871.10,{hours[30]}\n5871.10,no time\n")
+    _write(tmp_path / "202403_processed.csv", "started_at,start_station_id\n")
+    _write(tmp_path / "202404_processed.csv", "")
+    _write(tmp_path / "202405_raw.csv", f"started_at,start_station_id\n{hours[31]},5871.10\n")
+    rows = feature_jobs.csv_export_feature_build(spark, str(tmp_path), out_dir=str(tmp_path / "out")).orderBy("datetime").collect()
+    assert [(r["start_station_id"], r["ride_count"]) for r in rows] == [("5871.10", n) for n in (1, 1, 2, 1)]
+    report = spark.read.parquet(newest_version(spark, str(tmp_path / "out" / "ingest_report")))
+    assert sorted(map(tuple, report.collect())) == [
+        ("202401_processed.csv", 32, 32), ("202402_processed.csv", 2, 1), ("202403_processed.csv", 0, 0), ("202404_processed.csv", 0, 0)]
