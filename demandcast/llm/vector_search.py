@@ -2,9 +2,10 @@
 
 Centroids come from splitting a bounded sample in halves again and again, so lists are about equally long. A
 vector enters the list of its nearest centroid and those of others that are nearly as near, so that vectors
-on a boundary are found from either side. Centroids are searched through a neighbour graph in memory; a query
-reads the lists whose distance is within a ratio of the nearest one's. Lists and the queries that read them
-meet in blocks of bounded size, whose scores are exact.
+on a boundary are found from either side, and finds the centroids through a neighbour graph in memory. A query
+reads its nearest lists, within a ratio of the nearest one's distance. How many and which ratio is measured: a
+sample of queries is compared with all vectors, and enough lists are read to find the wanted share of its true
+neighbours. Lists and the queries that read them meet in blocks of bounded size, whose scores are exact.
 
 Equal vectors are one point that knows its smallest ids, however many rows share them. Inner products become
 distances by an extra component that gives all points the same length.
@@ -23,6 +24,7 @@ from demandcast.session import fresh_folder
 from demandcast.sources.tables import materialise
 
 _BLOCK = 4096
+_TINY = 1e-12  # keeps ratios finite where a vector is its list's centroid
 _ROUTED = "list int, point long, embedding array<float>"
 _ROUTED_ARROW = pa.schema([("list", pa.int32()), ("point", pa.int64()), ("embedding", pa.list_(pa.float32()))])
 _FOUND = "query long, point long, score double"
@@ -84,18 +86,25 @@ class CentroidGraph:
                 return beam, best
             last = beam
 
+    def ranked(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``nearest``, but measured against every centroid, for widths at which links save nothing."""
+        distance = np.maximum(0, (vectors**2).sum(axis=1)[:, None] + self._square - 2 * vectors @ self.centroids.T)
+        order = np.argsort(distance, axis=1, kind="stable")[:, :width]
+        return order, np.take_along_axis(distance, order, axis=1)
+
 
 def _route(graph: CentroidGraph, longest: float, as_query: bool, width: int, ratio: float):
     """Rows for every list that a point or a query belongs to."""
+    find, rows = graph.ranked if as_query else graph.nearest, max(1, 16_384 // max(32, width))
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
                 vectors = _matrix(part.column(1))
                 room = np.zeros(len(vectors)) if as_query else np.sqrt(np.maximum(0, longest - (vectors**2).sum(axis=1)))
-                lists, distance = graph.nearest(np.c_[vectors, room], width)
-                row, column = np.nonzero(np.isfinite(distance) & (distance <= ratio**2 * distance[:, :1] + 1e-12))
+                lists, distance = find(np.c_[vectors, room], width)
+                row, column = np.nonzero(np.isfinite(distance) & (distance <= ratio**2 * (distance[:, :1] + _TINY)))
                 taken = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(lists[row, column], pa.int32()), taken.column(0), taken.column(1)], schema=_ROUTED_ARROW)
 
@@ -124,6 +133,51 @@ def _best(count: int):
     return run
 
 
+def _best_of_all(ids: np.ndarray, queries: np.ndarray, count: int):
+    """The ``count`` best points of a task for each of a few queries, other than the query itself."""
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        points, scores = np.empty((len(ids), 0), np.int64), np.empty((len(ids), 0))
+        for batch in batches:
+            own = batch.column(0).to_numpy()
+            new = np.where(ids[:, None] == own, -np.inf, queries @ _matrix(batch.column(1)).T)
+            points, scores = np.c_[points, np.tile(own, (len(ids), 1))], np.c_[scores, new]
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+            points, scores = np.take_along_axis(points, best, axis=1), np.take_along_axis(scores, best, axis=1)
+        row, column = np.nonzero(np.isfinite(scores))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(points[row, column]), pa.array(scores[row, column])], schema=_FOUND_ARROW)
+
+    return run
+
+
+def lists_to_read(
+    placed: DataFrame, listed: DataFrame, sample: DataFrame, graph: CentroidGraph, count: int, recall: float, probes: int, ratio: float
+) -> tuple[int, float]:
+    """How many lists a query reads and up to which ratio of distances, at least ``probes`` and ``ratio``.
+
+    The lists then hold ``recall`` of the ``count`` nearest points of the queries in ``sample``, which are found
+    by comparing these few queries with all points.
+    """
+    rows = placed.join(F.broadcast(sample), "point").select("point", "embedding").collect()
+    ids, queries = np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.float64)
+    if not len(ids):
+        return probes, ratio
+    first = Window.partitionBy("query").orderBy(F.desc("score"), "point")
+    true = placed.select("point", "embedding").mapInArrow(_best_of_all(ids, queries, count), _FOUND).withColumn("n", F.row_number().over(first)).where(F.col("n") <= count)
+    order, distance = graph.ranked(np.c_[queries, np.zeros(len(queries))], len(graph.centroids))
+    rank, at, nearest = np.argsort(order, axis=1), {query: i for i, query in enumerate(ids.tolist())}, {}
+    for query, point, number in listed.join(F.broadcast(true), "point").select("query", "point", "list").collect():
+        row = at[query]
+        nearest[row, point] = min(nearest.get((row, point), len(order[0])), int(rank[row, number]))
+    if not nearest:
+        return probes, ratio
+    row, needed = np.array([row for row, _ in nearest]), np.array([*nearest.values()])
+    apart = np.sqrt(distance[row, needed] / (distance[row, 0] + _TINY))
+    ratio = max(ratio, float(np.quantile(apart, (1 + recall) / 2, method="higher")) * (1 + 1e-9))
+    within = np.where(apart <= ratio, needed, len(graph.centroids) - 1)
+    return max(probes, 1 + int(np.quantile(within, recall, method="higher"))), ratio
+
+
 def _points(vectors: DataFrame, count: int) -> DataFrame:
     """``same, other, point, ids``: distinct vectors by two hashes, with their ``count`` smallest ids."""
     salted = Window.partitionBy("same", "other", F.pmod("vec_id", F.lit(64))).orderBy("vec_id")
@@ -139,6 +193,7 @@ def _points(vectors: DataFrame, count: int) -> DataFrame:
 def nearest_vectors(
     vectors: DataFrame, queries: DataFrame, count: int = 20, sample_rows: int = 20_000, list_points: int = 400,
     max_lists: int = 4096, copies: int = 4, copy_ratio: float = 1.1, probes: int = 32, probe_ratio: float = 1.4,
+    recall: float = 0.95, measured_queries: int = 256,
 ) -> DataFrame:
     """The ``count`` nearest vectors found for every query: ``query_id, rank, vec_id, score``.
 
@@ -146,6 +201,8 @@ def nearest_vectors(
     their own neighbours. Ties go to the smaller id. Null or zero vectors, vectors with a null or non-finite
     component and vectors whose length is not the most frequent one take no part; a repeated id with the same
     vector counts once. Centroids are fitted on at most ``sample_rows`` vectors; every vector is in a list.
+    A query reads ``probes`` lists within ``probe_ratio``, and more where ``measured_queries`` of the queries show
+    that it takes more to find ``recall`` of the true neighbours.
     """
     spark = vectors.sparkSession
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) <= 3.4028235e38D) and exists(embedding, x -> x != 0)"
@@ -174,6 +231,8 @@ def nearest_vectors(
     ).select(F.col("vec_id").alias("query_id"), "point")
     asked = materialise(asked, fresh_folder(spark, "queries"))
     listed = materialise(placed.mapInArrow(_route(graph, longest, False, copies, copy_ratio), _ROUTED), fresh_folder(spark, "lists"))
+    measured = asked.select("point").distinct().orderBy(F.xxhash64("point")).limit(measured_queries)
+    probes, probe_ratio = lists_to_read(placed, listed, measured, graph, count, recall, probes, probe_ratio)
     reading = materialise(
         placed.join(asked.select("point").distinct(), "point").select("point", "embedding").mapInArrow(_route(graph, longest, True, probes, probe_ratio), _ROUTED),
         fresh_folder(spark, "reading"),

@@ -78,3 +78,16 @@ def test_nearest_vectors_against_all_pairs(spark):
         hits += len({v for v, _ in ranked.values()} & set(best))
     assert hits >= 0.9 * 10 * len(found)
     assert nearest_vectors(vectors.where("vec_id = 5000"), vectors).count() == 0
+
+
+def test_enough_of_many_lists_are_read(spark):
+    # Directions without any clusters, so that neighbours are spread over many of the 512 lists.
+    matrix = np.random.default_rng(2).normal(size=(8000, 64)).astype("f4")
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), count=10, list_points=16).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    best = {i: set(np.argsort(-(matrix @ matrix[i]))[1:11].tolist()) for i in range(0, 8000, 20)}
+    assert set(found) == set(best)
+    assert sum(len(found[i] & best[i]) for i in best) >= 0.9 * 10 * len(best)
