@@ -1,4 +1,8 @@
-"""Cuckoo filters: compact sets of hashes with insertion and removal, and rare false positives."""
+"""Cuckoo filters: compact sets of hashes that grow, with rare false positives.
+
+Hashes are not removed one by one: once a filter has several tables, a tag does not tell which of them holds a
+hash, and taking out another hash's tag would lose that one. Sets that shrink are built anew.
+"""
 
 from __future__ import annotations
 
@@ -21,7 +25,7 @@ class _Table:
         self._mask = np.uint64(buckets - 1)
 
     def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        tags = (hashes & np.uint64(0xFFFF)) | np.uint64(1)
+        tags = (hashes >> np.uint64(48)) | np.uint64(1)  # the low bits are alike in a shard of the hashes
         one = (hashes >> np.uint64(16)) & self._mask
         return tags.astype(np.uint16), one.astype(np.int64), ((one ^ _spread(tags)) & self._mask).astype(np.int64)
 
@@ -47,15 +51,6 @@ class _Table:
             self.tags[at, slot] = tag
         return False
 
-    def remove(self, value: int) -> bool:
-        tags, one, two = self._places(np.array([value], np.uint64))
-        for at in (int(one[0]), int(two[0])):
-            slots = np.flatnonzero(self.tags[at] == tags[0])
-            if len(slots):
-                self.tags[at, slots[0]] = 0
-                return True
-        return False
-
 
 class CuckooFilter:
     """A set of 64-bit hashes that grows by a table of twice the size whenever the last one is full."""
@@ -68,10 +63,6 @@ class CuckooFilter:
             self._tables.append(_Table(2 * len(self._tables[-1].tags)))
             self._tables[-1].add(value)
 
-    def remove(self, value: int) -> None:
-        """Take out a hash that was added before."""
-        any(table.remove(value) for table in self._tables)
-
     def contains(self, hashes: np.ndarray) -> np.ndarray:
         return np.logical_or.reduce([table.contains(hashes) for table in self._tables])
 

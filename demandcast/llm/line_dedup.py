@@ -6,9 +6,9 @@ The index keeps three versioned tables in a folder:
   exact reference counts. Counting combines rows before they are shuffled, so a line that is in every
   document is no hot key.
 * ``repeated``: lines held by at least ``min_docs`` documents, with their count and largest holder.
-* ``filters``: a cuckoo filter of the repeated lines per shard of the key space, updated by the lines that
-  became repeated or ceased to be. Documents are screened with them where they lie; the few lines that may be
-  repeated are then looked up in the exact table.
+* ``shard_filters``: a cuckoo filter of the repeated lines per shard of the key space. Lines that became repeated
+  are added; a shard that lines left is built anew from the exact table. Documents are screened with the filters
+  where they lie; the few lines that may be repeated are then looked up in the exact table.
 """
 
 from __future__ import annotations
@@ -68,7 +68,10 @@ class LineIndex:
         return self._table("repeated", "key binary, docs long, keeper long")
 
     def filters(self) -> DataFrame:
-        return self._table("filters", "shard int, filter binary")
+        return self._table("shard_filters", "shard int, filter binary")
+
+    def _has_filters(self) -> bool:
+        return newest_version(self._spark, f"{self._folder}/shard_filters") is not None
 
     def _shard(self):
         return F.pmod(F.xxhash64("key"), F.lit(self._shards)).cast("int")
@@ -101,28 +104,32 @@ class LineIndex:
         self._update_filters(before, self._spark.read.parquet(version))
 
     def _update_filters(self, before: DataFrame, now: DataFrame) -> None:
-        """Add the lines that became repeated to their shards' filters and remove those that ceased to be."""
+        """Add the lines that became repeated to their shards' filters; build those anew that lines have left."""
 
-        def update(old: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
+        def update(old: pd.DataFrame, added: pd.DataFrame) -> pd.DataFrame:
             filter_ = CuckooFilter.load(old["filter"].iloc[0]) if len(old) else CuckooFilter()
-            for hash_, entered in zip(changes["hash"], changes["entered"]):
-                (filter_.add if entered else filter_.remove)(int(hash_) & 0xFFFFFFFFFFFFFFFF)
-            shard = (old if len(old) else changes)["shard"].iloc[0]
+            for hash_ in added["hash"]:
+                filter_.add(int(hash_) & 0xFFFFFFFFFFFFFFFF)
+            shard = (old if len(old) else added)["shard"].iloc[0]
             return pd.DataFrame({"shard": [shard], "filter": [filter_.dump()]})
 
-        entered = now.join(before, "key", "left_anti").select("key", F.lit(True).alias("entered"))
-        left = before.join(now, "key", "left_anti").select("key", F.lit(False).alias("entered"))
-        changes = entered.union(left).select(self._shard().alias("shard"), F.xxhash64("key").alias("hash"), "entered")
-        self.filters().groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(update, "shard int, filter binary").write.parquet(
-            new_version(f"{self._folder}/filters")
+        filters, added = self.filters(), now
+        if self._has_filters():
+            left = [r[0] for r in before.join(now, "key", "left_anti").select(self._shard()).distinct().collect()]
+            entered = now.join(before, "key", "left_anti")
+            added = entered.where(~self._shard().isin(left)).unionByName(now.where(self._shard().isin(left)))
+            filters = filters.where(~F.col("shard").isin(left))
+        added = added.select(self._shard().alias("shard"), F.xxhash64("key").alias("hash"))
+        filters.groupBy("shard").cogroup(added.groupBy("shard")).applyInPandas(update, "shard int, filter binary").write.parquet(
+            new_version(f"{self._folder}/shard_filters")
         )
 
     def _candidates(self, docs: DataFrame) -> DataFrame:
         """``doc_id, key`` of the lines that may be repeated."""
         filters, min_chars, shards = self.filters(), self._min_chars, self._shards
         size = filters.agg(F.sum(F.length("filter"))).first()[0] or 0
-        # Filters beyond the bound are not sent to the tasks; every line then goes to the exact table.
-        held = {r["shard"]: r["filter"] for r in filters.collect()} if size <= self._max_filter_bytes else None
+        # Without filters, or with more than the bound lets send to the tasks, every line goes to the exact table.
+        held = {r["shard"]: r["filter"] for r in filters.collect()} if self._has_filters() and size <= self._max_filter_bytes else None
         sent = self._spark.sparkContext.broadcast(held)
 
         @F.arrow_udf("array<binary>")

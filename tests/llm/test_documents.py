@@ -176,6 +176,15 @@ def test_lines_go_and_come_back(spark, odd, empty, workdir):
     assert index.clean(empty).count() == 0
 
 
+def test_lines_stay_repeated_when_many_others_leave(spark, workdir):
+    lines = ["\n".join(f"{name} number {i} of the lines that two documents share" for i in range(20_000)) for name in ("staying", "leaving")]
+    docs = documents(spark, [(i, lines[i // 2], "a") for i in range(4)])
+    index = LineIndex(spark, workdir + "/lines", min_docs=2, shards=16)
+    index.insert(docs)
+    index.delete(docs.where("doc_id >= 2"))
+    assert {r.doc_id: r.n_dropped for r in index.clean(docs).collect()} == {0: 20_000, 1: 0, 2: 0, 3: 0}
+
+
 def test_toxicity_on_held_out_documents(spark, odd, empty):
     # Made-up sentences; the toxic ones hold insults or invented words with a common beginning.
     rng = random.Random(3)
