@@ -100,28 +100,24 @@ def learned_lexicons(known: DataFrame, min_docs: int = 3, min_odds: float = 20.0
     """For every fold the lexicon that the other folds give, and last the one of all.
 
     ``known`` has ``text``, ``label`` and ``fold``. An entry is in at least ``min_docs`` toxic documents and at
-    least ``min_odds`` times as frequent in them as in others; the ``max_stems`` most frequent count. A
+    least ``min_odds`` times as frequent in them as in others; the ``max_stems`` in most toxic documents count. A
     document's own label thus never reaches the features that the trees learn from.
     """
     sizes = {(r["fold"], r["label"]): r["count"] for r in known.groupBy("fold", "label").count().collect()}
     split = [F.count_if((F.col("fold") == fold) & (F.col("label") == label)).alias(f"n{fold}_{int(label)}") for fold in range(_FOLDS) for label in (0.0, 1.0)]
-    toxic = sum(F.col(f"n{fold}_1") for fold in range(_FOLDS))
-    clean = sum(F.col(f"n{fold}_0") for fold in range(_FOLDS))
+
+    def chosen(left_out: int) -> Column:
+        folds = [fold for fold in range(_FOLDS) if fold != left_out]
+        all_toxic, all_clean = (sum(sizes.get((fold, label), 0) for fold in folds) + 1 for label in (1.0, 0.0))
+        toxic, clean = (sum(F.col(f"n{fold}_{label}") for fold in folds) for label in (1, 0))
+        return (toxic >= min_docs) & (toxic / all_toxic >= min_odds * (clean + 0.2) / all_clean)
+
     counted = (
         known.select("fold", "label", F.explode(_stems("text")).alias("stem")).groupBy("stem").agg(*split)
-        .where((toxic >= min_docs) & (toxic > clean)).orderBy(F.desc(toxic - clean), "stem").limit(max_stems).collect()
+        .select("stem", sum(F.col(f"n{fold}_1") for fold in range(_FOLDS)).alias("toxic"), F.array(*[chosen(i) for i in range(_FOLDS + 1)]).alias("chosen"))
+        .where(F.array_contains("chosen", True)).orderBy(F.desc("toxic"), "stem").limit(max_stems).collect()
     )
-    lexicons = []
-    for left_out in range(_FOLDS + 1):
-        folds = [fold for fold in range(_FOLDS) if fold != left_out]
-        all_toxic, all_clean = (sum(sizes.get((fold, label), 0) for fold in folds) + 1 for label in (1.0, 0.0))
-        chosen = set()
-        for row in counted:
-            t, c = (sum(row[f"n{fold}_{label}"] for fold in folds) for label in (1, 0))
-            if t >= min_docs and (t / all_toxic) >= min_odds * (c + 0.2) / all_clean:
-                chosen.add(row["stem"])
-        lexicons.append(frozenset(chosen))
-    return lexicons
+    return [frozenset(row["stem"] for row in counted if row["chosen"][i]) for i in range(_FOLDS + 1)]
 
 
 class ToxicityModel:

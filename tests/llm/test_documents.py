@@ -16,7 +16,7 @@ from demandcast.llm.mixing import mix_sources
 from demandcast.llm.packing import OpenSequences, pack_documents
 from demandcast.llm.simhash import fingerprint, near_duplicates, tree_links
 from demandcast.llm.token_files import TokenFile, read_token_files, write_token_files
-from demandcast.llm.toxicity import fit_toxicity
+from demandcast.llm.toxicity import fit_toxicity, learned_lexicons
 from tests.llm.samples import DOCS, LONG, ODD, documents
 
 BLANK = str.maketrans("", "", " \t\n\v\f\r")
@@ -185,6 +185,14 @@ def test_lines_stay_repeated_when_many_others_leave(spark, workdir):
     assert {r.doc_id: r.n_dropped for r in index.clean(docs).collect()} == {0: 20_000, 1: 0, 2: 0, 3: 0}
 
 
+def test_lexicon_learns_from_few_toxic_documents(spark):
+    # Made-up texts: 1 % are toxic; the invented word is in 40 % of these and in 0.5 % of the others.
+    rows = [("grumblak river" if i < 8 else "river", 1.0, i % 4) for i in range(20)]
+    rows += [("grumblak river" if i < 10 else "river", 0.0, i % 4) for i in range(1980)]
+    lexicon = learned_lexicons(spark.createDataFrame(rows, "text string, label double, fold int"))[-1]
+    assert "grumblak " in lexicon and "river " not in lexicon
+
+
 def test_toxicity_on_held_out_documents(spark, odd, empty):
     # Made-up sentences; the toxic ones hold insults or invented words with a common beginning.
     rng = random.Random(3)
