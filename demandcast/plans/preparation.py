@@ -1,4 +1,4 @@
-"""Monthly preparation: clean raw trips, cap each month, keep the busiest stations, write monthly files.
+"""Monthly preparation: clean raw trips, cap months and keep the busiest stations if asked to, write monthly files.
 
 The output folder holds one ``yyyyMM_processed.csv`` folder per month, each a CSV folder with a
 header row, so the feature job's file discovery finds them. Rewriting a month replaces only that
@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from demandcast.columns import KEY
 from demandcast.operators import counting
 from demandcast.operators.cleaning import CLEAN_COLUMNS, clean_lines
-from demandcast.operators.lines import matching_lines
+from demandcast.operators.lines import distinct_lines, matching_lines
 from demandcast.session import fresh_folder
 from demandcast.sources.csv_files import write_csv_folder
 from demandcast.sources.tables import read_trip_lines
 from demandcast.sources.versions import new_version
 
 
-def prepare_months(clean: DataFrame, per_month: int = 10_000, stations: int = 3) -> DataFrame:
-    """Per month the earliest ``per_month`` lines, then only lines of the busiest ``stations``."""
-    capped = counting.monthly_cap(clean, per_month).select(*CLEAN_COLUMNS)
+def prepare_months(clean: DataFrame, per_month: int | None = None, stations: int | None = None) -> DataFrame:
+    """Per month the earliest ``per_month`` lines, then only lines of the busiest ``stations``; None keeps all."""
+    capped = (distinct_lines(clean) if per_month is None else counting.monthly_cap(clean, per_month)).select(*CLEAN_COLUMNS)
+    if stations is None:
+        return capped
     top = counting.top_stations(capped, stations).select(KEY)
     return capped.join(F.broadcast(top), KEY, "left_semi")
 
@@ -37,9 +39,8 @@ def write_monthly_files(prepared: DataFrame, out_dir: str) -> list[str]:
     """Write one processed CSV folder per month present, replacing that month only.
 
     Each month's folder holds versions; a rewrite adds a newer version and readers (the feature job's
-    CSV scan included) take the newest. Times are written as ``yyyy-MM-dd HH:mm:ss``. A month holds
-    at most the capped number of lines, so one task writes each month's file; the loop runs once per
-    month present.
+    CSV scan included) take the newest. Times are written as ``yyyy-MM-dd HH:mm:ss``. One task
+    streams each month into one file; the loop runs once per month present.
     """
     months = [r[0] for r in prepared.select("year_month").distinct().orderBy("year_month").collect()]
     staged = os.path.join(out_dir, "_by_month")
@@ -54,10 +55,12 @@ def write_monthly_files(prepared: DataFrame, out_dir: str) -> list[str]:
     return written
 
 
-def monthly_trip_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean, cap each month at 10,000 lines, keep the 3 busiest stations, write monthly files."""
+def monthly_trip_preparation(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, per_month: int | None = None, stations: int | None = None
+) -> DataFrame:
+    """Clean, keep the first ``per_month`` lines a month and the busiest ``stations`` (None: all), write monthly files."""
     out_dir = out_dir or fresh_folder(spark, "monthly_trip_preparation")
-    prepared = prepare_months(clean_lines(matching_lines(read_trip_lines(spark, tables_dir))))
+    prepared = prepare_months(clean_lines(matching_lines(read_trip_lines(spark, tables_dir))), per_month, stations)
     table_path = os.path.join(out_dir, "prepared")
     prepared.write.mode("errorifexists").parquet(table_path)
     result = spark.read.parquet(table_path).select(*CLEAN_COLUMNS)

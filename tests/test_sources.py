@@ -78,7 +78,7 @@ def test_prediction_files_and_missing_folder(spark, tmp_path):
 
 def test_prepared_months_feed_the_feature_job(spark, sf0001, tmp_path):
     from demandcast.plans.preparation import monthly_trip_preparation
-    prepared = monthly_trip_preparation(spark, sf0001, str(tmp_path))
+    prepared = monthly_trip_preparation(spark, sf0001, str(tmp_path), per_month=10_000, stations=3)
     assert prepared.select("start_station_id").distinct().count() <= 3
     assert prepared.groupBy("year_month").count().where(F.col("count") > 10_000).count() == 0
     paths = discover_paths(spark, str(tmp_path / "processed"))
@@ -94,6 +94,13 @@ def test_prepared_months_feed_the_feature_job(spark, sf0001, tmp_path):
     assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_preparation_keeps_all_trips_by_default(spark, sf0001, tmp_path):
+    from demandcast.plans.preparation import monthly_trip_preparation
+    prepared = monthly_trip_preparation(spark, sf0001, str(tmp_path))
+    assert prepared.count() == feature_jobs.hourly_counts(spark, sf0001).agg(F.sum("ride_count")).first()[0]
+    assert prepared.select("start_station_id").distinct().count() > 3
+
+
 def test_feature_job_needs_only_the_trips(spark, sf0001, tmp_path):
     os.symlink(os.path.join(sf0001, "trips.parquet"), tmp_path / "trips.parquet")
     alone = feature_jobs.trip_feature_build(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
@@ -103,7 +110,7 @@ def test_feature_job_needs_only_the_trips(spark, sf0001, tmp_path):
 def test_feature_job_reads_prepared_months(spark, sf0001, tmp_path):
     from demandcast.operators.features import feature_table
     from demandcast.plans.preparation import monthly_trip_preparation
-    prepared = monthly_trip_preparation(spark, sf0001, str(tmp_path))
+    prepared = monthly_trip_preparation(spark, sf0001, str(tmp_path), per_month=10_000, stations=3)
     expected = feature_table(counting.hourly_counts(prepared))
     for cap in (None, 10_000):
         built = feature_jobs.csv_export_feature_build(spark, str(tmp_path / "processed"), cap, str(tmp_path / "out"))
