@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.llm.conversations import conversation_digests, repair_conversations
 from demandcast.llm.exact_dedup import exact_duplicates
+from demandcast.llm.lexical_search import ranked_documents
 from demandcast.llm.line_dedup import LineIndex
 from demandcast.llm.mixing import mix_sources
 from demandcast.llm.packing import pack_documents
@@ -100,3 +102,19 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), count=20)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find items that leaked into the corpus."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return ranked_documents(docs, items, count=20)
+
+
+def conversation_repairs(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The faults of every conversation, the cheapest edits that repair it, and a digest of what they lead to."""
+    report, repaired = repair_conversations(turns, ids)
+    digests = conversation_digests(repaired).withColumnRenamed("conv_id", "_conv_id")
+    return (
+        report.join(digests, F.col("conv_id").eqNullSafe(F.col("_conv_id")), "left")
+        .select(*report.columns, F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+    )
