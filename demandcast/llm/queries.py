@@ -13,6 +13,7 @@ from demandcast.llm.lexical_search import ranked_documents
 from demandcast.llm.line_dedup import LineIndex
 from demandcast.llm.mixing import mix_sources
 from demandcast.llm.packing import pack_documents
+from demandcast.llm.personal_data import KINDS, personal_data
 from demandcast.llm.simhash import near_duplicates
 from demandcast.llm.token_files import read_token_files, write_token_files
 from demandcast.llm.toxicity import fit_toxicity
@@ -118,3 +119,16 @@ def conversation_repairs(turns: DataFrame, ids: DataFrame | None = None) -> Data
         report.join(digests, F.col("conv_id").eqNullSafe(F.col("_conv_id")), "left")
         .select(*report.columns, F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
     )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind the patterns find."""
+    found = personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    by_pattern = F.filter("personal_data", lambda span: span["by_pattern"])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(joined(by_pattern).cast("binary"), 256).alias("base_sha256"),
+        joined(F.col("personal_data")).alias("spans"),
+    )
