@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrow import Rows, slices, texts_of
-from demandcast.llm.tokens import word_encoder
+from demandcast.llm.tokens import KEPT_BYTES, word_encoder
 from demandcast.session import fresh_folder
 
 PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -128,6 +128,7 @@ def pack_documents(
                     yield group
                     group, held = [], 0
         yield group
+        encoder.forget(KEPT_BYTES)
 
     def pack_partition(batches):
         first_id = TaskContext.get().partitionId() << 32

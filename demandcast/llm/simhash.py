@@ -2,7 +2,7 @@
 
 Equal fingerprints are one point, however many documents share them. Points are dealt to shards by their
 exact value in one of ``max_bits + 1`` blocks: two fingerprints that differ in at most ``max_bits`` bits
-agree in some block, so some shard holds both. Within a shard a vantage-point tree partitions the points by
+agree in some block, so some shard holds both. A large shard is divided again by its other bits. Within a shard a vantage-point tree partitions the points by
 their distance from a vantage point; by the triangle inequality only points within ``max_bits`` of the
 boundary have neighbours across it, and only they are looked up on the other side.
 """
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrow import batched
@@ -114,7 +114,42 @@ def _shard_links(max_bits: int):
     return lambda batches: batched(links(batches), _LINKS_ARROW)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+def _blocks(bits: Column, low: int, high: int, count: int) -> Column:
+    """An array of ``number, value`` for ``count`` about equal blocks of the bits from ``low`` to ``high``."""
+    edges = [low + (high - low) * i // count for i in range(count + 1)]
+    return F.array(*[
+        F.struct(F.lit(i).alias("number"), F.shiftrightunsigned(F.shiftleft(bits, 64 - end), 64 - end + start).alias("value"))
+        for i, (start, end) in enumerate(zip(edges, edges[1:]))
+    ])
+
+
+def _shards(points: DataFrame, max_bits: int, shard_points: int) -> DataFrame:
+    """``block, value, fingerprint, node``: every point once for each of its blocks.
+
+    A shard of more than ``shard_points`` points is divided in the same way by the bits outside its block.
+    """
+    width = 64 // (max_bits + 1)
+    dealt = points.select("fingerprint", "node", F.explode(_blocks(F.col("fingerprint"), 0, width * (max_bits + 1), max_bits + 1)).alias("shard")).select(
+        F.col("shard.number").alias("block"), F.col("shard.value").alias("value"), "fingerprint", "node"
+    )
+    # At most 4 large shards for every `shard_points` points.
+    large = [(r["block"], r["value"]) for r in dealt.groupBy("block", "value").count().where(F.col("count") > shard_points).select("block", "value").collect()]
+    if not large:
+        return dealt
+    named = F.broadcast(points.sparkSession.createDataFrame(large, "block int, value long"))
+    # The bits after the block, then those before it.
+    turned = F.col("fingerprint")
+    for block in range(1, max_bits + 1):
+        at = width * block
+        turned = F.when(F.col("block") == block, F.shiftleft("fingerprint", 64 - at).bitwiseOR(F.shiftrightunsigned("fingerprint", at))).otherwise(turned)
+    divided = (
+        dealt.join(named, ["block", "value"]).select("block", "value", "fingerprint", "node", F.explode(_blocks(turned, width, 64, max_bits + 1)).alias("part"))
+        .select((F.col("block") + (max_bits + 1) * (1 + F.col("part.number"))).alias("block"), F.shiftleft("value", 64 - width).bitwiseOR(F.col("part.value")).alias("value"), "fingerprint", "node")
+    )
+    return dealt.join(named, ["block", "value"], "left_anti").unionByName(divided)
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, shard_points: int = 1_000_000) -> DataFrame:
     """One row per document: ``doc_id, fingerprint, component_id``.
 
     Fingerprints link when at most ``max_bits`` bits differ; ``component_id`` is the smallest ``doc_id``
@@ -124,15 +159,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     spark = docs.sparkSession
     marked = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), fingerprints(shingle_words)("text").alias("fingerprint"))
     marked = materialise(marked, fresh_folder(spark, "fingerprints"))
-    points = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    edges = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
-    blocks = F.array(*[
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low).alias("value"))
-        for i, (low, high) in enumerate(zip(edges, edges[1:]))
-    ])
+    points = materialise(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), fresh_folder(spark, "points"))
     links = (
-        points.select("fingerprint", "node", F.explode(blocks).alias("shard"))
-        .select("shard.block", "shard.value", "fingerprint", "node")
+        _shards(points, max_bits, shard_points)
         .repartition("block", "value")
         .sortWithinPartitions("block", "value")
         .mapInArrow(_shard_links(max_bits), "a long, b long")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.arrow import Rows, slices, texts_of
 from demandcast.llm.stores import Window, create
-from demandcast.llm.tokens import word_encoder
+from demandcast.llm.tokens import KEPT_BYTES, word_encoder
 from demandcast.session import fresh_folder
 
 # The zstandard seekable format: magic numbers, and the flag for checksums in the footer.
@@ -109,6 +109,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 1, low
                         writer = TokenFileWriter(stream)
                     writer.add(doc_ids[i], ids + end)
                     total += len(ids) // 4 + 1
+        encoder.forget(KEPT_BYTES)
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "path": path, "n_tokens": total}])

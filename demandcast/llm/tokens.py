@@ -13,6 +13,8 @@ import os
 import re
 from array import array
 
+# What a worker process keeps of its encoder between tasks, when other work may need the memory.
+KEPT_BYTES = 48 << 20
 # White space as tokenizer patterns see it: Python's \s also holds the separators 0x1C to 0x1F.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 # A word keeps the space before it; of several white-space characters, the last may belong to the next word.
@@ -30,7 +32,7 @@ class WordEncoder:
     Strings of special tokens in a text count as ordinary text.
     """
 
-    def __init__(self, path: str, lower_case_words: bool, cache_bytes: int = 160 << 20):
+    def __init__(self, path: str, lower_case_words: bool, cache_bytes: int = 128 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
         from tokenizers import Tokenizer
 
@@ -45,7 +47,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self._size > self._limit:
-            self._ids, self._size = {}, 0
+            self.forget(self._limit // 3)
         pieces = [self._split(text) for text in texts]
         new = set().union(*pieces).difference(self._ids)
         marked = [p for p in new if p[-1:] in self._marks and p[-2:-1].isalpha() and p[-2:-1].isascii()]
@@ -55,6 +57,14 @@ class WordEncoder:
             self._keep(piece, self._ids[piece[:-1]] + self._marks[piece[-1:]])
         return [b"".join(map(self._ids.__getitem__, p)) for p in pieces]
 
+    def forget(self, keep_bytes: int) -> None:
+        """Keep only the pieces that were seen first, which are mostly the frequent ones."""
+        old, self._ids, self._size = self._ids, {}, 0
+        for piece, ids in old.items():
+            self._keep(piece, ids)
+            if self._size > keep_bytes:
+                break
+
     def _add(self, new: list) -> None:
         plain = [p.decode() for p in new] if new and isinstance(new[0], bytes) else new
         for piece, encoding in zip(new, self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)):

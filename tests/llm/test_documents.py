@@ -121,6 +121,8 @@ def test_near_duplicates_match_all_pairs(spark, odd, empty):
     group = {i: i for i in marks}
     for _ in marks:
         group = {i: min(group[j] for j in marks if (marks[i] ^ marks[j]).bit_count() <= 3) for i in marks}
+    divided = near_duplicates(documents(spark, rows), shard_points=3)
+    assert {r.doc_id: r.component_id for r in divided.collect()} == group
     found = near_duplicates(documents(spark, rows)).collect()
     assert {r.doc_id: r.component_id for r in found} == group
     assert {r.doc_id: r.fingerprint & (2**64 - 1) for r in found} == marks
@@ -152,8 +154,10 @@ def test_vantage_point_tree_connects_what_all_pairs_connect():
 
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 199), (199, 200)]
-    found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 199: 199, 200: 199}
+    for links_per_task in (20, 500_000):
+        found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long"), links_per_task).collect()}
+        assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 199: 199, 200: 199}
+    assert components(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
 
 
 def test_lines_go_and_come_back(spark, odd, empty, workdir):
