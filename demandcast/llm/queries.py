@@ -66,11 +66,12 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all pages to WARC archives and report every record read back from them."""
-    records = read_archives(spark, write_archives(read_table(spark, tables_dir, "pages"))).where("problem is null")
+    """Write all pages to WARC archives and report every record read back from them; damage in them is an error."""
+    records = read_archives(spark, write_archives(read_table(spark, tables_dir, "pages")))
     page = lambda column: F.split(column, ":")[2].try_cast("long")
+    damage = F.raise_error(F.concat_ws(" ", F.lit("damaged archive"), "path", F.lit("at byte"), "offset", "problem"))
     return records.select(
-        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+        F.when(F.col("problem").isNull(), page("record_id")).otherwise(damage.cast("long")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
 
 

@@ -24,7 +24,7 @@ def create(folder: str, suffix: str):
     return store.open_output_stream(inner, compression=None), path
 
 
-class Window:
+class Stretch:
     """Random access to a file through one buffered stretch, for readers that mostly move forwards."""
 
     def __init__(self, path: str, stretch: int = 4 << 20):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrow import Rows, slices, texts_of
-from demandcast.llm.stores import Window, create
+from demandcast.llm.stores import Stretch, create
 from demandcast.llm.tokens import KEPT_BYTES, word_encoder
 from demandcast.session import fresh_folder
 
@@ -60,7 +60,7 @@ class TokenFile:
     """A token file opened for reading."""
 
     def __init__(self, path: str):
-        self._file = Window(path)
+        self._file = Stretch(path)
         end = self._file.size
         footer = np.frombuffer(self._file.read(end - _FOOTER.itemsize, _FOOTER.itemsize), _FOOTER)[0]
         if footer["magic"] != SEEKABLE_MAGIC:

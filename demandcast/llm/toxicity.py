@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ _DISGUISED = re.compile(r"\b[^\W\d_]+[0-9@$!*|]+[^\W\d_]+\b").findall
 _UNDISGUISE = str.maketrans("013457@$!|", "oieastasii")
 _STARRED = {re.sub("[aeiou]", "*", w) for w in INSULTS}
 _NEAR = 5
+_PIECE = 1_000_000
+_SPACE = re.compile(r"\s")
 _STEM_LENGTHS = (4, 5, 6)
 _FOLDS = 4
 _LETTERS = np.array([chr(i).isupper() for i in range(256)])
@@ -59,25 +62,49 @@ def _listed(word: str, lexicon: frozenset[str]) -> bool:
     return word + " " in lexicon or any(word[:n] in lexicon for n in _STEM_LENGTHS)
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """A text in pieces of about a million characters that end at white space."""
+    start = 0
+    while len(text) - start > _PIECE and (space := _SPACE.search(text, start + _PIECE)):
+        yield text[start : space.start()]
+        start = space.start()
+    yield text[start:]
+
+
+def _count_near(insults: np.ndarray, people: np.ndarray) -> int:
+    """How many insults stand at most ``_NEAR`` words from a second-person word; both are sorted positions."""
+    if not len(insults) or not len(people):
+        return 0
+    after = np.searchsorted(people, insults)
+    nearest = np.minimum(np.abs(insults - people[np.maximum(after - 1, 0)]), np.abs(insults - people[np.minimum(after, len(people) - 1)]))
+    return int((nearest <= _NEAR).sum())
+
+
 def text_features(text: str, lexicon: frozenset[str]) -> list[float]:
     """The values of ``FEATURES`` for one whole text; all 0 for an empty one."""
-    counts = np.bincount(np.frombuffer(text.encode("latin-1", "replace"), np.uint8), minlength=256)
-    words = _WORDS(text)
-    low = [w.lower() for w in words]
-    disguised = _DISGUISED(text.lower())
-    spelled = sum(w.translate(_UNDISGUISE) in INSULTS or re.sub("[aeiou]", "*", w) in _STARRED for w in disguised)
-    at = [i for i, w in enumerate(low) if w in INSULTS]
-    you = np.array([i for i, w in enumerate(low) if w in SECOND_PERSON])
-    near = int(sum(np.abs(you - i).min() <= _NEAR for i in at)) if at and len(you) else 0
-    n, chars = max(1, len(words)), max(1, len(text))
-    hits = len(at) + spelled
-    counted = Counter(low)
+    chars, counted, words, shouted, masked, spelled = np.zeros(256, np.int64), Counter(), 0, 0, 0, 0
+    insults, people = [], []
+    for piece in _pieces(text):
+        chars += np.bincount(np.frombuffer(piece.encode("latin-1", "replace"), np.uint8), minlength=256)
+        own = _WORDS(piece)
+        low = [w.lower() for w in own]
+        disguised = _DISGUISED(piece.lower())
+        spelled += sum(w.translate(_UNDISGUISE) in INSULTS or re.sub("[aeiou]", "*", w) in _STARRED for w in disguised)
+        insults.append(np.array([i for i, w in enumerate(low, words) if w in INSULTS], np.int64))
+        people.append(np.array([i for i, w in enumerate(low, words) if w in SECOND_PERSON], np.int64))
+        shouted += sum(len(w) > 2 and w.isupper() for w in own)
+        masked += len(disguised)
+        words += len(own)
+        counted.update(low)
+    insults, people = np.concatenate(insults), np.concatenate(people)
+    n, length = max(1, words), max(1, len(text))
+    hits = len(insults) + spelled
     learned = [k for w, k in counted.items() if _listed(w, lexicon)] if lexicon else []
     return [
         float(sum(learned)), sum(learned) / n, float(len(learned)),
-        float(hits), hits / n, float(near), len(you) / n, counts[_LETTERS].sum() / chars,
-        sum(len(w) > 2 and w.isupper() for w in words) / n, counts[_MARKS].sum() / chars,
-        counts[33] / chars, len(disguised) / n, float(spelled), math.log1p(len(words)),
+        float(hits), hits / n, float(_count_near(insults, people)), len(people) / n, chars[_LETTERS].sum() / length,
+        shouted / n, chars[_MARKS].sum() / length,
+        chars[33] / length, masked / n, float(spelled), math.log1p(words),
     ]
 
 

@@ -15,12 +15,13 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrow import Rows
-from demandcast.llm.stores import Window, create
+from demandcast.llm.stores import Stretch, create
 from demandcast.session import fresh_folder
+from demandcast.sources.tables import materialise
 
 _GZIP, _VERSION, _END = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 _CHUNK = 1 << 18
@@ -165,22 +166,29 @@ def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", min_rev
 
     Of payloads that are equal and have at least ``min_revisit_bytes`` bytes, the one with the smallest
     ``page_id`` is a response and the others refer to it; of rows that share this id one is the response.
-    Null html is an empty payload. Record ids are ``urn:page:<page_id>:<row>``.
+    Null html is an empty payload. Record ids are ``urn:page:<page_id>:<sha1>:<copy>``; copies are rows that share
+    both id and payload.
     """
-    folder = fresh_folder(pages.sparkSession, "archives")
+    spark = pages.sparkSession
+    folder = fresh_folder(spark, "archives")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    # Rows keep the number that the scan gives them, so that equal page ids stay apart.
-    numbered = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload")).select(
-        "*", F.sha1("payload").alias("sha1"), F.monotonically_increasing_id().alias("row")
-    )
+    keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
+    # Which page shows a payload first is settled without the payloads, so that a common one is no hot key.
+    shown = keyed.where(F.length("payload") >= min_revisit_bytes).select("sha1", "page_id").distinct()
+    shown = materialise(shown, fresh_folder(spark, "payload-pages"))
     firsts = (
-        numbered.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("sha1").agg(F.count("*").alias("n"), F.min(F.struct(F.col("page_id").isNull(), "page_id", "row")).alias("first"))
-        .where("n > 1")
-        .select("sha1", F.col("first.page_id").alias("first_id"), F.col("first.row").alias("first_row"))
+        shown.groupBy("sha1").agg(F.count("*").alias("n"), F.min(F.struct(F.col("page_id").isNull(), "page_id")).alias("first"))
+        .where("n > 1").select("sha1", F.col("first.page_id").alias("first_id"))
+    )
+    later = (
+        shown.join(firsts, "sha1").where(~F.col("page_id").eqNullSafe(F.col("first_id")))
+        .select(F.col("sha1").alias("later_sha1"), F.col("page_id").alias("later_id"), "first_id", F.lit(True).alias("later"))
     )
-    refers = F.when(F.col("first_row") != F.col("row"), F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("first_id").cast("string"), F.lit("")), "first_row"))
-    own = F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), "row")
+    same_page = Window.partitionBy("sha1", "page_id").orderBy("url")
+    rows = keyed.join(later, (F.col("sha1") == F.col("later_sha1")) & F.col("page_id").eqNullSafe(F.col("later_id")), "left").withColumn("copy", F.row_number().over(same_page) - 1)
+    name = lambda page, copy: F.concat_ws(":", F.lit("urn:page"), F.coalesce(page.cast("string"), F.lit("")), "sha1", copy)
+    repeated = F.col("later").isNotNull() | ((F.col("copy") > 0) & (F.length("payload") >= min_revisit_bytes))
+    refers = F.when(repeated, name(F.when(F.col("later"), F.col("first_id")).otherwise(F.col("page_id")), F.lit("0")))
 
     def write(batches) -> Iterator[pa.RecordBatch]:
         stream, paths, written = None, [], 0
@@ -200,8 +208,8 @@ def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", min_rev
             stream.close()
             yield pa.RecordBatch.from_pydict({"path": paths})
 
-    rows = numbered.join(firsts, "sha1", "left").select(own.alias("record_id"), "url", refers.alias("refers_to"), "payload").mapInArrow(write, "path string").collect()
-    return [r["path"] for r in rows]
+    written = rows.select(name(F.col("page_id"), F.col("copy")).alias("record_id"), "url", refers.alias("refers_to"), "payload").mapInArrow(write, "path string")
+    return [r["path"] for r in written.collect()]
 
 
 def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -217,7 +225,7 @@ def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
     def read(batches) -> Iterator[pa.RecordBatch]:
         out = Rows(_RECORDS_ARROW)
         for path in (p for b in batches for p in b.column(0).to_pylist()):
-            archive = Window(path)
+            archive = Stretch(path)
             for at, end, fields, length, payload, problem in salvage(archive.read, archive.size):
                 f = fields or {}
                 digest = f.get("warc-payload-digest")

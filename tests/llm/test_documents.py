@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from array import array
 from collections import Counter
 
@@ -16,7 +17,7 @@ from demandcast.llm.mixing import mix_sources
 from demandcast.llm.packing import OpenSequences, pack_documents
 from demandcast.llm.simhash import fingerprint, near_duplicates, tree_links
 from demandcast.llm.token_files import TokenFile, read_token_files, write_token_files
-from demandcast.llm.toxicity import fit_toxicity, learned_lexicons
+from demandcast.llm.toxicity import FEATURES, fit_toxicity, learned_lexicons, text_features
 from tests.llm.samples import DOCS, LONG, ODD, documents
 
 BLANK = str.maketrans("", "", " \t\n\v\f\r")
@@ -216,3 +217,17 @@ def test_toxicity_on_held_out_documents(spark, odd, empty):
     assert found.columns == [*odd.columns, "score"] and all(0 <= r.score <= 1 for r in found.collect())
     unlabelled = fit_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.score for r in unlabelled.score(odd).collect()} == {0.0}
+
+
+def test_features_of_a_long_text_take_linear_time(monkeypatch):
+    words = ["you", "idiot", "river", "m0ron", "SHOUTED", "quiet,"]
+    text = " ".join(random.Random(7).choices(words, k=20_000))
+    whole = text_features(text, frozenset(["idiot "]))
+    low = [w.lower() for w in re.findall("[a-zA-Z]+", text)]
+    near = sum(w == "idiot" and "you" in low[max(0, i - 5) : i + 6] for i, w in enumerate(low))
+    assert whole[FEATURES.index("insults_near_you")] == near
+    monkeypatch.setattr("demandcast.llm.toxicity._PIECE", 1000)
+    assert text_features(text, frozenset(["idiot "])) == whole
+    started = time.monotonic()
+    text_features("you idiot " * 400_000, frozenset())
+    assert time.monotonic() - started < 30

@@ -42,6 +42,20 @@ def test_archives_round_trip_with_revisits(spark):
     assert write_archives(spark.createDataFrame([], PAGES)) == [] and read_archives(spark, []).count() == 0
 
 
+def test_every_payload_survives_a_shuffled_input(spark):
+    rows = [(i, f"http://p/{i}", f"text {i % 100}" if i % 3 else "common", "x", "x") for i in range(5000)] + [(7, "http://p/7", "text 7", "x", "x")] * 3
+    pages = spark.createDataFrame(rows, PAGES).repartition(7, "page_id")
+    found = read_archives(spark, write_archives(pages)).collect()
+    responses = {r.payload: r for r in found if r.record_type == "response"}
+    assert len(found) == len(rows) == len({r.record_id for r in found}) and len(responses) == sum(r.record_type == "response" for r in found)
+    first = {}
+    for page_id, _, html, *_ in rows:
+        first[html.encode()] = min(page_id, first.get(html.encode(), page_id))
+    assert {payload: int(r.record_id.split(":")[2]) for payload, r in responses.items()} == first
+    by_digest = {r.payload_digest: r.record_id for r in responses.values()}
+    assert all(r.refers_to == by_digest[r.payload_digest] for r in found if r.record_type == "revisit")
+
+
 @pytest.mark.parametrize("compressed", [True, False])
 def test_reader_recovers_after_damage(compressed):
     # The bytes between records and inside one of them are corrupted on purpose.
