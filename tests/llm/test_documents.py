@@ -18,6 +18,7 @@ from demandcast.llm.packing import OpenSequences, pack_documents
 from demandcast.llm.simhash import fingerprint, near_duplicates, tree_links
 from demandcast.llm.token_files import TokenFile, read_token_files, write_token_files
 from demandcast.llm.toxicity import FEATURES, fit_toxicity, learned_lexicons, text_features
+from demandcast.sources.tables import materialise
 from tests.llm.samples import DOCS, LONG, ODD, documents
 
 BLANK = str.maketrans("", "", " \t\n\v\f\r")
@@ -190,6 +191,41 @@ def test_lines_stay_repeated_when_many_others_leave(spark, workdir):
     assert {r.doc_id: r.n_dropped for r in index.clean(docs).collect()} == {0: 20_000, 1: 0, 2: 0, 3: 0}
 
 
+def test_stopped_changes_of_lines_can_be_repeated(spark, workdir, monkeypatch):
+    text = "This line is in every document of the index, so it goes.\n"
+    docs = documents(spark, [(i, text + f"own {i}", "a") for i in range(6)])
+    index = LineIndex(spark, workdir + "/lines", min_docs=2, shards=4)
+    writes = 5
+
+    def stopping_after(steps):
+        done = []
+
+        def write(df, path):
+            if len(done) == steps:
+                raise InterruptedError
+            done.append(path)
+            return materialise(df, path)
+
+        return write
+
+    def repeat_until_done(change, steps):
+        for step in range(steps):
+            monkeypatch.setattr("demandcast.llm.line_dedup.materialise", stopping_after(step))
+            with pytest.raises(InterruptedError):
+                change()
+        monkeypatch.setattr("demandcast.llm.line_dedup.materialise", materialise)
+        change()
+
+    repeat_until_done(lambda: index.insert(docs.where("doc_id < 3")), writes)
+    index.insert(docs.where("doc_id < 3"))  # nothing is counted twice
+    repeat_until_done(lambda: index.insert(docs.where("doc_id >= 2")), writes)
+    assert [(r.docs, r.keeper) for r in index.repeated().collect()] == [(6, 5)]
+    repeat_until_done(lambda: index.delete(docs.where("doc_id in (0, 5)")), writes - 1)
+    assert [(r.docs, r.keeper) for r in index.repeated().collect()] == [(4, 4)]
+    index.delete(docs)
+    assert index.repeated().count() == 0 and {r.n_dropped for r in index.clean(docs).collect()} == {0}
+
+
 def test_lexicon_learns_from_few_toxic_documents(spark):
     # Made-up texts: 1 % are toxic; the invented word is in 40 % of these and in 0.5 % of the others.
     rows = [("grumblak river" if i < 8 else "river", 1.0, i % 4) for i in range(20)]
