@@ -68,26 +68,33 @@ class CentroidGraph:
         self._links = np.concatenate(near)
         self._entries = np.unique(np.linspace(0, count - 1, min(entries, count)).astype(int))
 
-    def _distances(self, vectors: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return np.maximum(0, (vectors**2).sum(axis=1)[:, None] + self._square[at] - 2 * np.einsum("nd,nkd->nk", vectors, self.centroids[at]))
-
     def nearest(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centroids of each vector and their squared distances, nearest first."""
-        width = min(width, len(self.centroids))
-        beam = np.tile(self._entries, (len(vectors), 1))
-        last = None
+        """The nearest centroids of each vector that the walk reaches, and their squared distances, nearest first.
+
+        The walk goes on from the ``width`` nearest ones so far, until their links lead to no nearer one.
+        """
+        count, square = len(self.centroids), (vectors**2).sum(axis=1)
+        width, rows = min(width, count), np.arange(len(vectors))[:, None]
+        distance = np.full((len(vectors), count), np.inf)
+        ahead = np.zeros(distance.shape, bool)
+        ahead[:, self._entries] = True
+        beam = np.empty((len(vectors), 0), np.int64)
         while True:
-            reached = np.sort(np.concatenate([beam, self._links[beam].reshape(len(vectors), -1)], axis=1), axis=1)
-            distance = self._distances(vectors, reached)
-            distance[:, 1:][reached[:, 1:] == reached[:, :-1]] = np.inf
-            order = np.argsort(distance, axis=1, kind="stable")[:, :width]
-            beam, best = np.take_along_axis(reached, order, axis=1), np.take_along_axis(distance, order, axis=1)
-            if last is not None and (beam == last).all():
-                return beam, best
-            last = beam
+            row, at = np.nonzero(ahead & np.isinf(distance))  # every centroid is measured once
+            for start in range(0, len(row), 65_536):
+                r, c = row[start : start + 65_536], at[start : start + 65_536]
+                distance[r, c] = np.maximum(0, square[r] + self._square[c] - 2 * np.einsum("nd,nd->n", vectors[r], self.centroids[c]))
+            last, beam = beam, np.sort(np.argpartition(distance, width - 1, axis=1)[:, :width], axis=1)
+            if np.array_equal(beam, last):
+                break
+            ahead[:] = False
+            ahead[rows[:, :, None], self._links[beam]] = True
+        best = np.take_along_axis(distance, beam, axis=1)
+        order = np.argsort(best, axis=1, kind="stable")
+        return np.take_along_axis(beam, order, axis=1), np.take_along_axis(best, order, axis=1)
 
     def ranked(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """As ``nearest``, but measured against every centroid, for widths at which links save nothing."""
+        """As ``nearest``, but measured against every centroid."""
         distance = np.maximum(0, (vectors**2).sum(axis=1)[:, None] + self._square - 2 * vectors @ self.centroids.T)
         order = np.argsort(distance, axis=1, kind="stable")[:, :width]
         return order, np.take_along_axis(distance, order, axis=1)
@@ -95,7 +102,7 @@ class CentroidGraph:
 
 def _route(graph: CentroidGraph, longest: float, as_query: bool, width: int, ratio: float):
     """Rows for every list that a point or a query belongs to."""
-    find, rows = graph.ranked if as_query else graph.nearest, max(1, 16_384 // max(32, width))
+    rows = max(1, min(1024, (1 << 21) // len(graph.centroids)))
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +110,8 @@ def _route(graph: CentroidGraph, longest: float, as_query: bool, width: int, rat
                 part = batch.slice(start, rows)
                 vectors = _matrix(part.column(1))
                 room = np.zeros(len(vectors)) if as_query else np.sqrt(np.maximum(0, longest - (vectors**2).sum(axis=1)))
-                lists, distance = find(np.c_[vectors, room], width)
+                lists, distance = graph.nearest(np.c_[vectors, room], max(32, width))
+                lists, distance = lists[:, :width], distance[:, :width]
                 row, column = np.nonzero(np.isfinite(distance) & (distance <= ratio**2 * (distance[:, :1] + _TINY)))
                 taken = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(lists[row, column], pa.int32()), taken.column(0), taken.column(1)], schema=_ROUTED_ARROW)
@@ -191,8 +199,8 @@ def _points(vectors: DataFrame, count: int) -> DataFrame:
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, count: int = 20, sample_rows: int = 20_000, list_points: int = 400,
-    max_lists: int = 4096, copies: int = 4, copy_ratio: float = 1.1, probes: int = 32, probe_ratio: float = 1.4,
+    vectors: DataFrame, queries: DataFrame, count: int = 20, sample_rows: int = 131_072, list_points: int = 400,
+    max_lists: int = 16_384, copies: int = 4, copy_ratio: float = 1.1, probes: int = 32, probe_ratio: float = 1.4,
     recall: float = 0.95, measured_queries: int = 256,
 ) -> DataFrame:
     """The ``count`` nearest vectors found for every query: ``query_id, rank, vec_id, score``.
@@ -200,7 +208,7 @@ def nearest_vectors(
     ``vectors`` has ``vec_id, embedding``; ``queries`` has the ``vec_id`` of those to search for, which are not
     their own neighbours. Ties go to the smaller id. Null or zero vectors, vectors with a null or non-finite
     component and vectors whose length is not the most frequent one take no part; a repeated id with the same
-    vector counts once. Centroids are fitted on at most ``sample_rows`` vectors; every vector is in a list.
+    vector counts once. Centroids are fitted on about ``sample_rows`` vectors at most; every vector is in a list.
     A query reads ``probes`` lists within ``probe_ratio``, and more where ``measured_queries`` of the queries show
     that it takes more to find ``recall`` of the true neighbours.
     """
@@ -221,9 +229,12 @@ def nearest_vectors(
 
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     longest = marked.agg(F.max(square)).first()[0]
-    sample = np.array([r[0] for r in placed.orderBy(F.xxhash64("point")).limit(sample_rows).select("embedding").collect()], np.float64)
+    total = points.count()
+    share = min(1.0, sample_rows / max(1, total))  # a hash of the point decides, so every run has the same sample
+    chosen = placed.where(F.pmod(F.xxhash64("point"), F.lit(1 << 30)) < int(share * (1 << 30)) + (share == 1)).select("embedding").toArrow()
+    sample = _matrix(chosen["embedding"])
     room = np.sqrt(np.maximum(0, longest - (sample**2).sum(axis=1)))
-    lists = int(min(max_lists, max(1, points.count() // list_points), max(1, len(sample) // 8)))
+    lists = int(min(max_lists, max(1, total // list_points), max(1, len(sample) // 8)))
     graph = CentroidGraph(balanced_centroids(np.c_[sample, room], lists))
 
     asked = marked.join(queries.select("vec_id").distinct(), "vec_id").select("vec_id", "same", "other").join(
