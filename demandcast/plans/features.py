@@ -202,4 +202,4 @@ def feature_file_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def model_input_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model inputs of the feature table, in table order, numbered from 0."""
-    return features.model_inputs(written_feature_table(spark, tables_dir, fresh_folder(spark, "model_inputs")))
+    return features.model_inputs(feature_table(spark, tables_dir))  # only its column names: nothing is computed

@@ -1,16 +1,12 @@
 """Incremental upkeep of the hourly station count table, merging every newly landed export file once.
 
-State is a folder of numbered parts: ``delta/v=<n>-<id>/`` holds one merge's station-hour counts
-together with a record naming each merged file, written by a single Spark write;
-``snapshot/v=<n>-<id>/`` holds the summed table and the records of every file merged up to part
-``n``. A part counts once its ``_SUCCESS`` marker exists. The table is the newest complete snapshot
-plus the complete deltas after it, summed per station-hour; the merged files are the records among
-them.
-
-Merging a file therefore costs a pass over that file, not a rewrite of the table; every
-``compact_every`` deltas a new snapshot folds them in. A stop at any point leaves either a complete
-part or an ignored incomplete one, so a rerun merges each file exactly once, and a rerun after
-completion finds nothing pending. Nothing is ever rewritten or removed.
+Counts are kept per merge: ``v=<time>-<id>/`` is plain Parquet with the station-hour counts of the files merged
+together and a record naming each of them, written by a single Spark write. The count table is the sum over all
+merges whose write completed, and the merged files are the records among them. An export file holds the trips of
+one month, with a few late ones, so all merges together have hardly more rows than the table itself.
+
+A stop at any point leaves a complete merge or one that is ignored, so a rerun merges each file exactly once, and a
+rerun after completion finds nothing pending. Nothing is rewritten or removed.
 """
 
 from __future__ import annotations
@@ -25,9 +21,8 @@ from demandcast.columns import HOURLY_SCHEMA, KEY, LABEL, PROCESSED_PATTERN, TIM
 from demandcast.functions.paths import name_matches
 from demandcast.operators.counting import hourly_counts_from_lines
 from demandcast.session import fresh_folder
-from demandcast.sources import files
 from demandcast.sources.tables import read_table, read_trip_lines
-from demandcast.sources.versions import complete_versions, new_version, newest_version, version_number
+from demandcast.sources.versions import complete_versions, new_version
 
 PART_SCHEMA = T.StructType(HOURLY_SCHEMA.fields + [
     T.StructField("_file", T.StringType()),
@@ -35,21 +30,10 @@ PART_SCHEMA = T.StructType(HOURLY_SCHEMA.fields + [
 ])
 
 
-def _next_number(spark: SparkSession, state_dir: str) -> int:
-    """One more than the number of any part, complete or not."""
-    names = [n for kind in ("delta", "snapshot") for n in files.child_names(spark, os.path.join(state_dir, kind)) if n.startswith("v=")]
-    return max(map(version_number, names), default=0) + 1
-
-
-def _state_rows(spark: SparkSession, state_dir: str) -> tuple[DataFrame, list[str]]:
-    """Rows of the newest complete snapshot and of the complete deltas after it; those deltas, newest first."""
-    snapshot = newest_version(spark, os.path.join(state_dir, "snapshot"))
-    base = version_number(snapshot) if snapshot else 0
-    deltas = [path for path in complete_versions(spark, os.path.join(state_dir, "delta")) if version_number(path) > base]
-    paths = deltas + ([snapshot] if snapshot else [])
-    if not paths:
-        return spark.createDataFrame([], PART_SCHEMA), []
-    return spark.read.schema(PART_SCHEMA).parquet(*paths), deltas
+def _merged_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Counts and file records of every merge that completed."""
+    paths = list(complete_versions(spark, state_dir))
+    return spark.read.schema(PART_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], PART_SCHEMA)
 
 
 def _counts_part(counts: DataFrame) -> DataFrame:
@@ -57,20 +41,11 @@ def _counts_part(counts: DataFrame) -> DataFrame:
                          F.lit(None).cast("timestamp_ntz").alias("_modified_at"))
 
 
-def _fold(rows: DataFrame) -> DataFrame:
-    """Counts summed per station-hour, plus one record row per merged file."""
-    counts = rows.where(F.col("_file").isNull()).groupBy(KEY, TIME).agg(F.sum(LABEL).cast("long").alias(LABEL))
-    records = rows.where(F.col("_file").isNotNull()).dropDuplicates(["_file"])
-    return _counts_part(counts).unionByName(records)
-
-
 def read_state(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(count table, merged files) as of the newest complete parts."""
-    rows, _ = _state_rows(spark, state_dir)
-    folded = _fold(rows)
-    table = folded.where(F.col("_file").isNull()).select(KEY, TIME, LABEL)
-    merged = folded.where(F.col("_file").isNotNull()).select(
-        F.col("_file").alias("path"), F.col("_modified_at").alias("modified_at"))
+    """(count table, merged files) as of the newest complete merge."""
+    rows = _merged_rows(spark, state_dir)
+    table = rows.where(F.col("_file").isNull()).groupBy(KEY, TIME).agg(F.sum(LABEL).cast("long").alias(LABEL))
+    merged = rows.where(F.col("_file").isNotNull()).select(F.col("_file").alias("path"), F.col("_modified_at").alias("modified_at"))
     return table, merged
 
 
@@ -92,30 +67,15 @@ def file_delta(spark: SparkSession, raw: DataFrame, chunk: list[tuple[str, objec
     return _counts_part(counts).unionByName(records)
 
 
-def compact(spark: SparkSession, state_dir: str) -> None:
-    """Fold the newest snapshot and the deltas after it into a new snapshot."""
-    rows, deltas = _state_rows(spark, state_dir)
-    if deltas:
-        _fold(rows).write.parquet(new_version(os.path.join(state_dir, "snapshot"), version_number(deltas[0])))
-
-
 def upsert_files(spark: SparkSession, raw: DataFrame, listing: DataFrame, state_dir: str,
-                 max_files: int | None = None, files_per_part: int = 1000, compact_every: int = 16) -> int:
+                 max_files: int | None = None, files_per_merge: int = 1000) -> int:
     """Merge pending files in landing order; returns how many were merged.
 
-    Up to ``files_per_part`` files are counted in one pass over the lines and make up one delta, which
-    counts as merged as a whole.
+    Up to ``files_per_merge`` files are counted in one pass over the lines and count as merged as a whole.
     """
-    _, merged = read_state(spark, state_dir)
-    todo = pending_files(listing, merged)
-    if max_files is not None:
-        todo = todo[:max_files]
-    for start in range(0, len(todo), files_per_part):
-        chunk = todo[start:start + files_per_part]
-        part = new_version(os.path.join(state_dir, "delta"), _next_number(spark, state_dir))
-        file_delta(spark, raw, chunk).write.parquet(part)
-    if len(_state_rows(spark, state_dir)[1]) >= compact_every:
-        compact(spark, state_dir)
+    todo = pending_files(listing, read_state(spark, state_dir)[1])[:max_files]
+    for start in range(0, len(todo), files_per_merge):
+        file_delta(spark, raw, todo[start:start + files_per_merge]).write.parquet(new_version(state_dir))
     return len(todo)
 
 

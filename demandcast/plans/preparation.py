@@ -39,8 +39,8 @@ def write_monthly_files(prepared: DataFrame, out_dir: str) -> list[str]:
     """Write one processed CSV folder per month present, replacing that month only.
 
     Each month's folder holds versions; a rewrite adds a newer version and readers (the feature job's
-    CSV scan included) take the newest. Times are written as ``yyyy-MM-dd HH:mm:ss``. One task
-    streams each month into one file; the loop runs once per month present.
+    CSV scan included) take the newest. Times are written as ``yyyy-MM-dd HH:mm:ss``. As many tasks as a
+    month's size needs write its files; the loop runs once per month present.
     """
     months = [r[0] for r in prepared.select("year_month").distinct().orderBy("year_month").collect()]
     staged = os.path.join(out_dir, "_by_month")
@@ -50,7 +50,7 @@ def write_monthly_files(prepared: DataFrame, out_dir: str) -> list[str]:
     for month in months:
         rows = prepared.sparkSession.read.parquet(os.path.join(staged, f"year_month={month}"))
         path = os.path.join(out_dir, monthly_file_name(month))
-        write_csv_folder(rows.select("ride_id", "started_at", "start_station_id").coalesce(1), new_version(path))
+        write_csv_folder(rows.select("ride_id", "started_at", "start_station_id"), new_version(path))
         written.append(path)
     return written
 

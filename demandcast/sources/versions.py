@@ -17,10 +17,10 @@ from pyspark.sql import SparkSession
 from demandcast.sources import files
 
 
-def new_version(folder: str, number: int | None = None) -> str:
-    """Path of a new version inside ``folder``; versions sort by the number given, or by the time they were started."""
-    order = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") if number is None else f"{number:09d}"
-    return os.path.join(folder, f"v={order}-{uuid.uuid4().hex[:8]}")
+def new_version(folder: str) -> str:
+    """Path of a new version inside ``folder``; versions sort by the time they were started."""
+    started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(folder, f"v={started}-{uuid.uuid4().hex[:8]}")
 
 
 def complete_versions(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -30,11 +30,6 @@ def complete_versions(spark: SparkSession, folder: str) -> Iterator[str]:
             yield os.path.join(folder, name)
 
 
-def version_number(path: str) -> int:
-    """The number that a version was given."""
-    return int(os.path.basename(path).removeprefix("v=").split("-")[0])
-
-
 def newest_version(spark: SparkSession, folder: str) -> str | None:
     """The newest version inside ``folder`` whose write completed, or None."""
     return next(complete_versions(spark, folder), None)

@@ -64,7 +64,7 @@ def test_stream_with_restart_equals_batch_results(spark, tmp_path, files_per_bat
     for chunk in (items[:2], items[2:]):
         stage(spark, landing, chunk)
         lines = stream.trip_line_stream(spark, landing, files_per_batch=files_per_batch)
-        stream.start_count_stream(lines, logs, str(tmp_path / "ck_counts"), compact_every=2).awaitTermination()
+        stream.start_count_stream(lines, logs, str(tmp_path / "ck_counts")).awaitTermination()
         stream.start_quarantine_stream(lines, logs, str(tmp_path / "ck_quarantine")).awaitTermination()
     raw = all_lines(spark)
     batch_hourly = counting.hourly_counts(cleaning.clean_trips(raw))
@@ -75,8 +75,6 @@ def test_stream_with_restart_equals_batch_results(spark, tmp_path, files_per_bat
     latest = {r["start_station_id"]: r["datetime"] for r in stream.latest_table(spark, logs).collect()}
     assert latest == {r[0]: r[1] for r in batch_features.groupBy("start_station_id").agg({"datetime": "max"}).collect()}
     assert as_multiset(stream.quarantine_table(spark, logs).collect()) == as_multiset(cleaning.quarantined_trips(raw).collect())
-    if files_per_batch == 1:
-        assert logs.counts.epoch(spark) >= 1  # at least one compaction happened
 
 
 def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tmp_path):
@@ -88,23 +86,23 @@ def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tm
     state = str(tmp_path / "state")
     expected = counting.hourly_counts(cleaning.clean_trips(raw))
     assert incremental.upsert_files(spark, raw, listing, state, max_files=1) == 1
-    assert incremental.upsert_files(spark, raw, listing, state, files_per_part=2, compact_every=2) == 2
+    assert incremental.upsert_files(spark, raw, listing, state, files_per_merge=2) == 2
     assert incremental.upsert_files(spark, raw, listing, state) == 0
     table, merged = incremental.read_state(spark, state)
     assert merged.count() == 3
-    assert len(list(complete_versions(spark, os.path.join(state, "snapshot")))) == 1
+    assert len(list(complete_versions(spark, state))) == 2
     assert as_multiset(table.collect()) == as_multiset(expected.collect())
 
 
-def test_incomplete_parts_are_ignored(spark, tmp_path):
+def test_incomplete_merges_are_ignored(spark, tmp_path):
     listing = spark.createDataFrame([(p, "f", 1, m) for p, m, _ in landing_files()[:3]],
                                     "path string, feed string, size_bytes long, modified_at timestamp_ntz")
     raw = all_lines(spark)
     state = str(tmp_path / "state")
-    # A part whose write never completed: data without its _SUCCESS marker.
+    # A merge whose write never completed: data without its _SUCCESS marker.
     spark.createDataFrame([("S1", dt.datetime(2024, 1, 30), 99, None, None)], incremental.PART_SCHEMA) \
-        .write.parquet(str(tmp_path / "state" / "delta" / "v=000000001-broken"))
-    os.remove(str(tmp_path / "state" / "delta" / "v=000000001-broken" / "_SUCCESS"))
+        .write.parquet(str(tmp_path / "state" / "v=000000001-broken"))
+    os.remove(str(tmp_path / "state" / "v=000000001-broken" / "_SUCCESS"))
     incremental.upsert_files(spark, raw, listing, state)
     table, merged = incremental.read_state(spark, state)
     assert merged.count() == 2
