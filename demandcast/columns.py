@@ -36,6 +36,13 @@ TRIP_LINE_SCHEMA = T.StructType(
     ]
 )
 
+# Both ends of a trip, for the jobs that need more than where and when it started.
+WHOLE_TRIP_SCHEMA = T.StructType(
+    TRIP_LINE_SCHEMA.fields
+    + [T.StructField(name, T.StringType()) for name in ("ended_at", "end_station_id", "start_station_name", "end_station_name")]
+    + [T.StructField(name, T.DoubleType()) for name in ("start_lat", "start_lng", "end_lat", "end_lng")]
+)
+
 HOURLY_SCHEMA = T.StructType(
     [
         T.StructField(KEY, T.StringType()),

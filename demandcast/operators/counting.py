@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.columns import KEY, LABEL, TIME
-from demandcast.functions.times import add_hours, floor_hour, floor_minute, hours_between
+from demandcast.functions.times import add_hours, floor_hour, floor_minute, hours_between, is_weekend
 from demandcast.operators.cleaning import with_parsed_fields
 from demandcast.operators.lines import distinct_lines
 
@@ -173,3 +173,19 @@ def weekday_hour_demand(filled: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("station_hours"), F.sum(LABEL).cast("long").alias("trips"))
         .withColumn("mean_trips", F.col("trips") / F.col("station_hours"))
     )
+
+
+def station_outages(filled: DataFrame, min_expected: float = 7.0) -> DataFrame:
+    """Gaps in which a station would usually have had at least ``min_expected`` trips, from its filled clock hours.
+
+    An hour's usual demand is the station's mean for its hour of day on working days or weekends, empty hours
+    included. By chance alone, 7 expected trips stay out less than once in a thousand gaps.
+    """
+    alike = Window.partitionBy(KEY, F.hour(TIME), is_weekend(F.col(TIME)))
+    hours = filled.withColumn("_usual", F.avg(LABEL).over(alike)).withColumn(
+        "_gap", F.count_if(F.col(LABEL) > 0).over(Window.partitionBy(KEY).orderBy(TIME)))  # active hours so far
+    return (
+        hours.where(F.col(LABEL) == 0).groupBy(KEY, "_gap")
+        .agg(F.min(TIME).alias("first_hour"), F.max(TIME).alias("last_hour"), F.count("*").alias("empty_hours"), F.sum("_usual").alias("expected_trips"))
+        .where(F.round("expected_trips", 6) >= min_expected).drop("_gap")
+    )

@@ -111,6 +111,19 @@ def best_of(candidates: DataFrame, by: list[str] | None = None) -> DataFrame:
     return won.select(*(by or []), *[F.col(f"_w.{c}").alias(c) for c in WINNER_COLUMNS]).where(F.col("run_uuid").isNotNull())
 
 
+def serving_history(candidates: DataFrame, runs: DataFrame) -> DataFrame:
+    """Periods with the same best run among those that had ended by then; ``runs`` gives their ``end_time``."""
+    ended = candidates.join(runs.where("end_time is not null").select("run_uuid", "end_time").distinct(), "run_uuid")
+    # One row for each instant at which runs ended, so a few thousand a year at most.
+    instants = ended.groupBy("end_time").agg(F.min(F.struct(_winner_order().alias("order"), "run_name")).alias("_best"))
+    in_time = Window.orderBy("end_time")
+    changes = instants.withColumn("_best", F.min("_best").over(in_time)).withColumn("_before", F.lag("_best.order.run_uuid").over(in_time)).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col("_best.order.run_uuid")))
+    return changes.select(
+        F.col("end_time").alias("served_from"), F.lead("end_time").over(in_time).alias("served_until"),
+        F.col("_best.order.run_uuid").alias("run_uuid"), F.col("_best.run_name").alias("run_name"), F.col("_best.order.mae").alias("mae"))
+
+
 def best_run(candidates: DataFrame) -> DataFrame:
     """The single best run; raises ``NoScoredRun`` when there is no candidate."""
     won = best_of(candidates)

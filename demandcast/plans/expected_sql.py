@@ -421,3 +421,75 @@ gaps AS (
 SELECT feature, avg(v) FILTER (WHERE trains) AS train_mean, avg(v) FILTER (WHERE NOT trains) AS test_mean,
        any_value(distance) AS distance
 FROM inputs JOIN (SELECT feature, max(gap) AS distance FROM gaps GROUP BY 1) USING (feature) GROUP BY feature"""
+
+
+def _all_trip_columns(*ctes: str) -> str:
+    """Distinct matching lines with all their columns, and parsed times and stations of both ends."""
+    time = lambda c: "(SELECT " + PARSED_TIME.format() + f" FROM (SELECT trim({c}, ' ' || chr(9)) AS t))"
+    text = lambda c: f"(SELECT {CLEAN_STATION} FROM (SELECT trim({c}, ' ' || chr(9)) AS s))"
+    return _with(f"""sides AS (
+  SELECT source_file, file_row, ride_id, {time("started_at")} AS began, {time("ended_at")} AS ended,
+         {text("start_station_id")} AS start_id, {text("end_station_id")} AS end_id,
+         {text("start_station_name")} AS start_name, {text("end_station_name")} AS end_name, start_lat, start_lng, end_lat, end_lng
+  FROM (SELECT DISTINCT * FROM trips WHERE suffix(regexp_extract(source_file, '[^/]*$'), '_processed.csv'))
+)""", *ctes)
+
+
+_FIRST_OF_RIDE = "QUALIFY ride_id IS NULL OR row_number() OVER (PARTITION BY ride_id ORDER BY source_file, file_row) = 1"
+
+BIKES_UNDER_WAY_SQL = _all_trip_columns(
+    f"rides AS (SELECT began, ended FROM sides WHERE ended > began {_FIRST_OF_RIDE})",
+    "events AS (SELECT began AS moment, 1 AS change FROM rides UNION ALL SELECT ended, -1 FROM rides)",
+    "moments AS (FROM events UNION ALL SELECT DISTINCT date_trunc('hour', moment), 0 FROM events)",
+    "levels AS (SELECT *, date_trunc('hour', moment) AS datetime, sum(change) OVER (ORDER BY moment) AS under_way FROM moments)",
+) + """SELECT datetime, count(*) FILTER (WHERE change = 1) AS starts, count(*) FILTER (WHERE change = -1) AS ends,
+       CAST(max(under_way) AS BIGINT) AS peak_under_way, CAST(max_by(under_way, moment) AS BIGINT) AS left_under_way
+FROM levels GROUP BY datetime"""
+
+REBALANCING_PLAN_SQL = _all_trip_columns(
+    f"departed AS (SELECT start_id AS station_id, began AS moment, 1 AS change FROM sides WHERE began IS NOT NULL AND start_id IS NOT NULL {_FIRST_OF_RIDE})",
+    f"arrived AS (SELECT end_id AS station_id, ended AS moment, -1 AS change FROM sides WHERE ended IS NOT NULL AND end_id IS NOT NULL {_FIRST_OF_RIDE})",
+    "levels AS (SELECT *, CAST(moment AS DATE) AS date, sum(change) OVER (PARTITION BY station_id, CAST(moment AS DATE) ORDER BY moment) AS gone FROM (FROM departed UNION ALL FROM arrived))",
+) + """SELECT station_id, date, count(*) FILTER (WHERE change = 1) AS departures, count(*) FILTER (WHERE change = -1) AS arrivals,
+       CAST(greatest(max(gone), 0) AS BIGINT) AS bikes_needed, CAST(greatest(max(-gone), 0) AS BIGINT) AS docks_needed
+FROM levels GROUP BY station_id, date"""
+
+_DIRECTORY_CTES = (
+    """sightings AS (
+  SELECT start_id AS station_id, start_name AS name, start_lat AS lat, start_lng AS lng FROM sides WHERE start_id IS NOT NULL
+  UNION ALL SELECT end_id, end_name, end_lat, end_lng FROM sides WHERE end_id IS NOT NULL)""",
+    """names AS (SELECT station_id, name FROM sightings WHERE name IS NOT NULL GROUP BY station_id, name
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY count(*) DESC, name) = 1)""",
+    """directory AS (SELECT station_id, any_value(n.name) AS name,
+         median(s.lat) FILTER (WHERE s.lat BETWEEN -90 AND 90 AND s.lng BETWEEN -180 AND 180) AS lat,
+         median(s.lng) FILTER (WHERE s.lat BETWEEN -90 AND 90 AND s.lng BETWEEN -180 AND 180) AS lng, count(*) AS sightings
+  FROM sightings s LEFT JOIN names n USING (station_id) GROUP BY station_id)""",
+)
+
+STATION_DIRECTORY_SQL = _all_trip_columns(*_DIRECTORY_CTES) + "SELECT * FROM directory"
+
+STATION_OUTAGES_SQL = _with(LINES_CTE, _parsed("lines"), CLEAN_CTE, HOURLY_CTE, FILLED_CTE) + """
+SELECT start_station_id, min(datetime) AS first_hour, max(datetime) AS last_hour, count(*) AS empty_hours, sum(usual) AS expected_trips
+FROM (SELECT *, avg(ride_count) OVER (PARTITION BY start_station_id, hour(datetime), isodow(datetime) IN (6, 7)) AS usual,
+             count(*) FILTER (WHERE ride_count > 0) OVER (PARTITION BY start_station_id ORDER BY datetime) AS gap FROM filled)
+WHERE ride_count = 0 GROUP BY start_station_id, gap HAVING round(sum(usual), 6) >= 7"""
+
+NEIGHBOUR_DEMAND_FEATURES_SQL = _all_trip_columns(*_DIRECTORY_CTES, """near AS (
+  SELECT a.station_id, b.station_id AS neighbour_id FROM directory a JOIN directory b ON a.station_id <> b.station_id
+  WHERE 2 * 6371008.8 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+        + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lng - a.lng) / 2), 2))) <= 500)""",
+    LINES_CTE, _parsed("lines"), CLEAN_CTE, HOURLY_CTE, FILLED_CTE,
+    "around AS (SELECT n.station_id, h.datetime, sum(h.ride_count) AS trips FROM near n JOIN hourly h ON h.start_station_id = n.neighbour_id GROUP BY ALL)",
+) + """SELECT f.start_station_id, f.datetime, f.ride_count, (SELECT count(*) FROM near WHERE station_id = f.start_station_id) AS neighbours,
+       CAST(coalesce(one.trips, 0) AS BIGINT) AS neighbour_lag_1, CAST(coalesce(day.trips, 0) AS BIGINT) AS neighbour_lag_24
+FROM (SELECT * FROM filled QUALIFY row_number() OVER (PARTITION BY start_station_id ORDER BY datetime) > 28) f
+LEFT JOIN around one ON one.station_id = f.start_station_id AND one.datetime = f.datetime - INTERVAL 1 HOUR
+LEFT JOIN around day ON day.station_id = f.start_station_id AND day.datetime = f.datetime - INTERVAL 24 HOUR"""
+
+SERVING_MODEL_HISTORY_SQL = f"""
+WITH ended AS (SELECT c.*, r.end_time FROM {_CANDIDATES} c JOIN (SELECT DISTINCT run_uuid, end_time FROM runs) r USING (run_uuid) WHERE r.end_time IS NOT NULL),
+serving AS (
+  SELECT i.end_time, e.run_uuid, e.run_name, e.mae FROM (SELECT DISTINCT end_time FROM ended) i JOIN ended e ON e.end_time <= i.end_time
+  QUALIFY row_number() OVER (PARTITION BY i.end_time ORDER BY e.mae, e.start_time DESC, e.run_uuid) = 1),
+changes AS (SELECT * FROM serving QUALIFY run_uuid IS DISTINCT FROM lag(run_uuid) OVER (ORDER BY end_time))
+SELECT end_time AS served_from, lead(end_time) OVER (ORDER BY end_time) AS served_until, run_uuid, run_name, mae FROM changes"""

@@ -41,6 +41,11 @@ def best_run(spark: SparkSession, store_dir: str, experiment: str = DEFAULT_EXPE
     return run_ops.best_run(_candidates(spark, store_dir, experiment))
 
 
+def serving_model_history(spark: SparkSession, store_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Which run a prediction would have used at any time in the past."""
+    return run_ops.serving_history(_candidates(spark, store_dir, experiment), *_store(spark, store_dir, "runs"))
+
+
 def best_run_per_batch(spark: SparkSession, store_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """The best run within each training batch of the experiment."""
     candidates = _candidates(spark, store_dir, experiment).where("batch_id IS NOT NULL")

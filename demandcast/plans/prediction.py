@@ -211,3 +211,22 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, cutoff: dt.datetime
         .select(KEY, TIME, "step", "predicted_ride_count", F.coalesce(LABEL, F.lit(0).cast("long")).alias(LABEL))
         .withColumn("abs_error", F.abs(F.col(LABEL) - F.col("predicted_ride_count")))
     )
+
+
+def forecast_intervals(spark: SparkSession, tables_dir: str, coverage: float = 0.9, out_dir: str | None = None,
+                       settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
+    """The next 48 hours of every station with a range that holds ``coverage`` of its own past forecast errors.
+
+    A station's range reaches as far to either side as its ``ceil(coverage * (n + 1))``-th smallest of ``n``
+    errors in the back-test. A station without a back-test has no range. Forecasts are the newest version of
+    ``out_dir``.
+    """
+    out_dir = out_dir or fresh_folder(spark, "forecast_intervals")
+    errors = forecast_backtest(spark, tables_dir, settings=settings).groupBy(KEY).agg(F.sort_array(F.collect_list("abs_error")).alias("_errors"))
+    rank = F.least(F.ceil(F.lit(coverage) * (F.size("_errors") + 1)), F.size("_errors")).cast("int")
+    ranges = errors.select(KEY, F.element_at("_errors", rank).alias("_half"))
+    found = forecast_48h(spark, tables_dir, settings=settings).join(ranges, KEY, "left").select(
+        KEY, TIME, "step", "predicted_ride_count", (F.col("predicted_ride_count") - F.col("_half")).alias("lower"),
+        (F.col("predicted_ride_count") + F.col("_half")).alias("upper"))
+    found.write.parquet(new_version(out_dir))
+    return spark.read.parquet(newest_version(spark, out_dir))

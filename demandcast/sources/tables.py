@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.columns import TRIP_LINE_SCHEMA
+from demandcast.columns import TRIP_LINE_SCHEMA, WHOLE_TRIP_SCHEMA
 
 
 def table_path(folder: str, name: str) -> str:
@@ -25,6 +25,11 @@ def read_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "trips", TRIP_LINE_SCHEMA)
 
 
+def read_whole_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trip lines with the times, stations and places of both ends."""
+    return read_table(spark, folder, "trips", WHOLE_TRIP_SCHEMA)
+
+
 def materialise(df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame as Parquet at ``path`` and read it back.
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from demandcast.operators import baselines, trees
 from demandcast.operators.runs import NoScoredRun
 from demandcast.plans import modeling, prediction
-from demandcast.plans.features import feature_table
+from demandcast.plans.features import feature_table, hourly_counts
 from demandcast.sources import run_store
 from demandcast.sources.tables import materialise
 from tests.builders import trip_lines
@@ -206,3 +207,25 @@ def test_winner_of_a_batch_forecasts_every_station(spark, small_features, tmp_pa
     rows = prediction.forecast_from_store(spark, hourly, store, "b", out, horizon=6).collect()
     assert {(r["start_station_id"], r["run_name"]) for r in rows} == {("S1", "baseline_model")} and len(rows) == 6
     assert len({r["predicted_ride_count"] for r in rows}) == 1
+
+
+def test_best_model_forecasts_the_next_hours(spark, sf0001):
+    found = prediction.best_model_forecast(spark, sf0001, horizon=3, settings=FEW_TREES).collect()
+    last = {r[0]: r[1] for r in hourly_counts(spark, sf0001).groupBy("start_station_id").agg(F.max("datetime")).collect()}
+    assert found and len({(r["start_station_id"], r["datetime"]) for r in found}) == len(found)
+    assert all(r["datetime"] > last[r["start_station_id"]] for r in found)
+    assert all(r["predicted_ride_count"] == r["predicted_ride_count"] for r in found)
+    assert {n for n in Counter(r["start_station_id"] for r in found).values()} == {3}
+
+
+def test_forecast_ranges_hold_past_errors(spark, workdir, monkeypatch):
+    # Made-up errors: station A's are 1 to 48 in some order, B has none.
+    errors = spark.createDataFrame([("A", float((7 * i) % 48 + 1)) for i in range(48)], "start_station_id string, abs_error double")
+    ahead = [(s, dt.datetime(2024, 5, 1, i), i + 1, 10.0 * i) for s in "AB" for i in range(3)]
+    ahead = spark.createDataFrame(ahead, "start_station_id string, datetime timestamp_ntz, step int, predicted_ride_count double")
+    monkeypatch.setattr(prediction, "forecast_backtest", lambda *_, **__: errors)
+    monkeypatch.setattr(prediction, "forecast_48h", lambda *_, **__: ahead)
+    for _ in range(2):  # a second run takes the place of the first
+        found = prediction.forecast_intervals(spark, "", out_dir=workdir + "/ranges").collect()
+        assert {(r["start_station_id"], r["step"]): (r["lower"], r["upper"]) for r in found} == {
+            **{("A", i + 1): (10.0 * i - 45, 10.0 * i + 45) for i in range(3)}, **{("B", i + 1): (None, None) for i in range(3)}}
