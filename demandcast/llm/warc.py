@@ -172,23 +172,23 @@ def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", min_rev
     spark = pages.sparkSession
     folder = fresh_folder(spark, "archives")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
+    keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload")).select(
+        # A name for the page that is never null, so that join and numbering share one shuffle.
+        "*", F.sha1("payload").alias("sha1"), F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page")
+    )
     # Which page shows a payload first is settled without the payloads, so that a common one is no hot key.
-    shown = keyed.where(F.length("payload") >= min_revisit_bytes).select("sha1", "page_id").distinct()
+    shown = keyed.where(F.length("payload") >= min_revisit_bytes).select("sha1", "page", "page_id").distinct()
     shown = materialise(shown, fresh_folder(spark, "payload-pages"))
     firsts = (
-        shown.groupBy("sha1").agg(F.count("*").alias("n"), F.min(F.struct(F.col("page_id").isNull(), "page_id")).alias("first"))
-        .where("n > 1").select("sha1", F.col("first.page_id").alias("first_id"))
-    )
-    later = (
-        shown.join(firsts, "sha1").where(~F.col("page_id").eqNullSafe(F.col("first_id")))
-        .select(F.col("sha1").alias("later_sha1"), F.col("page_id").alias("later_id"), "first_id", F.lit(True).alias("later"))
+        shown.groupBy("sha1").agg(F.count("*").alias("n"), F.min(F.struct(F.col("page_id").isNull(), "page_id", "page")).alias("first"))
+        .where("n > 1").select("sha1", F.col("first.page").alias("first_page"))
     )
-    same_page = Window.partitionBy("sha1", "page_id").orderBy("url")
-    rows = keyed.join(later, (F.col("sha1") == F.col("later_sha1")) & F.col("page_id").eqNullSafe(F.col("later_id")), "left").withColumn("copy", F.row_number().over(same_page) - 1)
-    name = lambda page, copy: F.concat_ws(":", F.lit("urn:page"), F.coalesce(page.cast("string"), F.lit("")), "sha1", copy)
-    repeated = F.col("later").isNotNull() | ((F.col("copy") > 0) & (F.length("payload") >= min_revisit_bytes))
-    refers = F.when(repeated, name(F.when(F.col("later"), F.col("first_id")).otherwise(F.col("page_id")), F.lit("0")))
+    later = shown.join(firsts, "sha1").where("page != first_page").select("sha1", "page", "first_page")
+    same_page = Window.partitionBy("sha1", "page").orderBy("url")
+    rows = keyed.join(later, ["sha1", "page"], "left").withColumn("copy", F.row_number().over(same_page) - 1)
+    name = lambda page, copy: F.concat_ws(":", F.lit("urn:page"), page, "sha1", copy)
+    repeated = F.col("first_page").isNotNull() | ((F.col("copy") > 0) & (F.length("payload") >= min_revisit_bytes))
+    refers = F.when(repeated, name(F.coalesce("first_page", "page"), F.lit("0")))
 
     def write(batches) -> Iterator[pa.RecordBatch]:
         stream, paths, written = None, [], 0
@@ -208,7 +208,7 @@ def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", min_rev
             stream.close()
             yield pa.RecordBatch.from_pydict({"path": paths})
 
-    written = rows.select(name(F.col("page_id"), F.col("copy")).alias("record_id"), "url", refers.alias("refers_to"), "payload").mapInArrow(write, "path string")
+    written = rows.select(name(F.col("page"), F.col("copy")).alias("record_id"), "url", refers.alias("refers_to"), "payload").mapInArrow(write, "path string")
     return [r["path"] for r in written.collect()]
 
 
