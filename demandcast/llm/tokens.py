@@ -12,9 +12,11 @@ import functools
 import os
 import re
 from array import array
+from itertools import islice
 
 # What a worker process keeps of its encoder between tasks, when other work may need the memory.
 KEPT_BYTES = 48 << 20
+_ENTRY_BYTES = 160  # of a piece, besides its text and ids
 # White space as tokenizer patterns see it: Python's \s also holds the separators 0x1C to 0x1F.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 # A word keeps the space before it; of several white-space characters, the last may belong to the next word.
@@ -58,12 +60,12 @@ class WordEncoder:
         return [b"".join(map(self._ids.__getitem__, p)) for p in pieces]
 
     def forget(self, keep_bytes: int) -> None:
-        """Keep only the pieces that were seen first, which are mostly the frequent ones."""
-        old, self._ids, self._size = self._ids, {}, 0
-        for piece, ids in old.items():
-            self._keep(piece, ids)
-            if self._size > keep_bytes:
-                break
+        """Keep at most ``keep_bytes`` of the pieces that were seen first, which are mostly the frequent ones."""
+        if self._size > keep_bytes:
+            self._ids = dict(islice(self._ids.items(), len(self._ids) * keep_bytes // self._size))
+            self._size = sum(map(len, self._ids)) + sum(map(len, self._ids.values())) + _ENTRY_BYTES * len(self._ids)
+            if self._size > 2 * keep_bytes:  # very long pieces among them
+                self._ids, self._size = {}, 0
 
     def _add(self, new: list) -> None:
         plain = [p.decode() for p in new] if new and isinstance(new[0], bytes) else new
@@ -72,7 +74,7 @@ class WordEncoder:
 
     def _keep(self, piece, ids: bytes) -> None:
         self._ids[piece] = ids
-        self._size += len(piece) + len(ids) + 160
+        self._size += len(piece) + len(ids) + _ENTRY_BYTES
 
 
 @functools.lru_cache(maxsize=4)
