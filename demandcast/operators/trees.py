@@ -64,7 +64,7 @@ def fit_trees(train: DataFrame, inputs: list[str], mean: float, settings: TreeSe
         predictionCol="_tree_sum",
         lossType="squared",
         maxIter=settings.trees,
-        stepSize=settings.learning_rate,
+        stepSize=settings.learning_rate / 2,  # Spark fits each tree to twice the remaining error
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_rows_per_leaf,
         maxBins=settings.max_bins,
@@ -81,6 +81,13 @@ def fit_trees(train: DataFrame, inputs: list[str], mean: float, settings: TreeSe
     return PipelineModel(stages=[assembler, fitted, offset])
 
 
+def errors_by_tree_count(model: PipelineModel, rows: DataFrame, mean: float) -> list[float]:
+    """Mean absolute error of a fitted model's first tree, first two trees and so on, in one pass over ``rows``."""
+    assembler, fitted, _ = model.stages
+    labelled = assembler.transform(rows).withColumn("_residual", F.col(LABEL).cast("double") - F.lit(mean))
+    return fitted.evaluateEachIteration(labelled, "absolute")
+
+
 def model_inputs_of(model: PipelineModel) -> list[str]:
     """The input list a saved or fitted model reads; empty for a baseline."""
     for stage in model.stages:

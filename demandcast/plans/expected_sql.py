@@ -493,3 +493,31 @@ serving AS (
   QUALIFY row_number() OVER (PARTITION BY i.end_time ORDER BY e.mae, e.start_time DESC, e.run_uuid) = 1),
 changes AS (SELECT * FROM serving QUALIFY run_uuid IS DISTINCT FROM lag(run_uuid) OVER (ORDER BY end_time))
 SELECT end_time AS served_from, lead(end_time) OVER (ORDER BY end_time) AS served_until, run_uuid, run_name, mae FROM changes"""
+
+STATION_MODEL_CHOICE_SQL = "WITH RECURSIVE " + ",\n".join([LINES_CTE, _parsed("lines"), CLEAN_CTE, HOURLY_CTE, FILLED_CTE]) + """,
+hours AS MATERIALIZED (
+  SELECT *, n <= (total * 4) // 5 AS trains, (n - 1) // 24 AS day, hour(datetime) AS h, isodow(datetime) IN (6, 7) AS weekend
+  FROM (SELECT *, row_number() OVER (PARTITION BY start_station_id ORDER BY datetime) AS n, count(*) OVER (PARTITION BY start_station_id) AS total FROM filled)
+  WHERE total >= 48),
+levels AS (
+  SELECT start_station_id, h, day, CAST(w AS DOUBLE) AS w, CAST(ride_count AS DOUBLE) AS level, NULL::DOUBLE AS error, trains
+  FROM hours, (VALUES (0.01), (0.02), (0.05), (0.1), (0.2), (0.5)) weights(w) WHERE day = 0
+  UNION ALL
+  SELECT l.start_station_id, l.h, i.day, l.w, l.w * i.ride_count + (1 - l.w) * l.level, i.ride_count - l.level, i.trains
+  FROM levels l JOIN hours i ON i.start_station_id = l.start_station_id AND i.h = l.h AND i.day = l.day + 1),
+smoothing AS (
+  SELECT * FROM (SELECT start_station_id, w, avg(abs(error)) FILTER (WHERE NOT trains) AS mae,
+                        round(avg(error * error) FILTER (WHERE trains), 6) AS train_error FROM levels GROUP BY 1, 2)
+  QUALIFY row_number() OVER (PARTITION BY start_station_id ORDER BY train_error, w) = 1),
+means AS (
+  SELECT start_station_id, trains, ride_count,
+         avg(ride_count) FILTER (WHERE trains) OVER (PARTITION BY start_station_id, h) AS by_hour,
+         avg(ride_count) FILTER (WHERE trains) OVER (PARTITION BY start_station_id, h, weekend) AS by_calendar FROM hours),
+scores AS (
+  SELECT start_station_id, count(*) FILTER (WHERE trains) AS train_hours, count(*) FILTER (WHERE NOT trains) AS test_hours,
+         avg(abs(ride_count - by_hour)) FILTER (WHERE NOT trains) AS hour_mean_mae,
+         avg(abs(ride_count - coalesce(by_calendar, by_hour))) FILTER (WHERE NOT trains) AS calendar_mean_mae FROM means GROUP BY 1)
+SELECT s.*, w AS smoothing_weight, mae AS smoothing_mae,
+       CASE WHEN round(hour_mean_mae, 6) <= least(round(calendar_mean_mae, 6), round(mae, 6)) THEN 'hour_mean'
+            WHEN round(calendar_mean_mae, 6) <= round(mae, 6) THEN 'calendar_mean' ELSE 'smoothing' END AS best_model
+FROM scores s JOIN smoothing USING (start_station_id)"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -29,8 +29,8 @@ from demandcast.columns import (
     model_input_names,
 )
 from demandcast.functions.times import year_month
-from demandcast.operators import baselines, runs as run_ops, split as split_ops, trees
-from demandcast.plans.features import clock_hour_feature_table, written_feature_table
+from demandcast.operators import baselines, runs as run_ops, split as split_ops, station_models, trees
+from demandcast.plans.features import clock_hour_feature_table, filled_hourly_counts, written_feature_table
 from demandcast.sources.tables import materialise
 from demandcast.session import fresh_folder
 from demandcast.sources import run_store
@@ -38,6 +38,7 @@ from demandcast.sources import run_store
 MODEL_INPUTS = model_input_names(FEATURE_TABLE_COLUMNS)
 ALL_MODELS = ("baseline_model", "gbt_all_features", "gbt_ten_features")
 CLOCK_HOUR_EXPERIMENT = "demand_clock_hours"
+TUNING_EXPERIMENT = "demand_tree_settings"
 
 
 @dataclass
@@ -452,3 +453,55 @@ def clock_hour_model_training(spark: SparkSession, tables_dir: str, store: str |
                        os.path.join(fresh_folder(spark, "clock_hour_features"), "feature_table"))
     batch_id = run_training(spark, rows, store, batch_id, CLOCK_HOUR_EXPERIMENT, settings=settings)
     return batch_summary(spark, store, batch_id)
+
+
+def model_tuning_search(spark: SparkSession, tables_dir: str, tree_counts=(50, 100), learning_rates=(0.05, 0.1),
+                        store: str | None = None, settings: trees.TreeSettings = trees.TreeSettings(),
+                        fraction: float = DEFAULT_SPLIT_FRACTION, parallel_fits: int = 2) -> DataFrame:
+    """Compare tree settings on held-out later rows, then refit the best and score it on rows the search never saw.
+
+    The training side of the time split is split by time again: its later rows validate. A smaller number of trees
+    is the beginning of a larger one, so each learning rate is fitted once, with the most trees. The lowest
+    validation error wins, ties to fewer trees, then to the lower rate. Every setting is logged as a run with its
+    validation error; the winner's run also holds the refitted model and its test error.
+    """
+    store = store or fresh_folder(spark, "run_store")
+    folder = fresh_folder(spark, "model_tuning_search")
+    split, _, _ = materialised_split(spark, written_feature_table(spark, tables_dir, folder), folder, fraction)
+    train, test = split.where(F.col("split") == "train").drop("position", "split"), split.where(F.col("split") == "test")
+    search, fit_rows, validation_rows = materialised_split(spark, train, os.path.join(folder, "search"), fraction)
+    fit, validation = search.where(F.col("split") == "train"), search.where(F.col("split") == "test")
+    fit_mean = baselines.train_mean(fit)
+
+    def errors(rate: float) -> list[tuple]:
+        started = run_store.now()
+        model = trees.fit_trees(fit, MODEL_INPUTS, fit_mean, replace(settings, trees=max(tree_counts), learning_rate=rate))
+        by_size = trees.errors_by_tree_count(model, validation, fit_mean)
+        return [(by_size[count - 1], count, rate, started) for count in tree_counts]
+
+    with ThreadPool(parallel_fits) as pool:
+        tried = sorted(sum(pool.map(inheritable_thread_target(spark)(errors), learning_rates), []))
+    _, count, rate, _ = tried[0]
+    train_mean = baselines.train_mean(train)
+    model = trees.fit_trees(train, MODEL_INPUTS, train_mean, replace(settings, trees=count, learning_rate=rate))
+    test_mae = baselines.mae(model.transform(test))
+
+    batch_id, records, rows = uuid.uuid4().hex[:16], [], []
+    for place, (error, count, rate, started) in enumerate(tried):
+        params = {"model_type": "gbt", **replace(settings, trees=count, learning_rate=rate).as_params(),
+                  "feature_cols": ",".join(MODEL_INPUTS), "split_fraction": repr(fraction), "train_rows": str(fit_rows)}
+        record = run_store.RunRecord(f"gbt_{count}_trees_rate_{rate}", error, params, {"batch_id": batch_id}, start_time=started)
+        if place == 0:
+            record.model_path, path = run_store.model_location(store, record.run_uuid)
+            record.tags["test_mae"] = repr(test_mae)
+            model.write().save(path)
+        records.append(record)
+        rows.append((count, rate, fit_rows, validation_rows, error, place == 0, test_mae if place == 0 else None))
+    run_store.append_runs(spark, store, TUNING_EXPERIMENT, records)
+    return spark.createDataFrame(rows, "trees int, learning_rate double, fit_rows long, validation_rows long, "
+                                       "validation_mae double, chosen boolean, test_mae double")
+
+
+def station_model_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which simple forecaster, fitted on a station alone, predicts that station's later hours best."""
+    return station_models.station_model_choice(filled_hourly_counts(spark, tables_dir))

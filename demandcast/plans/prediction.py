@@ -157,13 +157,20 @@ def forecast_48h_hour_mean(spark: SparkSession, tables_dir: str, horizon: int =
     return forecast.direct_forecast(model, histories, horizon)
 
 
+def fit_forecast_model(spark: SparkSession, tables_dir: str, folder: str,
+                       settings: trees.TreeSettings = trees.TreeSettings()) -> str:
+    """Fit trees on all clock-hour rows and save them under ``folder``; returns the model's path."""
+    rows = materialise(clock_hour_feature_table(spark, tables_dir), os.path.join(folder, "training_rows"))
+    model = trees.fit_trees(rows, modeling.MODEL_INPUTS, baselines.train_mean(rows), settings)
+    model.write().save(os.path.join(folder, "model"))
+    return os.path.join(folder, "model")
+
+
 def forecast_48h(spark: SparkSession, tables_dir: str, horizon: int = 48,
                  settings: trees.TreeSettings = trees.TreeSettings()) -> DataFrame:
     """Next 48 clock hours per station from trees fitted on all clock-hour rows, fed back recursively."""
     folder = fresh_folder(spark, "forecast_48h")
-    rows = materialise(clock_hour_feature_table(spark, tables_dir), os.path.join(folder, "training_rows"))
-    model = trees.fit_trees(rows, modeling.MODEL_INPUTS, baselines.train_mean(rows), settings)
-    model.write().save(os.path.join(folder, "model"))
+    model = PipelineModel.load(fit_forecast_model(spark, tables_dir, folder, settings))
     histories = forecast.eligible_histories(fill_hours(hourly_counts(spark, tables_dir)))
     out = os.path.join(folder, "forecasts")
     forecast.recursive_forecast(model, histories, horizon).write.parquet(new_version(out))

@@ -229,3 +229,35 @@ def test_forecast_ranges_hold_past_errors(spark, workdir, monkeypatch):
         found = prediction.forecast_intervals(spark, "", out_dir=workdir + "/ranges").collect()
         assert {(r["start_station_id"], r["step"]): (r["lower"], r["upper"]) for r in found} == {
             **{("A", i + 1): (10.0 * i - 45, 10.0 * i + 45) for i in range(3)}, **{("B", i + 1): (None, None) for i in range(3)}}
+
+
+def test_tuning_search_chooses_by_validation_rows_alone(spark, sf0001, tmp_path):
+    store = str(tmp_path / "store")
+    rows = modeling.model_tuning_search(spark, sf0001, tree_counts=(2, 5), learning_rates=(0.1, 0.3), store=store).collect()
+    assert {(r["trees"], r["learning_rate"]) for r in rows} == {(2, 0.1), (2, 0.3), (5, 0.1), (5, 0.3)}
+    (best,) = [r for r in rows if r["chosen"]]
+    assert best["validation_mae"] == min(r["validation_mae"] for r in rows)
+    assert [r["test_mae"] is not None for r in rows] == [r["chosen"] for r in rows]
+    logged = {r["run_name"]: r for r in modeling.flat_store(spark, store).collect()}
+    assert len(logged) == 4
+    run = logged[f"gbt_{best['trees']}_trees_rate_{best['learning_rate']}"]
+    assert run["mae"] == best["validation_mae"]
+    assert trees.model_inputs_of(PipelineModel.load(os.path.join(store, run["model_path"]))) == modeling.MODEL_INPUTS
+
+
+def test_errors_by_tree_count_equal_those_of_smaller_fits(spark, trained):
+    model = trained.models["gbt_all_features"].model
+    errors = trees.errors_by_tree_count(model, trained.test, trained.train_mean)
+    for count in (2, 4):
+        smaller = trees.fit_trees(trained.train, modeling.MODEL_INPUTS, trained.train_mean, trees.TreeSettings(trees=count))
+        assert errors[count - 1] == pytest.approx(baselines.mae(smaller.transform(trained.test)), rel=1e-12)
+
+
+def test_later_trees_add_the_learning_rate_times_the_remaining_error(spark):
+    """The first tree counts in full; each later one adds the learning rate times what is left to explain."""
+    rows = [("S", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), [0, 10, 20, 40][i % 4], float(i % 4)) for i in range(200)]
+    train = spark.createDataFrame(rows, "start_station_id string, datetime timestamp_ntz, ride_count long, lag_1 double")
+    model = trees.fit_trees(train, ["lag_1"], 0.0, trees.TreeSettings(trees=2, max_depth=1))
+    found = {r["lag_1"]: r["prediction"] for r in model.transform(train).select("lag_1", "prediction").distinct().collect()}
+    # First tree: 10 below 2.5, 40 above. Remaining error: -10 at 0, and 10 / 3 on average elsewhere.
+    assert found == pytest.approx({0.0: 9.0, 1.0: 10 + 1 / 3, 2.0: 10 + 1 / 3, 3.0: 40 + 1 / 3})
