@@ -1,5 +1,6 @@
 """Operators on documents against brute-force versions over small made-up rows."""
 
+import bisect
 import hashlib
 import os
 import random
@@ -13,7 +14,7 @@ import pytest
 from demandcast.llm.components import components
 from demandcast.llm.exact_dedup import exact_duplicates, without_copies
 from demandcast.llm.line_dedup import LineIndex
-from demandcast.llm.mixing import mix_sources
+from demandcast.llm.mixing import mix_sources, source_targets
 from demandcast.llm.packing import OpenSequences, pack_documents
 from demandcast.llm.simhash import fingerprint, near_duplicates, tree_links
 from demandcast.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -75,6 +76,26 @@ def test_packing_covers_every_id_once(odd, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def best_fit_decreasing(lengths, size):
+    """Number of sequences when all lengths are known at once and any number may stay open."""
+    free = []
+    for length in sorted(lengths, reverse=True):
+        place = bisect.bisect_left(free, length)
+        left = (free.pop(place) if place < len(free) else size) - length
+        bisect.insort(free, left)
+    return len(free)
+
+
+def test_packing_needs_hardly_more_sequences_than_with_all_documents_known(spark):
+    path, _ = tokenizer("byte_bpe_50k.json")
+    rng = random.Random(8)
+    rows = [(i, "word " * int(rng.lognormvariate(3.5, 1)), "s") for i in range(3000)]
+    packed = pack_documents(documents(spark, rows).repartition(12, "doc_id"), path, size=256, open_sequences=64).collect()
+    assert len({r.doc_id for r in packed}) == len(rows)
+    fewest = best_fit_decreasing([r.length for r in packed], 256)
+    assert len({r.sequence_id for r in packed}) <= 1.02 * fewest
+
+
 def test_tightest_sequence_is_chosen_and_the_fullest_closes_first():
     opened = OpenSequences(10, 2)
     assert not [*opened.place("a", 6), *opened.place("b", 7)]
@@ -115,6 +136,33 @@ def test_mix_meets_its_targets(spark, odd, empty):
     assert mix_sources(empty).count() == 0
 
 
+def shared_out(sizes, weights, epochs=3):
+    """Targets by source: share by weight, stop sources at ``epochs`` times their size, share the rest again."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
+    stopped = {}
+    while True:
+        rest = sum(sizes.values()) - sum(stopped.values())
+        active = [name for name in names if name not in stopped]
+        share = {name: rest * weight[name] / sum(weight[n] for n in active) for name in active}
+        above = {name: epochs * sizes[name] for name in active if share[name] > epochs * sizes[name]}
+        if not above:
+            return stopped | share
+        stopped |= above
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 10, "b": 500, "c": 40, None: 7},
+    {"a": 1, "b": 2, "c": 3, "d": 4, "e": 1000},
+    {"a": 300, "b": 300, "c": 300},
+    {"a": 5},
+])
+def test_mix_targets_equal_repeated_sharing(spark, sizes):
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    found = {r.source: r.target for r in source_targets(table, (5.0, 2.0, 1.0), 3).collect()}
+    assert found == pytest.approx(shared_out(sizes, (5, 2, 1)))
+
+
 def test_near_duplicates_match_all_pairs(spark, odd, empty):
     words = LONG.split()[:300]
     near = [(100 + i, " ".join(words[:i] + ["changed"] + words[i:]), "a") for i in range(0, 60)]
