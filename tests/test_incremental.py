@@ -77,6 +77,16 @@ def test_stream_with_restart_equals_batch_results(spark, tmp_path, files_per_bat
     assert as_multiset(stream.quarantine_table(spark, logs).collect()) == as_multiset(cleaning.quarantined_trips(raw).collect())
 
 
+def test_a_repeated_micro_batch_counts_its_lines_once(spark, tmp_path):
+    logs, deliveries = stream.TableLogs(str(tmp_path)), [lines for path, _, lines in landing_files() if path != RAW]
+    sink = stream.CountSink(logs, maintain_features=False)
+    for batch_id, lines in [(0, deliveries[0]), (1, deliveries[1]), (1, deliveries[1] + deliveries[2])]:  # the second one is repeated
+        sink(spark.createDataFrame(lines, TRIP_LINE_SCHEMA), batch_id)
+    raw = spark.createDataFrame(deliveries[0] + deliveries[1], TRIP_LINE_SCHEMA)
+    assert as_multiset(stream.count_table(spark, logs).collect()) == as_multiset(
+        counting.hourly_counts(cleaning.clean_trips(raw)).collect())
+
+
 def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tmp_path):
     listing = spark.createDataFrame(
         [(p, "f", 1, m) for p, m, _ in landing_files()[:3]] + [("landing/f/202403-tripdata_processed.csv", "f", 1,
