@@ -87,6 +87,17 @@ def test_a_repeated_micro_batch_counts_its_lines_once(spark, tmp_path):
         counting.hourly_counts(cleaning.clean_trips(raw)).collect())
 
 
+def test_outdated_feature_rows_are_passed_over_without_grouping_wide_rows(spark, tmp_path):
+    logs, deliveries = stream.TableLogs(str(tmp_path)), [lines for path, _, lines in landing_files() if path != RAW]
+    for batch_id, lines in enumerate(deliveries):
+        stream.CountSink(logs)(spark.createDataFrame(lines, TRIP_LINE_SCHEMA), batch_id)
+    table = stream.feature_table(spark, logs)
+    expected = features.feature_table(counting.hourly_counts(cleaning.clean_trips(all_lines(spark))))
+    assert as_multiset(table.collect()) == as_multiset(expected.collect())
+    assert logs.features.read(spark).count() > expected.count()  # late trips had rows rebuilt
+    assert "SortAggregate" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tmp_path):
     listing = spark.createDataFrame(
         [(p, "f", 1, m) for p, m, _ in landing_files()[:3]] + [("landing/f/202403-tripdata_processed.csv", "f", 1,
