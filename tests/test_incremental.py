@@ -98,6 +98,17 @@ def test_outdated_feature_rows_are_passed_over_without_grouping_wide_rows(spark,
     assert "SortAggregate" not in table._jdf.queryExecution().executedPlan().toString()
 
 
+def test_latest_rows_are_whole_feature_rows(spark, tmp_path):
+    logs, deliveries = stream.TableLogs(str(tmp_path)), [lines for path, _, lines in landing_files() if path != RAW]
+    for batch_id, lines in enumerate(deliveries):
+        stream.CountSink(logs)(spark.createDataFrame(lines, TRIP_LINE_SCHEMA), batch_id)
+    table = stream.latest_table(spark, logs)
+    rows = features.feature_table(counting.hourly_counts(cleaning.clean_trips(all_lines(spark)))).collect()
+    newest = {row["start_station_id"]: row for row in sorted(rows, key=lambda row: row["datetime"])}
+    assert as_multiset(table.collect()) == as_multiset(newest.values())
+    assert "SortAggregate" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tmp_path):
     listing = spark.createDataFrame(
         [(p, "f", 1, m) for p, m, _ in landing_files()[:3]] + [("landing/f/202403-tripdata_processed.csv", "f", 1,
