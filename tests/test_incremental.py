@@ -109,6 +109,14 @@ def test_latest_rows_are_whole_feature_rows(spark, tmp_path):
     assert "SortAggregate" not in table._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_repeated_micro_batch_quarantines_its_lines_once(spark, tmp_path):
+    logs, (january, *_) = stream.TableLogs(str(tmp_path)), [lines for path, _, lines in landing_files()]
+    sink, raw = stream.QuarantineSink(logs), spark.createDataFrame(january, TRIP_LINE_SCHEMA)
+    for batch_id in (0, 1, 1):
+        sink(raw, batch_id)
+    assert as_multiset(stream.quarantine_table(spark, logs).collect()) == as_multiset(cleaning.quarantined_trips(raw).collect())
+
+
 def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tmp_path):
     listing = spark.createDataFrame(
         [(p, "f", 1, m) for p, m, _ in landing_files()[:3]] + [("landing/f/202403-tripdata_processed.csv", "f", 1,
