@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import counting, features
 from demandcast.operators.split import EmptySplitSide, time_split
-from tests.builders import hourly, series
+from demandcast.plans import features as feature_plans
+from tests.builders import hourly, series, trip_lines
 
 RAMP_START = dt.datetime(2024, 1, 4, 19)
 
@@ -91,3 +92,12 @@ def test_station_gaps(spark):
     rows = series("A", start, [1] * 30) + [("B", at(h), 1) for h in (0, 3, 4, 7, 8)]
     found = {r[0]: tuple(r)[1:] for r in counting.station_gaps(hourly(spark, rows)).collect()}
     assert found == {"A": (30, 0, 0, 0, None, 24.0), "B": (5, 4, 2, 2, at(1), None)}
+
+
+def test_clock_hour_features_use_all_shuffle_partitions(spark, tmp_path):
+    stamps = [(f"2024-01-{day:02d} 07:05:00", f"S{station}") for day in (1, 3) for station in range(64)]
+    trip_lines(spark, stamps).write.parquet(str(tmp_path / "trips.parquet"))
+    table = feature_plans.clock_hour_feature_table(spark, str(tmp_path))
+    tasks = table.select(F.spark_partition_id()).distinct().count()
+    assert table.count() == 64 * (49 - 28)
+    assert tasks > 1
