@@ -117,6 +117,17 @@ def test_a_repeated_micro_batch_quarantines_its_lines_once(spark, tmp_path):
     assert as_multiset(stream.quarantine_table(spark, logs).collect()) == as_multiset(cleaning.quarantined_trips(raw).collect())
 
 
+def test_files_that_do_not_count_change_no_table(spark, tmp_path):
+    root, raw_only = str(tmp_path), landing_files()[1]
+    stage(spark, root + "/landing", [(0, raw_only)])
+    logs = stream.TableLogs(root + "/tables")
+    lines = stream.trip_line_stream(spark, root + "/landing")
+    stream.start_count_stream(lines, logs, root + "/counts").awaitTermination()
+    stream.start_quarantine_stream(lines, logs, root + "/quarantine").awaitTermination()
+    assert not os.path.exists(logs.root)
+    assert stream.feature_table(spark, logs).isEmpty() and stream.quarantine_table(spark, logs).isEmpty()
+
+
 def test_incremental_upsert_resumes_and_reruns_without_double_counting(spark, tmp_path):
     listing = spark.createDataFrame(
         [(p, "f", 1, m) for p, m, _ in landing_files()[:3]] + [("landing/f/202403-tripdata_processed.csv", "f", 1,
