@@ -158,3 +158,11 @@ def test_incomplete_merges_are_ignored(spark, tmp_path):
     table, merged = incremental.read_state(spark, state)
     assert merged.count() == 2
     assert as_multiset(table.collect()) == as_multiset(counting.hourly_counts(cleaning.clean_trips(raw)).collect())
+
+
+def test_earlier_lines_are_never_sent_whole_to_every_task(spark):
+    _, _, january = landing_files()[0]
+    lines = spark.createDataFrame(january, TRIP_LINE_SCHEMA)
+    new = stream.unique_lines(lines, lines.where("file_row <= 3"), [JAN])
+    assert sorted(row["file_row"] for row in new.collect()) == sorted(line[1] for line in january if line[1] > 3)
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
