@@ -70,6 +70,18 @@ def test_tree_fit_is_deterministic(spark, trained):
     assert left.join(right, ["start_station_id", "datetime"]).where("x != y").count() == 0
 
 
+def test_tree_inputs_leave_the_memory_to_the_boosting_loop(trained, monkeypatch):
+    levels, fit = [], trees.GBTRegressor.fit
+
+    def watched(boosting, rows):
+        levels.append(rows.storageLevel)
+        return fit(boosting, rows)
+
+    monkeypatch.setattr(trees.GBTRegressor, "fit", watched)
+    trees.fit_trees(trained.train, modeling.MODEL_INPUTS, trained.train_mean, trees.TreeSettings(trees=1))
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
+
+
 def test_hour_mean_model_falls_back_to_training_mean(spark):
     model = baselines.hour_mean_model({8: 3.25}, 1.5)
     rows = spark.createDataFrame([(8,), (9,)], "hour int")
