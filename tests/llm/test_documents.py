@@ -18,6 +18,7 @@ from demandcast.llm.mixing import mix_sources, source_targets
 from demandcast.llm.packing import OpenSequences, pack_documents
 from demandcast.llm.simhash import fingerprint, near_duplicates, tree_links
 from demandcast.llm.token_files import TokenFile, read_token_files, write_token_files
+from demandcast.llm.tokens import WordEncoder
 from demandcast.llm.toxicity import FEATURES, fit_toxicity, learned_lexicons, text_features
 from demandcast.sources.tables import materialise
 from tests.llm.samples import DOCS, LONG, ODD, documents
@@ -76,6 +77,24 @@ def test_packing_covers_every_id_once(odd, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+@pytest.mark.parametrize("name, lower_case_words", [("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)])
+def test_words_of_letters_alone_go_straight_to_the_model(name, lower_case_words):
+    path, encode = tokenizer(name)
+    encoder, cut = WordEncoder(path, lower_case_words), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            cut.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    whole, encoder._tokenizer = encoder._tokenizer, Watched()
+    letters = [f"{chr(c)}a {chr(c)}{chr(c)}. b{chr(c)}, don't" for c in range(0x250)]
+    texts = ["Plain words, naïve façade.", *letters, "", " \n ", "x1 <|endoftext|> 漢字"]
+    assert encoder.encode(texts) == [array("I", encode(text)).tobytes() for text in texts]
+    assert "x1" in {text.strip() for text in cut}
+    assert not {"plain", "words", "naïve", "façade"} & {text.strip().lower() for text in cut}
+
+
 def best_fit_decreasing(lengths, size):
     """Number of sequences when all lengths are known at once and any number may stay open."""
     free = []
